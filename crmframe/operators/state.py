@@ -58,3 +58,44 @@ def write_version(df: DataFrame, table: str, partition_by: Sequence[str] = ()) -
 def file_exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return fs.exists(p)
+
+
+def write_batch_once(df: DataFrame, table: str, batch_id: int) -> None:
+    """Write one micro-batch's rows under ``table`` exactly once.
+
+    A batch that an earlier attempt already committed is skipped; an
+    attempt that stopped half-way left no ``_SUCCESS`` and is ignored by
+    readers, so the retry writes a fresh attempt folder beside it.
+    """
+    spark = df.sparkSession
+    base = f"{table}/batch={batch_id:020d}"
+    if committed_attempts(spark, base):
+        return
+    df.write.mode("errorifexists").parquet(f"{base}/attempt={new_run_id()}")
+
+
+def committed_attempts(spark: SparkSession, base: str) -> list[str]:
+    fs, p = _fs(spark, base)
+    if not fs.exists(p):
+        return []
+    out = []
+    for st in fs.listStatus(p):
+        if st.isDirectory() and fs.exists(st.getPath().suffix("/_SUCCESS")):
+            out.append(st.getPath().getName())
+    return [f"{base}/{n}" for n in sorted(out)]
+
+
+def read_batches(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    """All committed micro-batches of ``table`` (first committed attempt of each)."""
+    fs, p = _fs(spark, table)
+    paths = []
+    if fs.exists(p):
+        for st in sorted(fs.listStatus(p), key=lambda s: s.getPath().getName()):
+            name = st.getPath().getName()
+            if st.isDirectory() and name.startswith("batch="):
+                attempts = committed_attempts(spark, f"{table}/{name}")
+                if attempts:
+                    paths.append(attempts[0])
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
