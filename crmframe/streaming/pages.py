@@ -75,34 +75,33 @@ def stream_ingest_pages(spark: SparkSession, root: str) -> DataFrame:
 _LATE_OUT = "page_id long, record_no int, object_name string, Id string, stamp long, newest long"
 
 
-def _flag_late(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per record id: flag occurrences older than the newest seen on earlier pages."""
-    newest = state.get[0] if state.exists else None
-    pdf = pd.concat(list(batches), ignore_index=True).sort_values(["page_id", "record_no"])
-    out = []
-    for page_id, page in pdf.groupby("page_id", sort=True):
-        stamps = page["stamp"]
-        if newest is not None:
-            late = page[stamps.notna() & (stamps < newest)]
-            if len(late):
-                out.append(late.assign(newest=newest))
-        top = stamps.max()
-        if pd.notna(top) and (newest is None or top > newest):
-            newest = int(top)
-    if newest is not None:
-        state.update((newest,))
-    if out:
-        res = pd.concat(out, ignore_index=True)
-        yield res[["page_id", "record_no", "object_name", "Id", "stamp", "newest"]].astype(
-            {"page_id": "int64", "record_no": "int32", "newest": "int64"})
-
-
 def start_late_versions(stream: DataFrame, folder: str):
     """Flag records landing after a newer version of the same record.
 
     Pages are taken in landing order; per (object, Id) the newest stamp
     seen so far is kept in state across micro-batches and restarts.
     """
+    def _flag_late(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        """Per record id: flag occurrences older than the newest seen on earlier pages."""
+        newest = state.get[0] if state.exists else None
+        pdf = pd.concat(list(batches), ignore_index=True).sort_values(["page_id", "record_no"])
+        out = []
+        for page_id, page in pdf.groupby("page_id", sort=True):
+            stamps = page["stamp"]
+            if newest is not None:
+                late = page[stamps.notna() & (stamps < newest)]
+                if len(late):
+                    out.append(late.assign(newest=newest))
+            top = stamps.max()
+            if pd.notna(top) and (newest is None or top > newest):
+                newest = int(top)
+        if newest is not None:
+            state.update((newest,))
+        if out:
+            res = pd.concat(out, ignore_index=True)
+            yield res[["page_id", "record_no", "object_name", "Id", "stamp", "newest"]].astype(
+                {"page_id": "int64", "record_no": "int32", "newest": "int64"})
+
     good = _classified(stream).where("good")
     recs = (_records(good).where(F.col("Id").isNotNull())
             .select("page_id", "record_no", "object_name", "Id",
