@@ -20,6 +20,10 @@ from crmframe.functions.columns import quote
 from crmframe.functions.text import unicode_lower
 
 
+# Name of the key column inside a lookup join, chosen not to clash with object fields.
+_KEY = "__lookup_key"
+
+
 def key_frame(spark: SparkSession, keys: DataFrame | Iterable, column: str = "k") -> DataFrame:
     """A one-column DataFrame of keys from a DataFrame or a local iterable."""
     if isinstance(keys, DataFrame):
@@ -46,9 +50,9 @@ def lookup(df: DataFrame, keys: DataFrame | Iterable, lookup_col: str, select: l
     and null values match nothing; repeated keys never repeat rows; an
     empty key list gives an empty frame with the same columns.
     """
-    kf = normalize_keys(key_frame(df.sparkSession, keys), lower=normalize)
+    kf = normalize_keys(key_frame(df.sparkSession, keys), lower=normalize).withColumnRenamed("k", _KEY)
     probe = unicode_lower(F.col(quote(lookup_col))) if normalize else F.col(quote(lookup_col))
-    matched = df.join(kf, probe == kf["k"], "left_semi")
+    matched = df.join(kf, probe == F.col(_KEY), "left_semi")
     return matched.select(*[quote(c) for c in select]) if select else matched
 
 
