@@ -246,3 +246,52 @@ FILLED_COLUMNS_SQL = _CURRENT_SQL + " UNION ALL ".join(
     f"SELECT '{t}' AS object_name, '{c}' AS column_name, count(*) AS n_records, count({c}) AS n_filled "
     f"FROM {_CURRENT_NAMES[t]}"
     for t, cols in FILL_RATE_COLUMNS.items() for c in cols)
+
+
+# Object each versioned table stores, as named in the field catalog.
+CATALOG_OBJECT = {"accounts": "Account", "opportunities": "Opportunity", "leads": "Lead"}
+
+
+def display_headers(columns: list[str], labels: dict[str, str]) -> list[str]:
+    """Column headers from display labels for flattened column names.
+
+    A column takes its top-level field's label (spaces as underscores),
+    followed by the rest of its path. Columns without a label keep their
+    name. Headers equal ignoring case are told apart by adding the API
+    name in parentheses, so every header is unique.
+    """
+    from crmframe.operators.catalog import display_name
+    heads = []
+    for c in columns:
+        top, _, rest = c.partition(".")
+        label = labels.get(top)
+        head = c if label is None else display_name(label) + ("." + rest if rest else "")
+        heads.append(head)
+    seen: dict[str, int] = {}
+    for h in heads:
+        seen[h.lower()] = seen.get(h.lower(), 0) + 1
+    return [h if seen[h.lower()] == 1 else f"{h} ({c})" for h, c in zip(heads, columns)]
+
+
+def labelled_export(spark: SparkSession, root: str) -> DataFrame:
+    """Write each object's current, flattened records with display-label headers.
+
+    One folder per object (a new committed version per run). Returns the
+    header chosen for every column of every object.
+    """
+    from crmframe.operators import catalog as cat
+    out = f"{job_folder(spark, 'labelled_export', root)}/objects"
+    labelled = cat.number_labels(cat.catalog_rows(read_table(spark, root, "field_definitions")))
+    rows, counts = [], []
+    for name in VERSIONED_TABLES:
+        cur = flatten(drop_metadata(current_version(read_table(spark, root, name))), sep=".")
+        heads = display_headers(cur.columns, cat.object_labels(labelled, CATALOG_OBJECT[name]))
+        path = write_version(cur.toDF(*heads), f"{out}/{name}")
+        counts.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("records_written"))
+                      .select(F.lit(name).alias("object_name"), "records_written"))
+        rows.extend((name, i, c, h) for i, (c, h) in enumerate(zip(cur.columns, heads), start=1))
+    written = counts[0]
+    for c in counts[1:]:
+        written = written.unionByName(c)
+    headers = spark.createDataFrame(rows, "object_name string, position int, column_name string, header string")
+    return headers.join(written, "object_name")
