@@ -19,9 +19,9 @@ def heavy_hitters(df: DataFrame, column: str, min_share: float, sample_rows: int
     """Values of ``column`` holding at least ``min_share`` of the non-null rows.
 
     Two passes. A Bernoulli sample of about ``sample_rows`` rows finds
-    candidates whose sample share is at least half of ``min_share``; at most
-    ``2 / min_share`` values can pass, which bounds the candidate list that
-    is broadcast. The second pass counts the candidates exactly, so
+    candidates whose sample share is at least half of ``min_share``; only
+    about ``2 / min_share`` values can pass (each needs that many sampled
+    rows), which bounds the candidate list that is broadcast. The second pass counts the candidates exactly, so
     ``est_rows`` is the true count of each reported value. A value missing
     from the candidates would need its sample share to fall below half its
     true share, which at this sample size is vanishingly unlikely.
@@ -35,9 +35,7 @@ def heavy_hitters(df: DataFrame, column: str, min_share: float, sample_rows: int
     floor = (min_share / 2.0) * n * fraction
     candidates = (sample.groupBy("v").agg(F.count(F.lit(1)).alias("c")).where(F.col("c") >= floor)
                   .select("v"))
-    limit = int(2.0 / min_share) + 1
-    cand = candidates.limit(limit)
-    counted = (rows.join(F.broadcast(cand), "v", "left_semi").groupBy("v")
+    counted = (rows.join(F.broadcast(candidates), "v", "left_semi").groupBy("v")
                .agg(F.count(F.lit(1)).cast("double").alias("est_rows")))
     return (counted.where(F.col("est_rows") >= F.lit(min_share * n))
             .select(F.col("v").alias(column), "est_rows", (F.col("est_rows") / F.lit(float(n))).alias("est_share")))

@@ -95,10 +95,12 @@ def field_fill_rates(spark: SparkSession, root: str) -> DataFrame:
 
 def stale_parent_names(spark: SparkSession, root: str) -> DataFrame:
     """Deals whose embedded account name differs from the account's current name."""
-    opp = current_version(read_table(spark, root, "opportunities"), ["AccountId", "Account"])
+    opp = read_table(spark, root, "opportunities").select(
+        "Id", "AccountId", "SystemModstamp", F.col("Account").isNotNull().alias("has_account"),
+        F.col("Account.Name").alias("embedded_name"))
+    opp = current_version(opp, ["AccountId", "has_account", "embedded_name"])
     acc = current_version(read_table(spark, root, "accounts"), ["Name"])
-    deals = opp.where(F.col("Account").isNotNull()).select("Id", "AccountId",
-                                                           F.col("Account.Name").alias("embedded_name"))
+    deals = opp.where("has_account").select("Id", "AccountId", "embedded_name")
     names = acc.select(F.col("Id").alias("_aid"), F.col("Name").alias("current_name"))
     joined = deals.join(names, deals["AccountId"] == names["_aid"])
     return (joined.where(~F.col("embedded_name").eqNullSafe(F.col("current_name")))
@@ -192,6 +194,15 @@ WHERE rn = 1
 """
 
 
+def current_flat(table: DataFrame) -> DataFrame:
+    """Current version of each record, metadata dropped and nested records flattened.
+
+    Flattening comes first, so nested metadata is never read or shuffled.
+    """
+    flat = flatten(drop_metadata(table), sep=".")
+    return current_version(flat).select(*[quote(c) for c in flat.columns])
+
+
 def export_objects(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Write current, flattened records of each object table under ``out``.
 
@@ -202,8 +213,7 @@ def export_objects(spark: SparkSession, root: str, out: str) -> DataFrame:
     """
     rows = []
     for name in VERSIONED_TABLES:
-        table = read_table(spark, root, name)
-        cur = flatten(drop_metadata(current_version(table)), sep=".")
+        cur = current_flat(read_table(spark, root, name))
         path = write_version(cur, f"{out}/{name}")
         counts = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("records_written"),
                                               F.count_if("IsDeleted").alias("deleted_records"))
@@ -284,7 +294,7 @@ def labelled_export(spark: SparkSession, root: str) -> DataFrame:
     labelled = cat.number_labels(cat.catalog_rows(read_table(spark, root, "field_definitions")))
     rows, counts = [], []
     for name in VERSIONED_TABLES:
-        cur = flatten(drop_metadata(current_version(read_table(spark, root, name))), sep=".")
+        cur = current_flat(read_table(spark, root, name))
         heads = display_headers(cur.columns, cat.object_labels(labelled, CATALOG_OBJECT[name]))
         path = write_version(cur.toDF(*heads), f"{out}/{name}")
         counts.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("records_written"))

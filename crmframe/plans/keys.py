@@ -159,10 +159,12 @@ SELECT DISTINCT k.list_name, a.Id, a.Name, a.Industry FROM account_keys k JOIN c
 def tracked_account_opportunities(spark: SparkSession, root: str) -> DataFrame:
     """Current deals of accounts on the churn watch lists, with names flattened."""
     keys = keys_for(key_entries(spark, root), "Account", "Id", list_prefix="churn_watch_").select("key_value")
-    opp = current_version(read_table(spark, root, "opportunities"), ["AccountId", "Account", "StageName", "Amount"])
+    # Flatten first: only the parent's leaves (no metadata) are read and shuffled.
+    flat = flatten(read_table(spark, root, "opportunities")
+                   .select("Id", "AccountId", "Account", "StageName", "Amount", "SystemModstamp"), sep="_")
+    opp = current_version(flat, ["AccountId", "Account_Name", "Account_Owner_Name", "StageName", "Amount"])
     found = L.lookup(opp, keys, "AccountId")
-    flat = flatten(found.select("Id", "AccountId", "Account", "StageName", "Amount"), sep="_")
-    return flat.select("Id", "AccountId", "Account_Name", "Account_Owner_Name", "StageName", "Amount")
+    return found.select("Id", "AccountId", "Account_Name", "Account_Owner_Name", "StageName", "Amount")
 
 
 CHURN_WATCH_DEALS_SQL = _LIST_KEYS_SQL + """
