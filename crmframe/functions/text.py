@@ -19,7 +19,7 @@ def email_key(col: Column | str) -> Column:
     Empty results become null, so blank addresses never link records.
     """
     c = F.col(col) if isinstance(col, str) else col
-    key = F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
+    key = F.lower(F.regexp_replace(c, r"^[\s\p{Z}]+|[\s\p{Z}]+$", ""))
     return F.when(key == "", F.lit(None).cast("string")).otherwise(key)
 
 

@@ -3,8 +3,8 @@
 Object tables hold every landed version of a record, in landing order,
 with late arrivals and exact repeats. The current version of a record is
 its row with the greatest ``SystemModstamp``; landing order never matters.
-All reductions here are hash/sort aggregations with map-side partial
-aggregation, so repeated versions shrink before the shuffle.
+All reductions here shrink repeated versions per partition before the
+shuffle (partial aggregation, or a partial group limit for windows).
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from crmframe.functions.columns import quote
 
@@ -21,18 +22,23 @@ STAMP = "SystemModstamp"
 
 def latest_by(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
               columns: Sequence[str] | None = None) -> DataFrame:
-    """Per key, the row that is greatest by ``order`` (compared in sequence).
+    """Per key, the row that is greatest by ``order`` (compared in sequence, nulls lowest).
 
     Returns the key columns followed by ``columns`` (default: all others).
     Ties on the whole ordering must be identical rows, or any one is taken.
+
+    Planned as ``row_number() = 1`` over a window per key. Spark applies a
+    partial group limit before the shuffle, so each partition sends at
+    most one row per key (a hot key is cut down map-side), and the reduce
+    side needs one sort. Measured faster than a ``max_by`` aggregation,
+    which Spark can only run sort-based for struct values.
     """
     keys = list(keys)
     cols = [c for c in (columns if columns is not None else df.columns) if c not in keys]
-    order_cols = [F.col(quote(o)) if isinstance(o, str) else o for o in order]
-    ordering = order_cols[0] if len(order_cols) == 1 else F.struct(*order_cols)
-    picked = F.max_by(F.struct(*[F.col(quote(c)) for c in cols]), ordering).alias("_v")
-    out = df.groupBy(*[quote(k) for k in keys]).agg(picked)
-    return out.select(*[quote(k) for k in keys], *[F.col("_v").getField(c).alias(c) for c in cols])
+    order_cols = [(F.col(quote(o)) if isinstance(o, str) else o).desc_nulls_last() for o in order]
+    w = Window.partitionBy(*[F.col(quote(k)) for k in keys]).orderBy(*order_cols)
+    ranked = df.withColumn("_latest_rn", F.row_number().over(w))
+    return ranked.where(F.col("_latest_rn") == 1).select(*[quote(k) for k in keys], *[quote(c) for c in cols])
 
 
 def current_version(df: DataFrame, columns: Sequence[str] | None = None, key: str = "Id",
