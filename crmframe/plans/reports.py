@@ -102,3 +102,59 @@ def approx_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
                           ["StageName", "CurrencyIsoCode", "Amount", "IsDeleted"])
     live = opp.where(~F.col("IsDeleted") & F.col("Amount").isNotNull())
     return quantiles(live, ["StageName", "CurrencyIsoCode"], "Amount", [0.5, 0.9, 0.99], ["p50", "p90", "p99"])
+
+
+# Tables whose records carry a record type, and the object each stores.
+RECORD_TYPED_TABLES = {"accounts": "Account", "opportunities": "Opportunity"}
+
+
+def record_type_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Live current records per object and record type, with the type's names.
+
+    ``status`` is ``'default'`` for records without a record type,
+    ``'known'`` when the id names a record type of the same object and
+    ``'unknown'`` otherwise. Records are counted per type before the join,
+    so the join sees one row per (object, type).
+    """
+    types = read_table(spark, root, "record_types").select(
+        F.col("Id").alias("RecordTypeId"), F.col("SobjectType").alias("_obj"),
+        F.col("Name").alias("record_type_name"), F.col("DeveloperName").alias("developer_name"))
+    parts = []
+    for table, obj in RECORD_TYPED_TABLES.items():
+        cur = current_version(read_table(spark, root, table), ["RecordTypeId", "IsDeleted"]).where(~F.col("IsDeleted"))
+        counts = cur.groupBy("RecordTypeId").agg(F.count(F.lit(1)).alias("n_records"))
+        named = counts.join(types.where(F.col("_obj") == obj), "RecordTypeId", "left")
+        parts.append(named.select(
+            F.lit(table).alias("object_name"), "RecordTypeId", "record_type_name", "developer_name", "n_records",
+            F.when(F.col("RecordTypeId").isNull(), F.lit("default"))
+             .when(F.col("_obj").isNotNull(), F.lit("known")).otherwise(F.lit("unknown")).alias("status")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+RECORD_TYPE_USAGE_SQL = _CURRENT_SQL + """,
+live AS (SELECT 'accounts' AS object_name, 'Account' AS obj, RecordTypeId FROM current_acc WHERE NOT IsDeleted
+         UNION ALL SELECT 'opportunities', 'Opportunity', RecordTypeId FROM current_opp WHERE NOT IsDeleted)
+SELECT l.object_name, l.RecordTypeId, any_value(t.Name) AS record_type_name, any_value(t.DeveloperName) AS developer_name,
+       count(*) AS n_records,
+       CASE WHEN l.RecordTypeId IS NULL THEN 'default' WHEN any_value(t.Id) IS NOT NULL THEN 'known' ELSE 'unknown' END AS status
+FROM live l LEFT JOIN record_types t ON t.Id = l.RecordTypeId AND t.SobjectType = l.obj
+GROUP BY l.object_name, l.RecordTypeId
+"""
+
+
+def duplicate_account_names(spark: SparkSession, root: str) -> DataFrame:
+    """Live current accounts whose names agree once legal forms and punctuation are ignored.
+
+    Candidates for merging: one row per normalised name held by two or
+    more accounts, with their ids and stored names.
+    """
+    from crmframe.operators.matching import company_key
+    acc = current_version(read_table(spark, root, "accounts"), ["Name", "IsDeleted"]).where(~F.col("IsDeleted"))
+    keyed = acc.select(company_key(F.col("Name")).alias("name_key"), "Id", "Name").where(F.col("name_key").isNotNull())
+    return (keyed.groupBy("name_key")
+            .agg(F.count(F.lit(1)).alias("n_accounts"), F.array_sort(F.collect_list("Id")).alias("account_ids"),
+                 F.array_sort(F.collect_set("Name")).alias("names"))
+            .where("n_accounts >= 2"))

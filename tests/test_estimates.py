@@ -119,3 +119,31 @@ def test_object_columns_follow_the_flattening_rule(spark):
     assert names[0] == "Id" and "attributes" not in names
     assert names[-6:] == ["BillingAddress.street", "BillingAddress.city", "BillingAddress.state",
                           "BillingAddress.postalCode", "BillingAddress.country", "Owner.Name"]
+
+
+def _company_key(name):
+    import regex
+    from crmframe.operators.matching import COMPANY_SUFFIXES
+    if name is None:
+        return None
+    s = regex.sub(r"[^\p{L}\p{N}]+", " ", name.lower())
+    s = regex.sub(r"\s+", " ", s).strip()
+    suffix = "|".join(sorted(COMPANY_SUFFIXES, key=len, reverse=True))
+    for _ in range(2):
+        s = regex.sub(rf"(^|\s)({suffix})$", "", s).strip()
+    return s or None
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_duplicate_account_names_match_a_direct_grouping(spark, scale):
+    root = data_root(scale)
+    _, rows = duckdb_rows(root, """SELECT Id, Name FROM (SELECT *, row_number() OVER (PARTITION BY Id
+        ORDER BY SystemModstamp DESC) rn FROM accounts) WHERE rn = 1 AND NOT IsDeleted""")
+    groups = {}
+    for i, name in rows:
+        k = _company_key(name)
+        if k is not None:
+            groups.setdefault(k, []).append((i, name))
+    expected = {k: (len(v), sorted(i for i, _ in v), sorted({n for _, n in v})) for k, v in groups.items() if len(v) >= 2}
+    got = {r.name_key: (r.n_accounts, r.account_ids, r.names) for r in R.duplicate_account_names(spark, root).collect()}
+    assert got == expected

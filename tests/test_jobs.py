@@ -43,3 +43,9 @@ def test_matches_reference_sql(spark, name, scale):
     job, sql = CASES[name]
     root = data_root(scale)
     assert_same(job(spark, root), root, sql)
+
+
+def test_record_type_usage_matches_sql(spark):
+    for scale in ["sf0.01", "odd"]:
+        root = data_root(scale)
+        assert_same(R.record_type_usage(spark, root), root, R.RECORD_TYPE_USAGE_SQL)
