@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from crmframe.operators import catalog as cat
 from crmframe.operators.nested import explode_aligned
