@@ -190,7 +190,7 @@ WHERE SystemModstamp < newest_seen
 """
 
 HOURLY_PAGES_SQL = _GOOD_RECORDS_SQL + """
-SELECT object_name, time_bucket(INTERVAL 1 HOUR, first_fetched) AS window_start, count(*) AS pages,
+SELECT object_name, to_timestamp(floor(epoch(first_fetched) / 3600) * 3600) AS window_start, count(*) AS pages,
        sum(n_records) AS records
 FROM (SELECT object_name, query_locator, page_no, min(fetched_at) AS first_fetched,
              max(json_array_length(body, '$.records')) AS n_records
