@@ -90,14 +90,16 @@ def batch_keys(spark: SparkSession, root: str) -> DataFrame:
 
 def unmatched_lookup_keys(spark: SparkSession, root: str) -> DataFrame:
     """Keys of each list that find no record in the list's target."""
-    entries = key_entries(spark, root).where(F.col("key_value").isNotNull())
+    # Entries are counted per key first, so a key listed many times is one row in the join.
+    entries = (key_entries(spark, root).where(F.col("key_value").isNotNull())
+               .groupBy("list_name", "target_object", "lookup_col", "key_value")
+               .agg(F.count(F.lit(1)).alias("n_entries")))
     probed = entries.withColumn("probe", entry_probe(entries))
     targets = target_values(spark, root)
     unmatched = probed.join(targets, (probed["target_object"] == targets["target_object"])
                             & (probed["lookup_col"] == targets["lookup_col"])
                             & (probed["probe"] == targets["value"]), "left_anti")
-    return (unmatched.groupBy("list_name", "target_object", "lookup_col", "key_value")
-            .agg(F.count(F.lit(1)).alias("n_entries")))
+    return unmatched.select("list_name", "target_object", "lookup_col", "key_value", "n_entries")
 
 
 UNMATCHED_KEYS_SQL = _LIST_KEYS_SQL + """
