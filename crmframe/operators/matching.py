@@ -43,34 +43,45 @@ def email_domain(email: Column) -> Column:
     return F.when(F.instr(email, "@") > 0, d)
 
 
-def unique_keys(candidates: DataFrame, key: Column, id_col: str) -> DataFrame:
-    """Per key: how many candidates hold it and the smallest candidate id."""
-    return (candidates.select(key.alias("_key"), F.col(id_col).alias("_cid")).where(F.col("_key").isNotNull())
-            .groupBy("_key").agg(F.countDistinct("_cid").alias("_n"), F.min("_cid").alias("_cid")))
-
-
 def match_by_evidence(probes: DataFrame, probe_id: str, candidates: DataFrame, cand_id: str,
-                      evidence: Sequence[tuple[str, Column, Column, float]]) -> DataFrame:
+                      evidence: Sequence[tuple[str, Column, Column, float]],
+                      probe_cols: Sequence[str] = (), cand_cols: Sequence[str] = ()) -> DataFrame:
     """Best unambiguous candidate of each probe row.
 
     ``evidence`` lists ``(name, probe key, candidate key, weight)``. A probe
     matches a candidate on a kind of evidence when their keys are equal and
     no other candidate holds that key. The best candidate has the largest
     total weight (ties: smaller candidate id). Output: ``probe_id``,
-    ``match_id``, ``score``, ``evidence`` (names of the kinds that agreed).
+    ``probe_cols``, ``match_id``, ``cand_cols``, ``score`` and ``evidence``
+    (names of the kinds that agreed).
+
+    Each side is scanned once into (kind, key) rows carrying the requested
+    columns; candidate keys are reduced to one row per (kind, key) before a
+    single join.
     """
-    parts = []
-    for name, pkey, ckey, weight in evidence:
-        keys = unique_keys(candidates, ckey, cand_id).where(F.col("_n") == 1)
-        probed = probes.select(F.col(probe_id).alias("_pid"), pkey.alias("_key")).where(F.col("_key").isNotNull())
-        parts.append(probed.join(keys, "_key").select(
-            "_pid", F.col("_cid").alias("match_id"), F.lit(weight).alias("w"), F.lit(name).alias("kind")))
-    hits = parts[0]
-    for p in parts[1:]:
-        hits = hits.unionByName(p)
+    def keyed(df: DataFrame, id_col: str, pick, carry: Sequence[str]) -> DataFrame:
+        entries = F.array(*[F.struct(F.lit(e[0]).alias("kind"), pick(e).cast("string").alias("key"))
+                            for e in evidence])
+        return (df.select(F.col(id_col).alias("_id"), *carry, F.explode(entries).alias("_e"))
+                .select("_id", *carry, "_e.kind", "_e.key").where(F.col("key").isNotNull()))
+
+    cand = (keyed(candidates, cand_id, lambda e: e[2], cand_cols).groupBy("kind", "key")
+            .agg(F.countDistinct("_id").alias("_n"), F.min("_id").alias("match_id"),
+                 *[F.min(c).alias(c) for c in cand_cols])
+            .where(F.col("_n") == 1).drop("_n"))
+    probe = keyed(probes, probe_id, lambda e: e[1], probe_cols)
+    weight = F.lit(0.0)
+    for name, _, _, w in evidence:
+        weight = F.when(F.col("kind") == name, F.lit(float(w))).otherwise(weight)
+    carried = list(probe_cols) + list(cand_cols)
+    hits = probe.join(cand, ["kind", "key"]).select(F.col("_id").alias("_pid"), "match_id", "kind",
+                                                       weight.alias("w"), *carried)
     per_pair = (hits.groupBy("_pid", "match_id")
-                .agg(F.sum("w").alias("score"), F.array_sort(F.collect_set("kind")).alias("evidence")))
+                .agg(F.sum("w").alias("score"), F.array_sort(F.collect_set("kind")).alias("evidence"),
+                     *[F.min(c).alias(c) for c in carried]))
+    picked = F.struct("match_id", "score", "evidence", *carried)
     best = per_pair.groupBy("_pid").agg(
-        F.min_by(F.struct("match_id", "score", "evidence"), F.struct(F.negative("score"), F.col("match_id"))
-                 ).alias("_b"))
-    return best.select(F.col("_pid").alias(probe_id), "_b.match_id", "_b.score", "_b.evidence")
+        F.min_by(picked, F.struct(F.negative("score"), F.col("match_id"))).alias("_b"))
+    return best.select(F.col("_pid").alias(probe_id), *[F.col("_b").getField(c).alias(c) for c in probe_cols],
+                       "_b.match_id", *[F.col("_b").getField(c).alias(c) for c in cand_cols],
+                       "_b.score", "_b.evidence")

@@ -34,14 +34,19 @@ def deal_features(opp: DataFrame) -> DataFrame:
 
 def win_model(train: DataFrame, reg: float = 0.01):
     """Fit a logistic model of ``IsWon`` on closed deals' features."""
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
+    indexer = StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}_ix" for c in CATEGORICAL], handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL], outputCols=[f"{c}_oh" for c in CATEGORICAL],
                             handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[f"{c}_oh" for c in CATEGORICAL] + NUMERIC, outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, elasticNetParam=0.0,
                             standardization=True, maxIter=50)
-    labelled = train.withColumn("label", F.col("IsWon").cast("double"))
-    return Pipeline(stages=indexers + [encoder, assembler, lr]).fit(labelled)
+    # The fit reads the training rows once per stage and per optimiser
+    # iteration; keep the narrow feature rows while it runs.
+    labelled = train.withColumn("label", F.col("IsWon").cast("double")).persist()
+    try:
+        return Pipeline(stages=[indexer, encoder, assembler, lr]).fit(labelled)
+    finally:
+        labelled.unpersist()
 
 
 def score(model, deals: DataFrame) -> DataFrame:
@@ -76,12 +81,11 @@ def lead_account_matching(spark: SparkSession, root: str) -> DataFrame:
     domain = email_domain(email_key("Email"))
     first_label = F.substring_index(domain, ".", 1)
     evidence = [
-        ("company_name", company_key(F.col("Company")), company_key(F.col("Name")), 2.0),
+        ("company_name", company_key(F.col("Company")), company_key(F.col("AccountName")), 2.0),
         ("email_domain", domain, web_domain(F.col("Website")), 1.0),
-        ("domain_name", first_label, company_key(F.col("Name")), 1.5),
+        ("domain_name", first_label, company_key(F.col("AccountName")), 1.5),
     ]
-    best = match_by_evidence(leads, "Id", accounts, "Id", evidence)
-    names = accounts.select(F.col("Id").alias("match_id"), F.col("Name").alias("AccountName"))
-    return (best.join(leads.select("Id", "Company", "Email"), "Id").join(names, "match_id")
-            .select("Id", "Company", "Email", F.col("match_id").alias("AccountId"), "AccountName", "score",
-                    "evidence"))
+    best = match_by_evidence(leads, "Id", accounts.withColumnRenamed("Name", "AccountName"), "Id", evidence,
+                             probe_cols=["Company", "Email"], cand_cols=["AccountName"])
+    return best.select("Id", "Company", "Email", F.col("match_id").alias("AccountId"), "AccountName", "score",
+                       "evidence")
