@@ -148,13 +148,13 @@ GROUP BY l.object_name, l.RecordTypeId
 def duplicate_account_names(spark: SparkSession, root: str) -> DataFrame:
     """Live current accounts whose names agree once legal forms and punctuation are ignored.
 
-    Candidates for merging: one row per normalised name held by two or
-    more accounts, with their ids and stored names.
+    Candidates for merging: one row per account whose normalised name is
+    held by two or more accounts, with that group's size. Sizes are counted
+    per name with partial aggregation and joined back, so a very common
+    name is never gathered into one row or one task.
     """
     from crmframe.operators.matching import company_key
     acc = current_version(read_table(spark, root, "accounts"), ["Name", "IsDeleted"]).where(~F.col("IsDeleted"))
     keyed = acc.select(company_key(F.col("Name")).alias("name_key"), "Id", "Name").where(F.col("name_key").isNotNull())
-    return (keyed.groupBy("name_key")
-            .agg(F.count(F.lit(1)).alias("n_accounts"), F.array_sort(F.collect_list("Id")).alias("account_ids"),
-                 F.array_sort(F.collect_set("Name")).alias("names"))
-            .where("n_accounts >= 2"))
+    sizes = keyed.groupBy("name_key").agg(F.count(F.lit(1)).alias("n_accounts")).where("n_accounts >= 2")
+    return keyed.join(sizes, "name_key").select("name_key", "Id", "Name", "n_accounts")

@@ -144,6 +144,6 @@ def test_duplicate_account_names_match_a_direct_grouping(spark, scale):
         k = _company_key(name)
         if k is not None:
             groups.setdefault(k, []).append((i, name))
-    expected = {k: (len(v), sorted(i for i, _ in v), sorted({n for _, n in v})) for k, v in groups.items() if len(v) >= 2}
-    got = {r.name_key: (r.n_accounts, r.account_ids, r.names) for r in R.duplicate_account_names(spark, root).collect()}
+    expected = sorted((k, i, n, len(v)) for k, v in groups.items() if len(v) >= 2 for i, n in v)
+    got = sorted(tuple(r) for r in R.duplicate_account_names(spark, root).collect())
     assert got == expected
