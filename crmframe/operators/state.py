@@ -85,17 +85,27 @@ def committed_attempts(spark: SparkSession, base: str) -> list[str]:
     return [f"{base}/{n}" for n in sorted(out)]
 
 
-def read_batches(spark: SparkSession, table: str, schema: str) -> DataFrame:
-    """All committed micro-batches of ``table`` (first committed attempt of each)."""
+def batch_ids(spark: SparkSession, table: str) -> list[int]:
+    """Ids of the micro-batches written under ``table``, ascending."""
     fs, p = _fs(spark, table)
+    if not fs.exists(p):
+        return []
+    return sorted(int(st.getPath().getName()[len("batch="):]) for st in fs.listStatus(p)
+                  if st.isDirectory() and st.getPath().getName().startswith("batch="))
+
+
+def read_batches(spark: SparkSession, table: str, schema: str, after: int | None = None) -> DataFrame:
+    """Committed micro-batches of ``table`` (first committed attempt of each).
+
+    With ``after``, only batches with a greater id are read.
+    """
     paths = []
-    if fs.exists(p):
-        for st in sorted(fs.listStatus(p), key=lambda s: s.getPath().getName()):
-            name = st.getPath().getName()
-            if st.isDirectory() and name.startswith("batch="):
-                attempts = committed_attempts(spark, f"{table}/{name}")
-                if attempts:
-                    paths.append(attempts[0])
+    for bid in batch_ids(spark, table):
+        if after is not None and bid <= after:
+            continue
+        attempts = committed_attempts(spark, f"{table}/batch={bid:020d}")
+        if attempts:
+            paths.append(attempts[0])
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)

@@ -70,3 +70,36 @@ def test_upsert_in_several_batches_keeps_newest(spark):
     got = SO.current_table(spark, folder).select(*SO.UPSERT_COLUMNS)
     assert_same(got, root, SO.CURRENT_DEALS_STATE_SQL)
     shutil.rmtree(landing)
+
+
+def test_compacted_snapshot_plus_newer_batches_equals_full_history(spark):
+    root = data_root("odd")
+    landing = _split_landing(root, "opportunities", 6, "SystemModstamp")
+    folder = tempfile.mkdtemp(prefix="crmframe-stream-")
+    from crmframe.streaming.common import table_stream
+    stream = table_stream(spark, landing, "opportunities", max_files_per_trigger=1)
+    run_available(SO.start_upsert(stream, folder))
+    SO.compact(spark, folder)
+    got = SO.current_table(spark, folder).select(*SO.UPSERT_COLUMNS)
+    assert_same(got, root, SO.CURRENT_DEALS_STATE_SQL)
+    shutil.rmtree(landing)
+
+
+def test_compaction_keeps_later_batches(spark):
+    root = data_root("odd")
+    landing = _split_landing(root, "opportunities", 4, "Id")
+    first = tempfile.mkdtemp(prefix="crmframe-landing-")
+    import glob
+    files = sorted(glob.glob(os.path.join(landing, "*.parquet")))
+    for f in files[:2]:
+        shutil.copy(f, first)
+    folder = tempfile.mkdtemp(prefix="crmframe-stream-")
+    from crmframe.streaming.common import table_stream
+    run_available(SO.start_upsert(table_stream(spark, first, "opportunities"), folder))
+    SO.compact(spark, folder)
+    for f in files[2:]:
+        shutil.copy(f, first)
+    run_available(SO.start_upsert(table_stream(spark, first, "opportunities"), folder))
+    got = SO.current_table(spark, folder).select(*SO.UPSERT_COLUMNS)
+    assert_same(got, root, SO.CURRENT_DEALS_STATE_SQL)
+    shutil.rmtree(landing)
