@@ -80,9 +80,15 @@ def ingest_pages(pages: DataFrame, out: str) -> tuple[str, str]:
     reason) and ``<out>/records`` partitioned by ``object_name``. Each page
     is ingested once however often it landed. Returns both folders.
     """
-    P.quarantine(pages).write.mode("errorifexists").parquet(f"{out}/quarantine")
-    flat = ingested_records(pages)
-    flat.write.mode("errorifexists").partitionBy("object_name").parquet(f"{out}/records")
+    # The page index (one small row per landing, no body) feeds both the
+    # quarantine and the choice of kept landings, so it is parsed once.
+    classified = P.classify_pages(pages).persist()
+    try:
+        P.quarantine(pages, classified).write.mode("errorifexists").parquet(f"{out}/quarantine")
+        flat = record_columns(P.good_records(pages, classified=classified)).select(*INGESTED_COLUMNS)
+        flat.write.mode("errorifexists").partitionBy("object_name").parquet(f"{out}/records")
+    finally:
+        classified.unpersist()
     return f"{out}/records", f"{out}/quarantine"
 
 

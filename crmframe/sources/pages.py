@@ -58,10 +58,13 @@ def classify_pages(pages: DataFrame) -> DataFrame:
     ).toDF(*PAGE_COLUMNS, "http_status", "good", "reason", "total_size", "done", "n_records")
 
 
-def quarantine(pages: DataFrame) -> DataFrame:
-    """Landings that cannot be ingested, with the reason."""
-    return (classify_pages(pages).where(~F.col("good"))
-            .select("page_id", "query_locator", "page_no", "http_status", "reason"))
+def quarantine(pages: DataFrame, classified: DataFrame | None = None) -> DataFrame:
+    """Landings that cannot be ingested, with the reason.
+
+    ``classified`` reuses a ``classify_pages`` result instead of parsing again.
+    """
+    cls = classified if classified is not None else classify_pages(pages)
+    return cls.where(~F.col("good")).select("page_id", "query_locator", "page_no", "http_status", "reason")
 
 
 def kept_landings(classified: DataFrame) -> DataFrame:
@@ -75,9 +78,9 @@ def kept_landings(classified: DataFrame) -> DataFrame:
             .agg(F.min("page_id").alias("page_id")))
 
 
-def good_page_bodies(pages: DataFrame, dedupe: bool = True) -> DataFrame:
+def good_page_bodies(pages: DataFrame, dedupe: bool = True, classified: DataFrame | None = None) -> DataFrame:
     """Good landings with their bodies; each page once when ``dedupe``."""
-    good = classify_pages(pages).where("good")
+    good = (classified if classified is not None else classify_pages(pages)).where("good")
     if not dedupe:
         return pages.join(good.select("page_id"), "page_id", "left_semi")
     keep = kept_landings(good)
@@ -96,9 +99,9 @@ def explode_records(pages: DataFrame, extra: list[str] | None = None) -> DataFra
             .withColumn("record_no", F.col("record_no").cast("int")))
 
 
-def good_records(pages: DataFrame, dedupe: bool = True) -> DataFrame:
+def good_records(pages: DataFrame, dedupe: bool = True, classified: DataFrame | None = None) -> DataFrame:
     """Records of good pages, each landed page counted once when ``dedupe``."""
-    return explode_records(good_page_bodies(pages, dedupe=dedupe))
+    return explode_records(good_page_bodies(pages, dedupe=dedupe, classified=classified))
 
 
 def record_fields(rec: Column | str, ddl: str = PAGE_RECORD) -> Column:
