@@ -191,7 +191,7 @@ WHERE SystemModstamp < newest_seen
 
 HOURLY_PAGES_SQL = _GOOD_RECORDS_SQL + """
 SELECT object_name, to_timestamp(floor(epoch(first_fetched) / 3600) * 3600) AS window_start, count(*) AS pages,
-       sum(n_records) AS records
+       CAST(sum(n_records) AS BIGINT) AS records
 FROM (SELECT object_name, query_locator, page_no, min(fetched_at) AS first_fetched,
              max(json_array_length(body, '$.records')) AS n_records
       FROM good GROUP BY object_name, query_locator, page_no)

@@ -17,6 +17,29 @@ def data_root(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
+# DuckDB column types and the Spark types that agree with them.
+_TYPES = {
+    "BIGINT": "bigint", "INTEGER": "int", "VARCHAR": "string", "DOUBLE": "double", "BOOLEAN": "boolean",
+    "TIMESTAMP WITH TIME ZONE": "timestamp", "DATE": "date", "INTEGER[]": "array<int>",
+    "VARCHAR[]": "array<string>",
+}
+
+
+def duckdb_types(root: str, sql: str) -> list[str]:
+    con = _connect(root)
+    return [str(d[1]) for d in con.execute(sql).description]
+
+
+def _connect(root: str):
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for t in TABLES:
+        path = os.path.join(root, f"{t}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
 def duckdb_rows(root: str, sql: str):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
@@ -63,6 +86,12 @@ def assert_same(df, root: str, sql: str, ordered_columns: bool = True):
     got = df.collect()
     if ordered_columns:
         assert df.columns == names, f"columns {df.columns} != {names}"
+    for field, dtype in zip(df.schema.fields, duckdb_types(root, sql)):
+        want = _TYPES.get(dtype)
+        if want is not None:
+            assert field.dataType.simpleString() == want, f"{field.name}: {field.dataType.simpleString()} vs {dtype}"
+        else:
+            assert not dtype.startswith(("HUGEINT", "UBIGINT", "DECIMAL")), f"{field.name}: SQL gives {dtype}"
     a, b = canonical(got), canonical(expected)
     if a != b:
         sa, sb = set(a), set(b)
