@@ -39,20 +39,26 @@ def _pages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def record_columns(recs: DataFrame) -> DataFrame:
-    """Typed top-level fields of landed records next to their page columns."""
-    fields = P.record_fields("rec")
+    """Typed top-level fields of landed records next to their page columns.
+
+    Each field is read from the record variant by its path; reading only
+    the needed paths costs about half of casting whole records to a struct.
+    """
+    def get(path: str, dtype: str = "string"):
+        return F.try_variant_get("rec", path, dtype)
+
     return recs.select(
         *[c for c in recs.columns if c != "rec"],
-        fields.getField("Id").alias("Id"),
-        fields.getField("AccountId").alias("AccountId"),
-        fields.getField("OwnerId").alias("OwnerId"),
-        fields.getField("IsDeleted").alias("IsDeleted"),
-        fields.getField("Email").alias("Email"),
-        fields.getField("Status").alias("Status"),
-        iso_instant(fields.getField("LastModifiedDate")).alias("LastModifiedDate"),
-        iso_instant(fields.getField("SystemModstamp")).alias("SystemModstamp"),
-        fields.getField("Account").getField("Name").alias("Account_Name"),
-        fields.getField("Account").getField("Owner").getField("Name").alias("Account_Owner_Name"),
+        get("$.Id").alias("Id"),
+        get("$.AccountId").alias("AccountId"),
+        get("$.OwnerId").alias("OwnerId"),
+        get("$.IsDeleted", "boolean").alias("IsDeleted"),
+        get("$.Email").alias("Email"),
+        get("$.Status").alias("Status"),
+        iso_instant(get("$.LastModifiedDate")).alias("LastModifiedDate"),
+        iso_instant(get("$.SystemModstamp")).alias("SystemModstamp"),
+        get("$.Account.Name").alias("Account_Name"),
+        get("$.Account.Owner.Name").alias("Account_Owner_Name"),
     )
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,24 +84,29 @@ def start_late_versions(stream: DataFrame, folder: str):
     """
     def _flag_late(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         """Per record id: flag occurrences older than the newest seen on earlier pages."""
-        newest = state.get[0] if state.exists else None
-        pdf = pd.concat(list(batches), ignore_index=True).sort_values(["page_id", "record_no"])
-        out = []
-        for page_id, page in pdf.groupby("page_id", sort=True):
-            stamps = page["stamp"]
-            if newest is not None:
-                late = page[stamps.notna() & (stamps < newest)]
-                if len(late):
-                    out.append(late.assign(newest=newest))
-            top = stamps.max()
-            if pd.notna(top) and (newest is None or top > newest):
-                newest = int(top)
-        if newest is not None:
-            state.update((newest,))
-        if out:
-            res = pd.concat(out, ignore_index=True)
-            yield res[["page_id", "record_no", "object_name", "Id", "stamp", "newest"]].astype(
-                {"page_id": "int64", "record_no": "int32", "newest": "int64"})
+        frames = list(batches)
+        pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+        seen = float(state.get[0]) if state.exists else -np.inf
+        pages = pdf["page_id"].to_numpy()
+        stamps = pdf["stamp"].to_numpy(dtype="float64", na_value=np.nan)
+        if (pages == pages[0]).all():
+            before = np.full(len(pdf), seen)
+        else:
+            # Newest stamp over strictly earlier pages, for each row's page.
+            uniq, inverse = np.unique(pages, return_inverse=True)
+            page_max = np.full(len(uniq), -np.inf)
+            np.fmax.at(page_max, inverse, stamps)
+            prior = np.concatenate(([seen], np.fmax.accumulate(np.fmax(page_max, seen))[:-1]))
+            before = prior[inverse]
+        top = np.nanmax(stamps) if not np.isnan(stamps).all() else -np.inf
+        newest = max(seen, top)
+        if newest > -np.inf:
+            state.update((int(newest),))
+        late = stamps < before
+        if late.any():
+            out = pdf.loc[late, ["page_id", "record_no", "object_name", "Id", "stamp"]].copy()
+            out["newest"] = before[late].astype("int64")
+            yield out.astype({"page_id": "int64", "record_no": "int32", "stamp": "int64"})
 
     good = _classified(stream).where("good")
     recs = (_records(good).where(F.col("Id").isNotNull())

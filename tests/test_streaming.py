@@ -103,3 +103,19 @@ def test_compaction_keeps_later_batches(spark):
     got = SO.current_table(spark, folder).select(*SO.UPSERT_COLUMNS)
     assert_same(got, root, SO.CURRENT_DEALS_STATE_SQL)
     shutil.rmtree(landing)
+
+
+def test_late_versions_state_carries_across_batches(spark):
+    root = data_root("odd")
+    landing = _split_landing(root, "record_pages", 7, "page_id")
+    folder = tempfile.mkdtemp(prefix="crmframe-stream-")
+    from crmframe.streaming.common import table_stream
+    # Several micro-batches, then a restart over the same checkpoint.
+    run_available(SP.start_late_versions(table_stream(spark, landing, "record_pages", max_files_per_trigger=2), folder))
+    run_available(SP.start_late_versions(table_stream(spark, landing, "record_pages"), folder))
+    late = spark.read.parquet(f"{folder}/late")
+    from pyspark.sql import functions as F
+    got = late.select("page_id", "record_no", "object_name", "Id", F.timestamp_micros("stamp").alias("SystemModstamp"),
+                      F.timestamp_micros("newest").alias("newest_seen"))
+    assert_same(got, root, SP.LATE_RECORDS_SQL)
+    shutil.rmtree(landing)
