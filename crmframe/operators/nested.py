@@ -116,20 +116,25 @@ def _variant_type_to_ddl(t: str) -> str:
     return out
 
 
-def json_columns(df: DataFrame, column: str) -> list[tuple[str, str]]:
+def json_columns(df: DataFrame, column: str, include_arrays: bool = True) -> list[tuple[str, str]]:
     """Keys of the JSON objects in ``column`` with their merged types.
 
     Keys are unioned over all rows; each key's type is the merge of its
     values' types. Keys come in order of their earliest position in any
-    document. Only the key list (schema metadata) reaches the driver.
+    document. Without ``include_arrays``, array values are dropped before
+    their schemas are merged (merging every element's schema is the costly
+    part), so keys that only hold arrays are left out. Only the key list
+    (schema metadata) reaches the driver.
     """
     obj = df.select(F.col(quote(column)).alias("_j")).where(F.try_parse_json("_j").isNotNull()
                                                                & F.col("_j").rlike(r"^\s*\{"))
     positions = (obj.select(F.posexplode(F.json_object_keys("_j")).alias("pos", "key"))
                  .groupBy("key").agg(F.min("pos").alias("pos")))
-    types = (obj.select(F.explode(F.try_variant_get(F.try_parse_json("_j"), "$", "map<string,variant>"))
+    values = obj.select(F.explode(F.try_variant_get(F.try_parse_json("_j"), "$", "map<string,variant>"))
                         .alias("key", "val"))
-             .groupBy("key").agg(F.expr("schema_of_variant_agg(val)").alias("vtype")))
+    if not include_arrays:
+        values = values.where(F.try_variant_get("val", "$", "array<variant>").isNull())
+    types = values.groupBy("key").agg(F.expr("schema_of_variant_agg(val)").alias("vtype"))
     rows = positions.join(types, "key").orderBy("pos", "key").collect()
     return [(r["key"], _variant_type_to_ddl(r["vtype"])) for r in rows]
 
@@ -143,7 +148,7 @@ def flatten_json(df: DataFrame, column: str, sep: str = ".", keep: Sequence[str]
     key missing from a document reads as null. Nested objects flatten
     further; leaves are named ``column`` + ``sep`` + path.
     """
-    cols = columns if columns is not None else json_columns(df, column)
+    cols = columns if columns is not None else json_columns(df, column, include_arrays)
     if not include_arrays:
         cols = [(k, t) for k, t in cols if not t.upper().startswith("ARRAY")]
     v = F.try_parse_json(F.col(quote(column)))
