@@ -139,6 +139,17 @@ def json_columns(df: DataFrame, column: str, include_arrays: bool = True) -> lis
     return [(r["key"], _variant_type_to_ddl(r["vtype"])) for r in rows]
 
 
+def _variant_field(v, key: str, ddl: str):
+    """Top-level field ``key`` of an object variant, cast to ``ddl`` (null if absent)."""
+    if "'" not in key:
+        return F.try_variant_get(v, "$['" + key + "']", ddl)
+    if '"' not in key:
+        return F.try_variant_get(v, '$["' + key + '"]', ddl)
+    # No path quoting covers both quote characters: look the key up in the object as a map.
+    as_map = F.try_variant_get(v, "$", "map<string,variant>")
+    return F.try_variant_get(F.try_element_at(as_map, F.lit(key)), "$", ddl)
+
+
 def flatten_json(df: DataFrame, column: str, sep: str = ".", keep: Sequence[str] = (),
                  include_arrays: bool = True, columns: list[tuple[str, str]] | None = None) -> DataFrame:
     """Flatten JSON text with no declared schema into leaf columns.
@@ -155,8 +166,7 @@ def flatten_json(df: DataFrame, column: str, sep: str = ".", keep: Sequence[str]
     base = df.where(v.isNotNull() & F.col(quote(column)).rlike(r"^\s*\{"))
     typed = base.select(
         *[F.col(quote(k)) for k in keep],
-        F.struct(*[F.try_variant_get(v, "$['" + k.replace("'", "\\'") + "']", t).alias(k)
-                   for k, t in cols]).alias(column),
+        F.struct(*[_variant_field(v, k, t).alias(k) for k, t in cols]).alias(column),
     )
     flat = flatten(typed, sep=sep, keep_metadata=True)
     return flat

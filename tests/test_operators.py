@@ -247,3 +247,13 @@ def test_quantiles_within_rank_error(spark):
 
 def test_leaf_paths_are_plan_time_only(spark):
     assert leaf_paths(_opps(spark).schema)[0] == ("Id",)
+
+
+def test_flatten_json_keeps_keys_with_odd_characters(spark):
+    # Made-up documents whose keys hold a dot, a quote and a space.
+    df = spark.createDataFrame([(1, """{"a.b": 1, "c'd": "x", "e f": {"g": true}, "h'\\"i": 5}"""),
+                                (2, '{"a.b": 2}')], "id int, p string")
+    out = flatten_json(df, "p", sep="_", keep=["id"])
+    assert out.columns == ["id", "p_a.b", "p_c'd", "p_e f_g", "p_h'\"i"]
+    got = {r[0]: tuple(r[1:]) for r in out.collect()}
+    assert got == {1: (1, "x", True, 5), 2: (2, None, None, None)}
