@@ -6,15 +6,22 @@ A root starts resolved with itself as target and 0 hops; every other node
 starts at its parent with 1 hop. Each round, every unresolved node takes
 over its target's state: ``target <- target.target``, ``hops += target.hops``,
 ``resolved <- target.resolved``. Path lengths halve per round, so a chain
-of depth d resolves in about log2(d) rounds, each one join of the
-unresolved nodes (usually few, so the optimizer can broadcast them) with
-the state. A node whose hop count exceeds the node count is on, or leads
-into, a cycle and gets no root. Each round's state is checkpointed so the
-lineage stays one round long.
+of depth d resolves in about log2(d) rounds.
+
+Stopping: among unresolved nodes that do reach a root, the one nearest its
+root always points at a resolved node, so it resolves in the next round.
+A round that resolves nothing therefore leaves only nodes on, or leading
+into, a cycle; they get no root. Resolved nodes never change, so they are
+kept as append-only checkpointed parts and only the shrinking unresolved
+set is rewritten each round; the lookup side of each round's join is the
+union of those parts, and the unresolved side is usually small enough for
+the optimizer to broadcast.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,25 +43,31 @@ def resolve_roots(links: DataFrame, node: str = "id", parent: str = "parent", ma
     known = nodes.join(ids, nodes["parent"] == ids["_id"], "left").select(
         "node", F.when(F.col("_id").isNotNull(), F.col("parent")).alias("parent"))
     is_root = F.col("parent").isNull()
-    state = known.select(
+    start = known.select(
         "node",
         F.when(is_root, F.col("node")).otherwise(F.col("parent")).alias("target"),
         F.when(is_root, F.lit(0)).otherwise(F.lit(1)).cast("long").alias("hops"),
         is_root.alias("resolved"),
     ).checkpoint()
-    total = state.count()
+    done = [start.where("resolved")]
+    pending = start.where("NOT resolved")
     for _ in range(max_rounds):
-        pending = state.where(~F.col("resolved") & (F.col("hops") <= F.lit(total)))
         if pending.limit(1).count() == 0:
             break
-        up = state.select(F.col("node").alias("_t"), F.col("target").alias("_tt"), F.col("hops").alias("_th"),
-                          F.col("resolved").alias("_tr"))
+        everything = reduce(DataFrame.unionByName, done + [pending])
+        up = everything.select(F.col("node").alias("_t"), F.col("target").alias("_tt"),
+                               F.col("hops").alias("_th"), F.col("resolved").alias("_tr"))
         moved = (pending.join(up, pending["target"] == up["_t"], "inner")
                  .select("node", F.col("_tt").alias("target"), (F.col("hops") + F.col("_th")).alias("hops"),
-                         F.col("_tr").alias("resolved")))
-        kept = state.where(F.col("resolved") | (F.col("hops") > F.lit(total)))
-        state = kept.unionByName(moved).checkpoint()
-    return state.select(
-        "node",
-        F.when(F.col("resolved"), F.col("target")).alias("root"),
-        F.when(F.col("resolved"), F.col("hops")).cast("int").alias("depth"))
+                         F.col("_tr").alias("resolved"))
+                 .checkpoint())
+        newly = moved.where("resolved")
+        done.append(newly)
+        pending = moved.where("NOT resolved")
+        if newly.limit(1).count() == 0:
+            break
+    resolved = reduce(DataFrame.unionByName, done).select(
+        "node", F.col("target").alias("root"), F.col("hops").cast("int").alias("depth"))
+    cyclic = pending.select("node", F.lit(None).cast(start.schema["target"].dataType).alias("root"),
+                            F.lit(None).cast("int").alias("depth"))
+    return resolved.unionByName(cyclic)

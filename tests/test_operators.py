@@ -257,3 +257,12 @@ def test_flatten_json_keeps_keys_with_odd_characters(spark):
     assert out.columns == ["id", "p_a.b", "p_c'd", "p_e f_g", "p_h'\"i"]
     got = {r[0]: tuple(r[1:]) for r in out.collect()}
     assert got == {1: (1, "x", True, 5), 2: (2, None, None, None)}
+
+
+def test_roots_of_a_long_chain_with_a_tail_into_a_cycle(spark):
+    chain = [(i, i - 1 if i > 0 else None) for i in range(1500)]
+    loop = [(2000, 2001), (2001, 2002), (2002, 2000), (2003, 2002), (2004, 2003)]
+    got = {r.node: (r.root, r.depth) for r in resolve_roots(spark.createDataFrame(chain + loop, "id long, parent long"))
+           .collect()}
+    assert all(got[i] == (0, i) for i in range(1500))
+    assert all(got[i] == (None, None) for i in range(2000, 2005))
