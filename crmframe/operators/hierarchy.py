@@ -66,6 +66,9 @@ def resolve_roots(links: DataFrame, node: str = "id", parent: str = "parent", ma
         pending = moved.where("NOT resolved")
         if newly.limit(1).count() == 0:
             break
+    else:
+        if pending.limit(1).count() > 0:
+            raise RuntimeError(f"parent links did not resolve within {max_rounds} rounds")
     resolved = reduce(DataFrame.unionByName, done).select(
         "node", F.col("target").alias("root"), F.col("hops").cast("int").alias("depth"))
     cyclic = pending.select("node", F.lit(None).cast(start.schema["target"].dataType).alias("root"),

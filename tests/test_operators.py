@@ -266,3 +266,12 @@ def test_roots_of_a_long_chain_with_a_tail_into_a_cycle(spark):
            .collect()}
     assert all(got[i] == (0, i) for i in range(1500))
     assert all(got[i] == (None, None) for i in range(2000, 2005))
+
+
+def test_components_of_a_long_chain(spark):
+    n = 600
+    nodes = spark.createDataFrame([(f"n{i:04d}",) for i in range(n)], "node string")
+    # Node i and node i+1 share value v{i}, so the chain is one component.
+    edges = [(f"n{i:04d}", f"v{i}") for i in range(n - 1)] + [(f"n{i + 1:04d}", f"v{i}") for i in range(n - 1)]
+    out = connected_components(nodes, spark.createDataFrame(edges, "node string, value string"), max_rounds=40)
+    assert {(r.component, r.size) for r in out.collect()} == {("n0000", n)}
