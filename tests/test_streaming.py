@@ -119,3 +119,33 @@ def test_late_versions_state_carries_across_batches(spark):
                       F.timestamp_micros("newest").alias("newest_seen"))
     assert_same(got, root, SP.LATE_RECORDS_SQL)
     shutil.rmtree(landing)
+
+
+def test_hourly_volume_moves_a_page_to_its_earliest_landing(spark):
+    import datetime as dt
+    import pyarrow as pa
+
+    landing = tempfile.mkdtemp(prefix="crmframe-landing-")
+    folder = tempfile.mkdtemp(prefix="crmframe-stream-")
+    # Made-up pages: q1 page 0 lands at 10:30, then again with an earlier fetch time.
+    body = '{"totalSize": 2, "done": true, "records": [{"Id": "a"}, {"Id": "b"}]}'
+    schema = pa.schema([("page_id", pa.int64()), ("query_locator", pa.string()), ("object_name", pa.string()),
+                        ("api_version", pa.string()), ("page_no", pa.int32()),
+                        ("fetched_at", pa.timestamp("us", tz="UTC")), ("http_status", pa.int32()), ("body", pa.string())])
+
+    def land(name, rows):
+        cols = list(zip(*rows))
+        pq.write_table(pa.table([pa.array(c, type=f.type) for c, f in zip(cols, schema)], schema=schema),
+                       os.path.join(landing, name))
+
+    utc = dt.timezone.utc
+    land("part-000.parquet", [(1, "q1", "Contact", "v59.0", 0, dt.datetime(2024, 1, 1, 10, 30, tzinfo=utc), 200, body),
+                              (2, "q2", "Case", "v59.0", 0, dt.datetime(2024, 1, 1, 10, 45, tzinfo=utc), 503, None)])
+    from crmframe.streaming.common import table_stream
+    run_available(SP.start_page_volume(table_stream(spark, landing, "record_pages"), folder))
+    land("part-001.parquet", [(3, "q1", "Contact", "v59.0", 0, dt.datetime(2024, 1, 1, 9, 50, tzinfo=utc), 200, body)])
+    run_available(SP.start_page_volume(table_stream(spark, landing, "record_pages"), folder))
+    from crmframe.operators.state import read_batches
+    got = [tuple(r) for r in SP.hourly_volume(read_batches(spark, f"{folder}/pages", SP._PAGE_FACTS)).collect()]
+    assert got == [("Contact", dt.datetime(2024, 1, 1, 9, 0), 1, 2)]
+    shutil.rmtree(landing)
