@@ -149,3 +149,35 @@ def test_hourly_volume_moves_a_page_to_its_earliest_landing(spark):
     got = [tuple(r) for r in SP.hourly_volume(read_batches(spark, f"{folder}/pages", SP._PAGE_FACTS)).collect()]
     assert got == [("Contact", dt.datetime(2024, 1, 1, 9, 0), 1, 2)]
     shutil.rmtree(landing)
+
+
+def test_key_lookup_emits_each_pair_once_across_batches_and_restarts(spark):
+    root = data_root("odd")
+    landing = _split_landing(root, "tracked_keys", 5, "entry_id")
+    folder = tempfile.mkdtemp(prefix="crmframe-stream-")
+    from crmframe.sources.objects import read_table
+    from crmframe.streaming.common import table_stream
+    index = SK.lead_email_index(read_table(spark, root, "leads"))
+    run_available(SK.start_key_lookup(table_stream(spark, landing, "tracked_keys", max_files_per_trigger=2),
+                                      index, folder))
+    run_available(SK.start_key_lookup(table_stream(spark, landing, "tracked_keys"), index, folder))
+    pairs = spark.read.parquet(f"{folder}/pairs")
+    assert pairs.count() == pairs.distinct().count()
+    assert_same(pairs.select("list_name", "Id"), root, SK.LISTED_LEAD_PAIRS_SQL)
+    shutil.rmtree(landing)
+
+
+def test_upsert_ignores_older_versions_landing_later(spark):
+    root = data_root("odd")
+    src = pq.read_table(os.path.join(root, "opportunities.parquet"))
+    landing = tempfile.mkdtemp(prefix="crmframe-landing-")
+    # Newest versions land first; older versions of the same records land afterwards.
+    ordered = src.sort_by([("SystemModstamp", "descending")])
+    step = -(-ordered.num_rows // 4)
+    for i in range(4):
+        pq.write_table(ordered.slice(i * step, step), os.path.join(landing, f"part-{i:03d}.parquet"))
+    folder = tempfile.mkdtemp(prefix="crmframe-stream-")
+    from crmframe.streaming.common import table_stream
+    run_available(SO.start_upsert(table_stream(spark, landing, "opportunities", max_files_per_trigger=1), folder))
+    assert_same(SO.current_table(spark, folder).select(*SO.UPSERT_COLUMNS), root, SO.CURRENT_DEALS_STATE_SQL)
+    shutil.rmtree(landing)
