@@ -49,3 +49,14 @@ def test_record_type_usage_matches_sql(spark):
     for scale in ["sf0.01", "odd"]:
         root = data_root(scale)
         assert_same(R.record_type_usage(spark, root), root, R.RECORD_TYPE_USAGE_SQL)
+
+
+def test_query_text_takes_named_arguments(spark):
+    from crmframe.plans.extraction import query
+    root = data_root("odd")
+    # A value with a quote is bound, never spliced into the text.
+    got = query(spark, root, "SELECT Id, Owner FROM accounts WHERE Industry = :ind OR Name = :odd",
+                args={"ind": "Banking", "odd": "O'Brien & Co"})
+    assert got.columns == ["Id", "Owner_Name"]
+    assert_same(got, root, "SELECT Id, Owner.Name AS Owner_Name FROM accounts "
+                           "WHERE Industry = 'Banking' OR Name = 'O''Brien & Co'")
