@@ -244,7 +244,17 @@ WHERE rn = 1
 
 def page_completeness(spark: SparkSession, root: str) -> DataFrame:
     """Per query: did every page land, and do the records add up to the total?"""
-    cls = P.classify_pages(_pages(spark, root))
+    return completeness(_pages(spark, root))
+
+
+def completeness(pages: DataFrame) -> DataFrame:
+    """Per query locator: announced total, pages and records landed, and whether complete.
+
+    Complete means good pages 0..m all landed, page m says ``done`` and the
+    records add up to the total. A query with no good landing has a null
+    total, 0 pages and 0 records, and is not complete.
+    """
+    cls = P.classify_pages(pages)
     locators = cls.groupBy("query_locator").agg(F.min("object_name").alias("object_name"))
     per_page = (cls.where("good").groupBy("query_locator", "page_no")
                 .agg(F.max("total_size").alias("total_size"), F.max("n_records").alias("n_records"),

@@ -87,3 +87,10 @@ def test_readers_skip_versions_without_commit_marker(spark):
     finally:
         spark.conf.unset("mapreduce.fileoutputcommitter.marksuccessfuljobs")
     assert [r.x for r in read_current(spark, table).collect()] == [1]
+
+
+def test_completeness_of_built_queries(spark):
+    got = {r.query_locator: (r.total_size, r.pages_landed, r.records_landed, r.complete)
+           for r in PG.completeness(_pages(spark)).collect()}
+    assert got == {"q1": (1, 1, 1, True), "q2": (None, 0, 0, False), "q3": (None, 0, 0, False),
+                   "q4": (0, 1, 0, True), "q5": (None, 0, 0, False)}
