@@ -61,8 +61,12 @@ def opportunity_win_model(spark: SparkSession, root: str) -> DataFrame:
     opp = current_version(read_table(spark, root, "opportunities"))
     live = deal_features(opp.where(~F.col("IsDeleted")))
     closed = live.where("IsClosed")
-    model = win_model(closed)
-    return score(model, live.where("NOT IsClosed"))
+    open_deals = live.where("NOT IsClosed")
+    if closed.limit(1).count() == 0:
+        # Nothing to learn from: open deals are listed with an unknown chance.
+        return open_deals.select("Id", "AccountId", "StageName", "Amount",
+                                 F.lit(None).cast("double").alias("win_probability"))
+    return score(win_model(closed), open_deals)
 
 
 def lead_account_matching(spark: SparkSession, root: str) -> DataFrame:

@@ -90,3 +90,18 @@ def test_labelled_export_writes_every_current_record(spark):
     acc = [r for r in out if r.object_name == "accounts"]
     assert acc and all(r.records_written == n[0][0] for r in acc)
     assert len({r.header.lower() for r in acc}) == len(acc)
+
+
+def test_win_scores_without_closed_deals_are_unknown(spark):
+    import os
+    import tempfile
+
+    import pyarrow.compute as pc
+    import pyarrow.parquet as pq
+
+    src = pq.read_table(os.path.join(data_root("odd"), "opportunities.parquet"))
+    root = tempfile.mkdtemp(prefix="crmframe-open-")
+    pq.write_table(src.filter(pc.invert(src.column("IsClosed"))), os.path.join(root, "opportunities.parquet"))
+    out = M.opportunity_win_model(spark, root)
+    rows = out.collect()
+    assert rows and all(r.win_probability is None for r in rows)
