@@ -275,3 +275,17 @@ def test_components_of_a_long_chain(spark):
     edges = [(f"n{i:04d}", f"v{i}") for i in range(n - 1)] + [(f"n{i + 1:04d}", f"v{i}") for i in range(n - 1)]
     out = connected_components(nodes, spark.createDataFrame(edges, "node string, value string"), max_rounds=40)
     assert {(r.component, r.size) for r in out.collect()} == {("n0000", n)}
+
+
+def test_operators_accept_empty_inputs(spark):
+    from crmframe.plans import pages as PG
+    from crmframe.sources.schemas import RECORD_PAGES
+    empty_json = spark.createDataFrame([], "id int, p string")
+    assert flatten_json(empty_json, "p", keep=["id"]).columns == ["id"]
+    assert resolve_roots(spark.createDataFrame([], "id string, parent string")).count() == 0
+    nodes = spark.createDataFrame([("a",)], "node string")
+    got = connected_components(nodes, spark.createDataFrame([], "node string, value string")).collect()
+    assert [tuple(r) for r in got] == [("a", "a", 1)]
+    assert current_version(spark.createDataFrame([], "Id string, v string, SystemModstamp timestamp")).count() == 0
+    pages = spark.createDataFrame([], RECORD_PAGES)
+    assert PG.ingested_records(pages).count() == 0 and PG.completeness(pages).count() == 0
