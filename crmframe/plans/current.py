@@ -74,19 +74,21 @@ def field_fill_rates(spark: SparkSession, root: str) -> DataFrame:
     """How often each top-level column is filled over current records.
 
     One aggregation per table counts every column at once; the wide result
-    row is turned into one row per column with ``stack``.
+    row is then turned into one row per column.
     """
     parts = []
     for name in VERSIONED_TABLES:
         table = read_table(spark, root, name)
         cols = [c for c in table.columns if c != "Id" and c.lower() != "attributes"]
         cur = current_version(table, cols)
+        names = ["Id"] + cols
         counts = cur.agg(F.count(F.lit(1)).alias("_n"),
-                         *[F.count(quote(c)).alias(f"_f{i}") for i, c in enumerate(["Id"] + cols)])
-        pairs = ", ".join(f"'{c}', _f{i}" for i, c in enumerate(["Id"] + cols))
-        parts.append(counts.selectExpr(f"'{name}' AS object_name",
-                                       f"stack({len(cols) + 1}, {pairs}) AS (column_name, n_filled)", "_n AS n_records")
-                     .select("object_name", "column_name", "n_records", "n_filled"))
+                         *[F.count(quote(c)).alias(f"_f{i}") for i, c in enumerate(names)])
+        per_column = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"_f{i}").alias("n_filled"))
+                                         for i, c in enumerate(names)]))
+        parts.append(counts.select(F.lit(name).alias("object_name"), F.col("_n").alias("n_records"),
+                                   per_column.alias("_c"))
+                     .select("object_name", "_c.column_name", "n_records", "_c.n_filled"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
