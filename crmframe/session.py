@@ -64,14 +64,25 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return root
 
 
+# Version of the on-disk layout of job state; state written under another
+# layout is never resumed.
+STATE_LAYOUT = "v2"
+
+# Session setting that separates job state of different deployments or test
+# runs under the same shared folder.
+NAMESPACE_CONF = "crmframe.namespace"
+
+
 def job_folder(spark: SparkSession, job: str, *identity: str) -> str:
     """A stable folder for one job over one input, under the shared root.
 
-    The same job over the same inputs maps to the same folder, so a rerun
-    resumes from its saved state instead of starting over.
+    The same job over the same inputs (in the same namespace, see
+    ``NAMESPACE_CONF``) maps to the same folder, so a rerun resumes from
+    its saved state instead of starting over.
     """
     key = hashlib.sha1("\x1f".join(identity).encode("utf-8")).hexdigest()[:16]
-    return f"{checkpoint_root(spark)}/crmframe/{job}/{key}"
+    namespace = spark.conf.get(NAMESPACE_CONF, "default")
+    return f"{checkpoint_root(spark)}/crmframe/{STATE_LAYOUT}/{namespace}/{job}/{key}"
 
 
 def new_run_id() -> str:

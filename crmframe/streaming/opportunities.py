@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crmframe.operators.state import batch_ids, read_batches, read_current, write_batch_once, write_version
+from crmframe.operators.state import compact_batches, read_with_snapshot, write_batch_once
 from crmframe.operators.versions import latest_by
 from crmframe.session import job_folder
 from crmframe.sources.objects import table_path
@@ -33,37 +33,25 @@ def start_upsert(stream: DataFrame, folder: str):
             .trigger(availableNow=True).start())
 
 
+def _newest(changes: DataFrame) -> DataFrame:
+    return latest_by(changes, ["Id"], ["SystemModstamp"], UPSERT_COLUMNS[1:])
+
+
 def current_table(spark: SparkSession, folder: str) -> DataFrame:
     """The current-state table: the newest written version of each Id.
 
     Reads the newest compacted snapshot (if any) and only the micro-batches
     written after the last batch it covers.
     """
-    snapshot = read_current(spark, f"{folder}/compacted")
-    through = None
-    if snapshot is not None:
-        through = snapshot.select("_through_batch").limit(1).collect()
-        through = through[0][0] if through else None
-        snapshot = snapshot.drop("_through_batch")
-    changes = read_batches(spark, f"{folder}/changes", _CHANGES, after=through)
-    if snapshot is not None:
-        changes = snapshot.select(*UPSERT_COLUMNS).unionByName(changes)
-    return latest_by(changes, ["Id"], ["SystemModstamp"], UPSERT_COLUMNS[1:])
+    return _newest(read_with_snapshot(spark, folder, _CHANGES))
 
 
 def compact(spark: SparkSession, folder: str) -> str:
-    """Write the current-state table as a committed snapshot.
+    """Write the current-state table as a snapshot covering every batch so far.
 
-    The snapshot records the last micro-batch it covers, so later reads
-    skip the batches before it. Run it between stream runs, or from a
-    separate schedule; it never deletes the batches it covers.
+    Run it between stream runs, or from a separate schedule.
     """
-    ids = batch_ids(spark, f"{folder}/changes")
-    if not ids:
-        raise ValueError("nothing to compact")
-    last = ids[-1]
-    state = current_table(spark, folder).withColumn("_through_batch", F.lit(last).cast("long"))
-    return write_version(state, f"{folder}/compacted")
+    return compact_batches(spark, folder, _CHANGES, _newest)
 
 
 def stream_upsert_opportunities(spark: SparkSession, root: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from crmframe.functions.timefmt import iso_instant
-from crmframe.operators.state import read_batches, write_batch_once
+from crmframe.operators.state import compact_batches, read_with_snapshot, write_batch_once
 from crmframe.session import job_folder
 from crmframe.sources.objects import table_path
 from crmframe.streaming.common import run_available, table_stream
@@ -142,17 +142,27 @@ def start_page_volume(stream: DataFrame, folder: str):
     good = _classified(stream).where("good")
     per_page = good.groupBy("object_name", "query_locator", "page_no").agg(
         F.min("fetched_at").alias("first_fetched"), F.max(F.size("_recs")).alias("n_records"))
-    table = f"{folder}/pages"
+    table = f"{folder}/changes"
     return (per_page.writeStream.outputMode("update")
             .option("checkpointLocation", f"{folder}/checkpoint")
             .foreachBatch(lambda df, batch_id: write_batch_once(df, table, batch_id))
             .trigger(availableNow=True).start())
 
 
-def hourly_volume(page_facts: DataFrame) -> DataFrame:
-    """Pages and records per object and UTC hour of each page's first landing."""
-    pages = page_facts.groupBy("object_name", "query_locator", "page_no").agg(
+def page_facts(facts: DataFrame) -> DataFrame:
+    """One row per page: its earliest good landing and record count."""
+    return facts.groupBy("object_name", "query_locator", "page_no").agg(
         F.min("first_fetched").alias("first_fetched"), F.max("n_records").alias("n_records"))
+
+
+def compact_page_volume(spark: SparkSession, folder: str) -> str:
+    """Snapshot the per-page facts so later reads skip the batches it covers."""
+    return compact_batches(spark, folder, _PAGE_FACTS, page_facts)
+
+
+def hourly_volume(facts: DataFrame) -> DataFrame:
+    """Pages and records per object and UTC hour of each page's first landing."""
+    pages = page_facts(facts)
     return (pages.groupBy("object_name", F.window("first_fetched", "1 hour").start.alias("window_start"))
             .agg(F.count(F.lit(1)).alias("pages"), F.sum("n_records").cast("bigint").alias("records")))
 
@@ -161,7 +171,7 @@ def stream_hourly_page_volume(spark: SparkSession, root: str) -> DataFrame:
     """Landed pages and records per object and hour, late pages included."""
     folder = job_folder(spark, "stream_hourly_page_volume", table_path(root, "record_pages"))
     run_available(start_page_volume(table_stream(spark, root, "record_pages", PAGE_FILE), folder))
-    return hourly_volume(read_batches(spark, f"{folder}/pages", _PAGE_FACTS))
+    return hourly_volume(read_with_snapshot(spark, folder, _PAGE_FACTS))
 
 
 # DuckDB statement of good landings and their records (every landing, in

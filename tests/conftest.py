@@ -3,7 +3,7 @@ import tempfile
 
 import pytest
 
-from crmframe.session import build_session
+from crmframe.session import NAMESPACE_CONF, build_session
 
 
 @pytest.fixture(scope="session")
@@ -12,8 +12,10 @@ def spark():
     session = build_session("crmframe-tests", master="local[4]", shuffle_partitions=8,
                             conf={"spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("ERROR")
-    if not session.sparkContext.getCheckpointDir():
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(os.path.join(work, "checkpoints"))
+    # Each test run starts from empty job state.
+    session.conf.set(NAMESPACE_CONF, "test-" + os.path.basename(work))
     yield session
     session.stop()
 

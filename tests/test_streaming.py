@@ -145,8 +145,9 @@ def test_hourly_volume_moves_a_page_to_its_earliest_landing(spark):
     run_available(SP.start_page_volume(table_stream(spark, landing, "record_pages"), folder))
     land("part-001.parquet", [(3, "q1", "Contact", "v59.0", 0, dt.datetime(2024, 1, 1, 9, 50, tzinfo=utc), 200, body)])
     run_available(SP.start_page_volume(table_stream(spark, landing, "record_pages"), folder))
-    from crmframe.operators.state import read_batches
-    got = [tuple(r) for r in SP.hourly_volume(read_batches(spark, f"{folder}/pages", SP._PAGE_FACTS)).collect()]
+    from crmframe.operators.state import read_with_snapshot
+    SP.compact_page_volume(spark, folder)
+    got = [tuple(r) for r in SP.hourly_volume(read_with_snapshot(spark, folder, SP._PAGE_FACTS)).collect()]
     assert got == [("Contact", dt.datetime(2024, 1, 1, 9, 0), 1, 2)]
     shutil.rmtree(landing)
 
