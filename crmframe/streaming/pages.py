@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from crmframe.functions.timefmt import iso_instant
-from crmframe.operators.state import compact_batches, read_with_snapshot, write_batch_once
+from crmframe.operators.state import compact_batches, read_batches, read_with_snapshot, write_batch_once
 from crmframe.session import job_folder
 from crmframe.sources.objects import table_path
 from crmframe.streaming.common import run_available, table_stream
@@ -40,37 +40,54 @@ def _records(pages: DataFrame) -> DataFrame:
 
 
 INGEST_COLUMNS = ["query_locator", "page_no", "record_no", "object_name", "Id", "SystemModstamp"]
+_RECORD_ROWS = ("query_locator string, page_no int, record_no int, object_name string, Id string, "
+                "SystemModstamp timestamp")
+_QUARANTINE_ROWS = "page_id bigint, query_locator string, page_no int, http_status int, reason string"
 
 
 def start_page_ingest(stream: DataFrame, folder: str):
-    """Start the record and quarantine streams of a page landing stream.
-
-    Records of good pages go to ``<folder>/records`` (each page once,
-    however often it lands; the page keys seen are kept in state), bad
-    landings to ``<folder>/quarantine``. Both use the file sink, whose
-    commit log makes a restarted run neither lose nor repeat rows.
+    """Start ingesting a page landing stream: records of good pages, and the quarantine.
+
+    One query parses each landing once. Good re-landings of a page share one
+    key and pass once (the keys seen are kept in state); every bad landing
+    has a key of its own. Each micro-batch writes its records to
+    ``<folder>/records`` and its bad landings to ``<folder>/quarantine``
+    exactly once by batch id, so a restarted run neither loses nor repeats
+    rows.
     """
     cls = _classified(stream)
-    good = cls.where("good").dropDuplicates(["query_locator", "page_no"])
-    records = _records(good).select(*INGEST_COLUMNS)
-    q1 = (records.writeStream.format("parquet").outputMode("append")
-          .option("checkpointLocation", f"{folder}/checkpoint/records")
-          .trigger(availableNow=True).start(f"{folder}/records"))
-    bad = cls.where(~F.col("good")).select("page_id", "query_locator", "page_no", "http_status", "reason")
-    q2 = (bad.writeStream.format("parquet").outputMode("append")
-          .option("checkpointLocation", f"{folder}/checkpoint/quarantine")
-          .trigger(availableNow=True).start(f"{folder}/quarantine"))
-    return q1, q2
+    key = (F.when(F.col("good"), F.concat_ws("\x1f", F.lit("page"), "query_locator", F.col("page_no").cast("string")))
+           .otherwise(F.concat_ws("\x1f", F.lit("landing"), F.col("page_id").cast("string"))))
+    landings = cls.withColumn("_landing_key", key).dropDuplicates(["_landing_key"])
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            bad = batch.where(~F.col("good")).select("page_id", "query_locator", "page_no", "http_status", "reason")
+            write_batch_once(bad, f"{folder}/quarantine", batch_id)
+            write_batch_once(_records(batch.where("good")).select(*INGEST_COLUMNS), f"{folder}/records", batch_id)
+        finally:
+            batch.unpersist()
+
+    return (landings.writeStream.option("checkpointLocation", f"{folder}/checkpoint")
+            .foreachBatch(write).trigger(availableNow=True).start())
+
+
+def read_ingested(spark: SparkSession, folder: str) -> DataFrame:
+    """Every record ingested so far by ``start_page_ingest`` into ``folder``."""
+    return read_batches(spark, f"{folder}/records", _RECORD_ROWS).select(*INGEST_COLUMNS)
+
+
+def read_quarantined(spark: SparkSession, folder: str) -> DataFrame:
+    """Every landing quarantined so far by ``start_page_ingest`` into ``folder``."""
+    return read_batches(spark, f"{folder}/quarantine", _QUARANTINE_ROWS)
 
 
 def stream_ingest_pages(spark: SparkSession, root: str) -> DataFrame:
     """Ingest landed pages as a stream; returns every record ingested so far."""
     folder = job_folder(spark, "stream_ingest_pages", table_path(root, "record_pages"))
-    for q in start_page_ingest(table_stream(spark, root, "record_pages", PAGE_FILE), folder):
-        run_available(q)
-    return spark.read.schema(
-        "query_locator string, page_no int, record_no int, object_name string, Id string, SystemModstamp timestamp"
-    ).parquet(f"{folder}/records").select(*INGEST_COLUMNS)
+    run_available(start_page_ingest(table_stream(spark, root, "record_pages", PAGE_FILE), folder))
+    return read_ingested(spark, folder)
 
 
 _LATE_OUT = "page_id long, record_no int, object_name string, Id string, stamp long, newest long"

@@ -44,20 +44,27 @@ def _split_landing(src_root: str, table: str, parts: int, order: str) -> str:
 
 
 def test_ingest_restart_neither_loses_nor_repeats(spark):
+    import glob
+
     root = data_root("odd")
-    landing = _split_landing(root, "record_pages", 4, "page_id")
+    parts = _split_landing(root, "record_pages", 4, "page_id")
+    landing = tempfile.mkdtemp(prefix="crmframe-landing-")
     folder = tempfile.mkdtemp(prefix="crmframe-stream-")
     from crmframe.streaming.common import table_stream
-    # First run takes only the first file, then stops.
-    q1, q2 = SP.start_page_ingest(table_stream(spark, landing, "record_pages", max_files_per_trigger=1), folder)
-    run_available(q1)
-    run_available(q2)
-    # Restart over all files with the same checkpoint.
-    for q in SP.start_page_ingest(table_stream(spark, landing, "record_pages"), folder):
-        run_available(q)
-    got = spark.read.parquet(f"{folder}/records").select(*SP.INGEST_COLUMNS)
-    assert_same(got, root, SP.STREAMED_RECORDS_SQL)
+    files = sorted(glob.glob(os.path.join(parts, "*.parquet")))
+    # The first run sees half of the landed files, one per micro-batch, then stops.
+    for f in files[:2]:
+        shutil.copy(f, landing)
+    run_available(SP.start_page_ingest(table_stream(spark, landing, "record_pages", max_files_per_trigger=1), folder))
+    # More files land; the restart over the same checkpoint takes only the new ones.
+    for f in files[2:]:
+        shutil.copy(f, landing)
+    run_available(SP.start_page_ingest(table_stream(spark, landing, "record_pages"), folder))
+    assert_same(SP.read_ingested(spark, folder), root, SP.STREAMED_RECORDS_SQL)
+    from crmframe.plans.pages import QUARANTINED_PAGES_SQL
+    assert_same(SP.read_quarantined(spark, folder), root, QUARANTINED_PAGES_SQL)
     shutil.rmtree(landing)
+    shutil.rmtree(parts)
 
 
 def test_upsert_in_several_batches_keeps_newest(spark):
