@@ -297,7 +297,7 @@ FROM locators l LEFT JOIN per_query q USING (query_locator)
 
 def catalog_drift(spark: SparkSession, root: str) -> DataFrame:
     """Fields found only in landed records or only in the catalog, per object."""
-    data = (P.explode_records(P.good_page_bodies(_pages(spark, root), dedupe=False))
+    data = (P.good_records(_pages(spark, root), dedupe=False)
             .select("object_name", F.explode(P.record_keys("rec")).alias("field"))
             .where(F.lower("field") != "attributes").distinct())
     objects = data.select("object_name").distinct()
@@ -388,7 +388,7 @@ def approx_distinct_emails(spark: SparkSession, root: str, rsd: float = 0.01) ->
     sketches cross the shuffle.
     """
     leads = read_table(spark, root, "leads").select(F.lit("Lead").alias("source"), email_key("Email").alias("e"))
-    contacts = (P.explode_records(P.good_page_bodies(_pages(spark, root), dedupe=False))
+    contacts = (P.good_records(_pages(spark, root), dedupe=False)
                 .where(F.col("object_name") == "Contact")
                 .select(F.lit("Contact").alias("source"),
                         email_key(F.try_variant_get("rec", "$.Email", "string")).alias("e")))

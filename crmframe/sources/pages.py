@@ -100,7 +100,13 @@ def explode_records(pages: DataFrame, extra: list[str] | None = None) -> DataFra
 
 
 def good_records(pages: DataFrame, dedupe: bool = True, classified: DataFrame | None = None) -> DataFrame:
-    """Records of good pages, each landed page counted once when ``dedupe``."""
+    """Records of good pages, each landed page counted once when ``dedupe``.
+
+    Without ``dedupe`` each body is parsed once: exploding ``records`` of
+    status-200 landings yields rows exactly for the good ones.
+    """
+    if not dedupe:
+        return explode_records(pages.where(F.col("http_status") == 200))
     return explode_records(good_page_bodies(pages, dedupe=dedupe, classified=classified))
 
 
