@@ -56,10 +56,6 @@ def write_version(df: DataFrame, table: str, partition_by: Sequence[str] = ()) -
     return path
 
 
-def file_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return fs.exists(p)
-
 
 def write_batch_once(df: DataFrame, table: str, batch_id: int) -> None:
     """Write one micro-batch's rows under ``table`` exactly once.

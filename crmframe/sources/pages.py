@@ -29,12 +29,6 @@ def _records(parsed: Column) -> Column:
     return F.try_variant_get(parsed, "$.records", "array<variant>")
 
 
-def is_json_object(body: Column | str) -> Column:
-    """True when the text parses as JSON and its top level is an object."""
-    b = F.col(body) if isinstance(body, str) else body
-    return _parsed(b).isNotNull() & b.rlike(r"^\s*\{")
-
-
 def classify_pages(pages: DataFrame) -> DataFrame:
     """Per landing: the page columns plus parsed body facts.
 

@@ -7,8 +7,6 @@ read as null rather than fail.
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
-
 _META = "struct<type:string,url:string>"
 
 ACCOUNTS = (
@@ -95,6 +93,3 @@ SCHEMAS: dict[str, str] = {
 # one stores.
 OBJECT_TABLES = {"accounts": "Account", "opportunities": "Opportunity", "leads": "Lead"}
 
-
-def struct_of(ddl: str) -> StructType:
-    return StructType.fromDDL(ddl)

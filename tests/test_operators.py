@@ -289,3 +289,22 @@ def test_operators_accept_empty_inputs(spark):
     assert current_version(spark.createDataFrame([], "Id string, v string, SystemModstamp timestamp")).count() == 0
     pages = spark.createDataFrame([], RECORD_PAGES)
     assert PG.ingested_records(pages).count() == 0 and PG.completeness(pages).count() == 0
+
+
+def test_prune_metadata_keeps_nesting(spark):
+    from crmframe.operators.nested import prune_metadata
+    out = prune_metadata(_opps(spark))
+    assert out.columns == ["Id", "Amount", "Account", "Tags", "Empty"]
+    account = out.schema["Account"].dataType
+    assert account.fieldNames() == ["Name", "Custom_Attributes__c", "Nation"]
+    assert account["Nation"].dataType.fieldNames() == ["Name"]
+    rows = {r.Id: r.Account for r in out.collect()}
+    assert rows["1"] is None and rows["3"]["Nation"]["Name"] == "FR"
+
+
+def test_record_fields_casts_declared_fields(spark):
+    from crmframe.sources.pages import record_fields
+    # Made-up record: a declared field, an undeclared one and a missing one.
+    df = spark.createDataFrame([('{"Id": "003A", "Extra": 1, "Account": {"Name": "n"}}',)], "j string")
+    out = df.select(record_fields(F.try_parse_json("j")).alias("r")).select("r.Id", "r.Email", "r.Account.Name")
+    assert tuple(out.collect()[0]) == ("003A", None, "n")
