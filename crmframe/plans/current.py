@@ -14,6 +14,7 @@ from crmframe.operators.state import read_current, write_version
 from crmframe.operators.versions import change_counts, changed_between, current_version
 from crmframe.session import job_folder, new_run_id
 from crmframe.sources.objects import read_table, table_path
+from crmframe.sources.schemas import OBJECT_TABLES
 
 # Current version of each record of the three object tables, for the SQL checks.
 _CURRENT_SQL = """
@@ -260,10 +261,6 @@ FILLED_COLUMNS_SQL = _CURRENT_SQL + " UNION ALL ".join(
     for t, cols in FILL_RATE_COLUMNS.items() for c in cols)
 
 
-# Object each versioned table stores, as named in the field catalog.
-CATALOG_OBJECT = {"accounts": "Account", "opportunities": "Opportunity", "leads": "Lead"}
-
-
 def display_headers(columns: list[str], labels: dict[str, str]) -> list[str]:
     """Column headers from display labels for flattened column names.
 
@@ -297,7 +294,7 @@ def labelled_export(spark: SparkSession, root: str) -> DataFrame:
     rows, counts = [], []
     for name in VERSIONED_TABLES:
         cur = current_flat(read_table(spark, root, name))
-        heads = display_headers(cur.columns, cat.object_labels(labelled, CATALOG_OBJECT[name]))
+        heads = display_headers(cur.columns, cat.object_labels(labelled, OBJECT_TABLES[name]))
         path = write_version(cur.toDF(*heads), f"{out}/{name}")
         counts.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("records_written"))
                       .select(F.lit(name).alias("object_name"), "records_written"))
