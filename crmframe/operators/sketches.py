@@ -18,10 +18,10 @@ def heavy_hitters(df: DataFrame, column: str, min_share: float, sample_rows: int
                   seed: int = 17) -> DataFrame:
     """Values of ``column`` holding at least ``min_share`` of the non-null rows.
 
-    Two passes. A Bernoulli sample of about ``sample_rows`` rows finds
-    candidates whose sample share is at least half of ``min_share``; only
-    about ``2 / min_share`` values can pass (each needs that many sampled
-    rows), which bounds the candidate list that is broadcast. The second pass counts the candidates exactly, so
+    A Bernoulli sample of about ``sample_rows`` rows finds candidates whose
+    sample share is at least half of ``min_share``; at most ``2 / min_share``
+    values can pass (each needs that share of the sample), which bounds the
+    candidate list that is broadcast. The second pass counts the candidates exactly, so
     ``est_rows`` is the true count of each reported value. A value missing
     from the candidates would need its sample share to fall below half its
     true share, which at this sample size is vanishingly unlikely.
@@ -32,7 +32,10 @@ def heavy_hitters(df: DataFrame, column: str, min_share: float, sample_rows: int
         return df.sparkSession.createDataFrame([], f"{column} string, est_rows double, est_share double")
     fraction = min(1.0, sample_rows / n)
     sample = rows.sample(fraction=fraction, seed=seed) if fraction < 1.0 else rows
-    floor = (min_share / 2.0) * n * fraction
+    # The threshold is taken on the actual sample size, so at most 2 / min_share
+    # values can pass it: that is the bound on the broadcast candidate list.
+    sampled = sample.count() if fraction < 1.0 else n
+    floor = (min_share / 2.0) * sampled
     candidates = (sample.groupBy("v").agg(F.count(F.lit(1)).alias("c")).where(F.col("c") >= floor)
                   .select("v"))
     counted = (rows.join(F.broadcast(candidates), "v", "left_semi").groupBy("v")
