@@ -72,19 +72,21 @@ def opportunity_win_model(spark: SparkSession, root: str) -> DataFrame:
 def lead_account_matching(spark: SparkSession, root: str) -> DataFrame:
     """Each current lead's most likely existing account, with the evidence used.
 
-    Evidence kinds: the lead's company name equals an account name (legal
-    forms ignored); the lead's e-mail domain equals an account's web
-    domain; the e-mail domain's first label equals an account's name. A
-    name or domain shared by several accounts is ambiguous and not used.
-    Leads without unambiguous evidence are not listed.
+    Evidence kinds, strongest first: the lead was converted into the
+    account; the lead's company name equals an account name (legal forms
+    ignored); the e-mail domain's first label equals an account's name; the
+    lead's e-mail domain equals an account's web domain. A name or domain
+    shared by several accounts is ambiguous and not used. Leads without
+    unambiguous evidence are not listed.
     """
-    leads = current_version(read_table(spark, root, "leads"), ["Company", "Email", "IsDeleted"]) \
+    leads = current_version(read_table(spark, root, "leads"), ["Company", "Email", "ConvertedAccountId", "IsDeleted"]) \
         .where(~F.col("IsDeleted"))
     accounts = current_version(read_table(spark, root, "accounts"), ["Name", "Website", "IsDeleted"]) \
         .where(~F.col("IsDeleted"))
     domain = email_domain(email_key("Email"))
     first_label = F.substring_index(domain, ".", 1)
     evidence = [
+        ("converted_account", F.col("ConvertedAccountId"), F.col("Id"), 10.0),
         ("company_name", company_key(F.col("Company")), company_key(F.col("AccountName")), 2.0),
         ("email_domain", domain, web_domain(F.col("Website")), 1.0),
         ("domain_name", first_label, company_key(F.col("AccountName")), 1.5),

@@ -105,3 +105,17 @@ def test_win_scores_without_closed_deals_are_unknown(spark):
     out = M.opportunity_win_model(spark, root)
     rows = out.collect()
     assert rows and all(r.win_probability is None for r in rows)
+
+
+def test_converted_leads_match_their_account(spark):
+    root = data_root("sf0.01")
+    got = {r.Id: (r.AccountId, r.evidence) for r in M.lead_account_matching(spark, root).collect()}
+    _, conv = duckdb_rows(root, """
+        WITH l AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY Id ORDER BY SystemModstamp DESC) rn
+                                  FROM leads) WHERE rn = 1 AND NOT IsDeleted),
+             a AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY Id ORDER BY SystemModstamp DESC) rn
+                                  FROM accounts) WHERE rn = 1 AND NOT IsDeleted)
+        SELECT l.Id, a.Id FROM l JOIN a ON a.Id = l.ConvertedAccountId""")
+    assert conv
+    for lead, account in conv:
+        assert got[lead][0] == account and "converted_account" in got[lead][1]
