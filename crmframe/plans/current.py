@@ -189,6 +189,18 @@ def incremental_extract(spark: SparkSession, root: str) -> DataFrame:
     return rows.select("Id", "StageName", "Amount", "SystemModstamp")
 
 
+def resume_incremental_extract(spark: SparkSession, root: str, high: dt.datetime | None = None) -> DataFrame:
+    """Deals changed since the stored watermark (up to ``high``, default now); advances it.
+
+    Shares its state with ``incremental_extract``, so scheduled runs pick up
+    exactly where the previous successful run stopped.
+    """
+    state = job_folder(spark, "incremental_extract", table_path(root, "opportunities"))
+    until = high or dt.datetime.now(dt.timezone.utc)
+    rows, _ = extract_changes(spark, read_table(spark, root, "opportunities"), state, until)
+    return rows.select("Id", "StageName", "Amount", "SystemModstamp")
+
+
 CHANGED_FIRST_HALF_2026_SQL = """
 SELECT Id, StageName, Amount, SystemModstamp FROM (
   SELECT *, row_number() OVER (PARTITION BY Id ORDER BY SystemModstamp DESC) AS rn FROM opportunities

@@ -94,3 +94,15 @@ def test_completeness_of_built_queries(spark):
            for r in PG.completeness(_pages(spark)).collect()}
     assert got == {"q1": (1, 1, 1, True), "q2": (None, 0, 0, False), "q3": (None, 0, 0, False),
                    "q4": (0, 1, 0, True), "q5": (None, 0, 0, False)}
+
+
+def test_scheduled_extract_resumes_from_the_stored_watermark(spark):
+    root = data_root("odd")
+    first = CU.incremental_extract(spark, root)
+    mark = first.agg(F.max("SystemModstamp")).collect()[0][0]
+    later = CU.resume_incremental_extract(spark, root, high=dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc))
+    assert later.where(F.col("SystemModstamp") <= F.lit(mark)).count() == 0
+    source = read_table(spark, root, "opportunities")
+    expected = source.where((F.col("SystemModstamp") > F.lit(mark))
+                            & (F.col("SystemModstamp") <= F.lit(dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc))))
+    assert later.count() == expected.select("Id").distinct().count()
