@@ -308,3 +308,22 @@ def test_record_fields_casts_declared_fields(spark):
     df = spark.createDataFrame([('{"Id": "003A", "Extra": 1, "Account": {"Name": "n"}}',)], "j string")
     out = df.select(record_fields(F.try_parse_json("j")).alias("r")).select("r.Id", "r.Email", "r.Account.Name")
     assert tuple(out.collect()[0]) == ("003A", None, "n")
+
+
+def test_parent_and_partner_joins_keep_unmatched_rows(spark):
+    from crmframe.operators.lookup import attach_columns, with_parent
+    child = spark.createDataFrame([("c1", "p1"), ("c2", None), ("c3", "gone")], "Id string, ParentId string")
+    parent = spark.createDataFrame([("p1", "Acme", "Tech")], "Id string, Name string, Industry string")
+    nested = with_parent(child, parent, "ParentId", "Id", "Parent", ["Name", "Industry"])
+    got = {r.Id: r.Parent for r in nested.collect()}
+    assert got["c1"]["Name"] == "Acme" and got["c2"] is None and got["c3"] is None
+    assert flatten(nested, sep="_").columns == ["Id", "ParentId", "Parent_Name", "Parent_Industry"]
+    flat = attach_columns(child, parent, "ParentId", "Id", {"Name": "ParentName"})
+    assert sorted((r.Id, r.ParentName) for r in flat.collect()) == [("c1", "Acme"), ("c2", None), ("c3", None)]
+
+
+def test_renaming_fails_on_missing_label(spark):
+    df = spark.createDataFrame([("1", "2")], "Id string, Fax string")
+    with pytest.raises(ValueError):
+        cat.apply_labels(df, {"Id": "Record ID"})
+    assert cat.apply_labels(df, {"Id": "Record ID", "Fax": "Fax Number"}).columns == ["Record_ID", "Fax_Number"]
