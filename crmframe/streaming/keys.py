@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crmframe.session import job_folder
+from crmframe.session import ensure_checkpoint_dir, job_folder
 from crmframe.sources.objects import read_table, table_path
 from crmframe.streaming.common import run_available, table_stream
 
@@ -31,10 +31,16 @@ def start_key_lookup(entries: DataFrame, index: DataFrame, folder: str):
 
 
 def stream_lookup_new_keys(spark: SparkSession, root: str) -> DataFrame:
-    """Leads found by e-mail key-list entries as they arrive."""
+    """Leads found by e-mail key-list entries as they arrive.
+
+    Leads are taken as stored when the run starts.
+    """
     folder = job_folder(spark, "stream_lookup_new_keys", table_path(root, "tracked_keys"), table_path(root, "leads"))
     entries = table_stream(spark, root, "tracked_keys", "tracked_keys.parquet")
-    index = lead_email_index(read_table(spark, root, "leads"))
+    # Materialised once per run: micro-batches join the stored index instead of
+    # re-reading and de-duplicating the whole leads table each time.
+    ensure_checkpoint_dir(spark)
+    index = lead_email_index(read_table(spark, root, "leads")).checkpoint()
     run_available(start_key_lookup(entries, index, folder))
     return spark.read.schema("list_name string, Id string").parquet(f"{folder}/pairs")
 
