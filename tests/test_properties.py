@@ -2,9 +2,10 @@
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from crmframe.operators.lookup import batch_keys, lookup
-from crmframe.operators.nested import flatten
+from crmframe.operators.nested import flatten, leaf_paths
 from crmframe.operators.versions import current_version
 from crmframe.plans import keys as K
 from tests.compare import canonical, data_root
@@ -58,3 +59,47 @@ def test_lookup_job_is_independent_of_shuffle_partitions(spark):
         assert canonical(K.lookup_keys(spark, root).collect()) == before
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
+
+
+names_st = st.sampled_from(["Id", "Name", "attributes", "Attributes", "Custom_Attributes__c", "Owner", "x", "y"])
+
+
+def _struct(depth):
+    leaf = st.sampled_from([StringType(), IntegerType(), ArrayType(StringType())])
+    child = leaf if depth == 0 else st.one_of(leaf, st.deferred(lambda: _struct(depth - 1)))
+    return st.lists(st.tuples(names_st, child), min_size=1, max_size=4, unique_by=lambda t: t[0]).map(
+        lambda fields: StructType([StructField(n, t) for n, t in fields]))
+
+
+def _expected(schema, keep_metadata):
+    top_scalars, nested = [], []
+
+    def leaves(prefix, st_):
+        out = []
+        for f in st_.fields:
+            if f.name.lower() == "attributes":
+                continue
+            if isinstance(f.dataType, StructType):
+                out += leaves(prefix + (f.name,), f.dataType)
+            else:
+                out.append(prefix + (f.name,))
+        return out
+
+    for f in schema.fields:
+        meta = f.name.lower() == "attributes"
+        if meta and not keep_metadata:
+            continue
+        if isinstance(f.dataType, StructType):
+            nested += [(f.name, c.name) for c in f.dataType.fields] if meta else leaves((f.name,), f.dataType)
+        else:
+            top_scalars.append((f.name,))
+    return top_scalars + nested
+
+
+@settings(max_examples=200, deadline=None)
+@given(schema=_struct(3), keep=st.booleans())
+def test_leaf_paths_follow_the_flattening_rule(schema, keep):
+    paths = leaf_paths(schema, keep_metadata=keep)
+    assert paths == _expected(schema, keep)
+    assert all(p[0].lower() != "attributes" or keep for p in paths)
+    assert all(seg.lower() != "attributes" for p in paths for seg in p[1:]) or keep
