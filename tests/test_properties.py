@@ -103,3 +103,30 @@ def test_leaf_paths_follow_the_flattening_rule(schema, keep):
     assert paths == _expected(schema, keep)
     assert all(p[0].lower() != "attributes" or keep for p in paths)
     assert all(seg.lower() != "attributes" for p in paths for seg in p[1:]) or keep
+
+
+def _walk(parents):
+    out = {}
+    for start in parents:
+        seen, node, depth = {start}, start, 0
+        while True:
+            p = parents[node]
+            if p is None or p not in parents:
+                out[start] = (node, depth)
+                break
+            if p in seen:
+                out[start] = (None, None)
+                break
+            seen.add(p)
+            node, depth = p, depth + 1
+    return out
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
+@given(links=st.lists(st.one_of(st.none(), st.integers(0, 45)), min_size=1, max_size=40))
+def test_roots_match_a_brute_force_walk(spark, links):
+    from crmframe.operators.hierarchy import resolve_roots
+    parents = {f"n{i}": (None if p is None else f"n{p}") for i, p in enumerate(links)}
+    df = spark.createDataFrame(list(parents.items()), "id string, parent string")
+    got = {r.node: (r.root, r.depth) for r in resolve_roots(df).collect()}
+    assert got == _walk(parents)
