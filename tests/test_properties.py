@@ -130,3 +130,33 @@ def test_roots_match_a_brute_force_walk(spark, links):
     df = spark.createDataFrame(list(parents.items()), "id string, parent string")
     got = {r.node: (r.root, r.depth) for r in resolve_roots(df).collect()}
     assert got == _walk(parents)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+@given(edges=st.lists(st.tuples(st.integers(0, 30), st.integers(0, 12)), max_size=60), n=st.integers(1, 31))
+def test_components_match_union_find(spark, edges, n):
+    from crmframe.operators.components import connected_components
+    nodes = [f"r{i:02d}" for i in range(n)]
+    links = [(f"r{a:02d}", f"v{b}") for a, b in edges if a < n]
+    parent = {x: x for x in nodes}
+
+    def find(x):
+        while parent[x] != x:
+            x = parent[x]
+        return x
+
+    first = {}
+    for node, value in links:
+        if value in first:
+            a, b = find(first[value]), find(node)
+            if a != b:
+                parent[max(a, b)] = min(a, b)
+        else:
+            first[value] = node
+    groups = {}
+    for x in nodes:
+        groups.setdefault(find(x), []).append(x)
+    expected = {x: (min(g), len(g)) for g in groups.values() for x in g}
+    out = connected_components(spark.createDataFrame([(x,) for x in nodes], "node string"),
+                               spark.createDataFrame(links, "node string, value string"))
+    assert {r.node: (r.component, r.size) for r in out.collect()} == expected
