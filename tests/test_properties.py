@@ -160,3 +160,20 @@ def test_components_match_union_find(spark, edges, n):
     out = connected_components(spark.createDataFrame([(x,) for x in nodes], "node string"),
                                spark.createDataFrame(links, "node string, value string"))
     assert {r.node: (r.component, r.size) for r in out.collect()} == expected
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+@given(rows=st.lists(st.tuples(st.sampled_from(["a", "b", "c", None]), st.one_of(st.none(), st.integers(0, 5))),
+                     min_size=1, max_size=40))
+def test_latest_by_picks_the_greatest_order_nulls_lowest(spark, rows):
+    from crmframe.operators.versions import latest_by
+    # The value is a function of (key, order), so rows tied on both are identical.
+    data = [(k, o, f"{k}-{o}") for k, o in rows]
+    df = spark.createDataFrame(data, "k string, o int, v string").repartition(3)
+    expected = {}
+    for k, o, v in data:
+        best = expected.get(k)
+        if best is None or (o is not None and (best[0] is None or o > best[0])):
+            expected[k] = (o, v)
+    got = {r.k: (r.o, r.v) for r in latest_by(df, ["k"], ["o"]).collect()}
+    assert got == expected
