@@ -177,3 +177,19 @@ def test_latest_by_picks_the_greatest_order_nulls_lowest(spark, rows):
             expected[k] = (o, v)
     got = {r.k: (r.o, r.v) for r in latest_by(df, ["k"], ["o"]).collect()}
     assert got == expected
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+@given(fields=st.lists(st.tuples(st.sampled_from(["E1", "E2"]), st.sampled_from(["Name", "name", "Phone", "Phone2", None]),
+                                 st.integers(0, 9)), min_size=1, max_size=30))
+def test_label_numbering_matches_a_direct_count(spark, fields):
+    from crmframe.operators.catalog import number_labels
+    rows = [(e, f"F{i:03d}", label, o) for i, (e, label, o) in enumerate(fields)]
+    df = spark.createDataFrame(rows, "Entity string, Id string, Label string, ordinal int")
+    expected = {}
+    for e, label in {(r[0], r[2]) for r in rows}:
+        group = sorted((r for r in rows if r[0] == e and r[2] == label), key=lambda r: (r[3], r[1]))
+        for n, r in enumerate(group, start=1):
+            expected[r[1]] = None if label is None else (label if n == 1 else f"{label}{n}")
+    got = {r.Id: r.Label_index for r in number_labels(df).collect()}
+    assert got == expected
