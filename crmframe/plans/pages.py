@@ -384,13 +384,17 @@ SELECT Id, Email, AccountId FROM c WHERE rn = 1 AND lower(Email) IN (
 def approx_distinct_emails(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct e-mail addresses of leads and of landed contacts.
 
-    HyperLogLog++ sketches merge per partition, so only fixed-size
-    sketches cross the shuffle.
+    One row per source, also when a source holds no address (estimate 0).
+    HyperLogLog++ sketches merge per partition, so only fixed-size sketches
+    cross the shuffle.
     """
-    leads = read_table(spark, root, "leads").select(F.lit("Lead").alias("source"), email_key("Email").alias("e"))
+    leads = read_table(spark, root, "leads").select(email_key("Email").alias("e"))
     contacts = (P.good_records(_pages(spark, root), dedupe=False)
                 .where(F.col("object_name") == "Contact")
-                .select(F.lit("Contact").alias("source"),
-                        email_key(F.try_variant_get("rec", "$.Email", "string")).alias("e")))
-    return (leads.unionByName(contacts).groupBy("source")
-            .agg(F.approx_count_distinct("e", rsd).cast("double").alias("estimate")))
+                .select(email_key(F.try_variant_get("rec", "$.Email", "string")).alias("e")))
+
+    def estimate(df: DataFrame, source: str) -> DataFrame:
+        return df.agg(F.approx_count_distinct("e", rsd).cast("double").alias("estimate")) \
+            .select(F.lit(source).alias("source"), "estimate")
+
+    return estimate(leads, "Lead").unionByName(estimate(contacts, "Contact"))

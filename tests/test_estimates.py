@@ -147,3 +147,18 @@ def test_duplicate_account_names_match_a_direct_grouping(spark, scale):
     expected = sorted((k, i, n, len(v)) for k, v in groups.items() if len(v) >= 2 for i, n in v)
     got = sorted(tuple(r) for r in R.duplicate_account_names(spark, root).collect())
     assert got == expected
+
+
+def test_distinct_emails_list_every_source(spark):
+    import os
+    import shutil
+    import tempfile
+
+    import pyarrow.parquet as pq
+
+    root = tempfile.mkdtemp(prefix="crmframe-nocontacts-")
+    shutil.copy(os.path.join(data_root("odd"), "leads.parquet"), root)
+    pages = pq.read_table(os.path.join(data_root("odd"), "record_pages.parquet")).slice(0, 0)
+    pq.write_table(pages, os.path.join(root, "record_pages.parquet"))
+    got = {r.source: r.estimate for r in PG.approx_distinct_emails(spark, root).collect()}
+    assert set(got) == {"Lead", "Contact"} and got["Contact"] == 0.0
