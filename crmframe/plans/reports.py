@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from crmframe.functions.text import email_key
 from crmframe.operators.sketches import heavy_hitters, quantiles
 from crmframe.operators.versions import current_version
+from crmframe.operators.matching import COMPANY_SUFFIXES
 from crmframe.plans.current import _CURRENT_SQL
 from crmframe.sources.objects import read_table
 
@@ -158,3 +159,16 @@ def duplicate_account_names(spark: SparkSession, root: str) -> DataFrame:
     keyed = acc.select(company_key(F.col("Name")).alias("name_key"), "Id", "Name").where(F.col("name_key").isNotNull())
     sizes = keyed.groupBy("name_key").agg(F.count(F.lit(1)).alias("n_accounts")).where("n_accounts >= 2")
     return keyed.join(sizes, "name_key").select("name_key", "Id", "Name", "n_accounts")
+
+
+_SUFFIX_PATTERN = "|".join(sorted(COMPANY_SUFFIXES, key=len, reverse=True))
+_FOLDED_NAME = "trim(regexp_replace(regexp_replace(lower(Name), '[^\\p{L}\\p{N}]+', ' ', 'g'), '\\s+', ' ', 'g'))"
+_ONE_SUFFIX_OFF = "trim(regexp_replace({x}, '(^|\\s)(" + _SUFFIX_PATTERN + ")$', ''))"
+
+DUPLICATE_ACCOUNT_NAMES_SQL = _CURRENT_SQL + f""",
+keyed AS (SELECT Id, Name, nullif({_ONE_SUFFIX_OFF.format(x=_ONE_SUFFIX_OFF.format(x=_FOLDED_NAME))}, '') AS name_key
+          FROM current_acc WHERE NOT IsDeleted)
+SELECT name_key, Id, Name, n_accounts FROM (
+  SELECT *, count(*) OVER (PARTITION BY name_key) AS n_accounts FROM keyed WHERE name_key IS NOT NULL)
+WHERE n_accounts >= 2
+"""

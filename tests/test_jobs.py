@@ -60,3 +60,9 @@ def test_query_text_takes_named_arguments(spark):
     assert got.columns == ["Id", "Owner_Name"]
     assert_same(got, root, "SELECT Id, Owner.Name AS Owner_Name FROM accounts "
                            "WHERE Industry = 'Banking' OR Name = 'O''Brien & Co'")
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_duplicate_account_names_match_sql(spark, scale):
+    root = data_root(scale)
+    assert_same(R.duplicate_account_names(spark, root), root, R.DUPLICATE_ACCOUNT_NAMES_SQL)
