@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from crmframe.session import ensure_checkpoint_dir, job_folder
 from crmframe.sources.objects import read_table, table_path
@@ -15,7 +16,7 @@ def lead_email_index(leads: DataFrame) -> DataFrame:
     return (leads.select(F.lower("Email").alias("k"), "Id").where(F.col("k").isNotNull()).distinct())
 
 
-def start_key_lookup(entries: DataFrame, index: DataFrame, folder: str):
+def start_key_lookup(entries: DataFrame, index: DataFrame, folder: str) -> StreamingQuery:
     """Emit each (list, lead Id) pair found by arriving e-mail keys, once.
 
     Arriving entries join the static lead index; the pairs already emitted

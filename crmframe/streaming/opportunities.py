@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from crmframe.operators.state import compact_batches, read_with_snapshot, write_batch_once
 from crmframe.operators.versions import latest_by
@@ -15,7 +16,7 @@ UPSERT_COLUMNS = ["Id", "StageName", "Amount", "IsDeleted", "SystemModstamp"]
 _CHANGES = "Id string, StageName string, Amount double, IsDeleted boolean, SystemModstamp timestamp"
 
 
-def start_upsert(stream: DataFrame, folder: str):
+def start_upsert(stream: DataFrame, folder: str) -> StreamingQuery:
     """Keep the newest version of each record as versions stream in.
 
     A streaming aggregation keyed by Id holds each record's newest version

@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from crmframe.functions.timefmt import iso_instant
@@ -45,7 +46,7 @@ _RECORD_ROWS = ("query_locator string, page_no int, record_no int, object_name s
 _QUARANTINE_ROWS = "page_id bigint, query_locator string, page_no int, http_status int, reason string"
 
 
-def start_page_ingest(stream: DataFrame, folder: str):
+def start_page_ingest(stream: DataFrame, folder: str) -> StreamingQuery:
     """Start ingesting a page landing stream: records of good pages, and the quarantine.
 
     One query parses each landing once. Good re-landings of a page share one
@@ -93,7 +94,7 @@ def stream_ingest_pages(spark: SparkSession, root: str) -> DataFrame:
 _LATE_OUT = "page_id long, record_no int, object_name string, Id string, stamp long, newest long"
 
 
-def start_late_versions(stream: DataFrame, folder: str):
+def start_late_versions(stream: DataFrame, folder: str) -> StreamingQuery:
     """Flag records landing after a newer version of the same record.
 
     Pages are taken in landing order; per (object, Id) the newest stamp
@@ -150,7 +151,7 @@ def stream_late_versions(spark: SparkSession, root: str) -> DataFrame:
 _PAGE_FACTS = "object_name string, query_locator string, page_no int, first_fetched timestamp, n_records int"
 
 
-def start_page_volume(stream: DataFrame, folder: str):
+def start_page_volume(stream: DataFrame, folder: str) -> StreamingQuery:
     """Keep, per landed page, its earliest good landing and record count.
 
     The per-page aggregation state lives in the checkpoint; each
