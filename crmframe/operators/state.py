@@ -108,34 +108,41 @@ def read_batches(spark: SparkSession, table: str, schema: str, after: int | None
     return spark.read.schema(schema).parquet(*paths)
 
 
-def read_with_snapshot(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+def read_with_snapshot(spark: SparkSession, folder: str, schema: str, table: str = "changes") -> DataFrame:
     """Rows of a micro-batch table: its newest compacted snapshot plus later batches.
 
-    ``folder`` holds ``changes/batch=...`` written by ``write_batch_once`` and
-    optional ``compacted/v=...`` snapshots written by ``compact_batches``.
+    ``folder`` holds ``<table>/batch=...`` written by ``write_batch_once`` and
+    optional ``<table>_compacted/v=...`` snapshots (``compacted/v=...`` for the
+    default table) written by ``compact_batches``.
     Rows are returned as written; callers reduce them (newest per key, and
     so on), and a snapshot already holds that reduction up to its batch.
     """
-    snapshot = read_current(spark, f"{folder}/compacted")
+    snapshot = read_current(spark, _snapshot_folder(folder, table))
     through = None
     if snapshot is not None:
         first = snapshot.select("_through_batch").limit(1).collect()
         through = first[0][0] if first else None
         snapshot = snapshot.drop("_through_batch")
-    changes = read_batches(spark, f"{folder}/changes", schema, after=through)
+    changes = read_batches(spark, f"{folder}/{table}", schema, after=through)
     if snapshot is None:
         return changes
     return snapshot.select(*changes.columns).unionByName(changes)
 
 
-def compact_batches(spark: SparkSession, folder: str, schema: str, reduce) -> str:
+def _snapshot_folder(folder: str, table: str) -> str:
+    return f"{folder}/compacted" if table == "changes" else f"{folder}/{table}_compacted"
+
+
+def compact_batches(spark: SparkSession, folder: str, schema: str, reduce=lambda df: df,
+                    table: str = "changes") -> str:
     """Write ``reduce`` of all rows so far as a snapshot covering the last batch.
 
     Later reads take the snapshot and only newer batches. Nothing is
     deleted; covered batches can be removed by the storage's own retention.
     """
-    ids = batch_ids(spark, f"{folder}/changes")
+    ids = batch_ids(spark, f"{folder}/{table}")
     if not ids:
         raise ValueError("nothing to compact")
-    reduced = reduce(read_with_snapshot(spark, folder, schema))
-    return write_version(reduced.withColumn("_through_batch", F.lit(ids[-1]).cast("long")), f"{folder}/compacted")
+    reduced = reduce(read_with_snapshot(spark, folder, schema, table))
+    return write_version(reduced.withColumn("_through_batch", F.lit(ids[-1]).cast("long")),
+                         _snapshot_folder(folder, table))

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from crmframe.functions.timefmt import iso_instant
-from crmframe.operators.state import compact_batches, read_batches, read_with_snapshot, write_batch_once
+from crmframe.operators.state import compact_batches, read_with_snapshot, write_batch_once
 from crmframe.session import job_folder
 from crmframe.sources.objects import table_path
 from crmframe.streaming.common import run_available, table_stream
@@ -76,12 +76,22 @@ def start_page_ingest(stream: DataFrame, folder: str) -> StreamingQuery:
 
 def read_ingested(spark: SparkSession, folder: str) -> DataFrame:
     """Every record ingested so far by ``start_page_ingest`` into ``folder``."""
-    return read_batches(spark, f"{folder}/records", _RECORD_ROWS).select(*INGEST_COLUMNS)
+    return read_with_snapshot(spark, folder, _RECORD_ROWS, "records").select(*INGEST_COLUMNS)
 
 
 def read_quarantined(spark: SparkSession, folder: str) -> DataFrame:
     """Every landing quarantined so far by ``start_page_ingest`` into ``folder``."""
-    return read_batches(spark, f"{folder}/quarantine", _QUARANTINE_ROWS)
+    return read_with_snapshot(spark, folder, _QUARANTINE_ROWS, "quarantine")
+
+
+def compact_ingested(spark: SparkSession, folder: str) -> None:
+    """Rewrite the per-batch record and quarantine folders as snapshots.
+
+    Long-running ingests otherwise leave one small folder per micro-batch;
+    readers take the newest snapshot plus only later batches.
+    """
+    compact_batches(spark, folder, _RECORD_ROWS, table="records")
+    compact_batches(spark, folder, _QUARANTINE_ROWS, table="quarantine")
 
 
 def stream_ingest_pages(spark: SparkSession, root: str) -> DataFrame:

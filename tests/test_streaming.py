@@ -56,6 +56,7 @@ def test_ingest_restart_neither_loses_nor_repeats(spark):
     for f in files[:2]:
         shutil.copy(f, landing)
     run_available(SP.start_page_ingest(table_stream(spark, landing, "record_pages", max_files_per_trigger=1), folder))
+    SP.compact_ingested(spark, folder)
     # More files land; the restart over the same checkpoint takes only the new ones.
     for f in files[2:]:
         shutil.copy(f, landing)
