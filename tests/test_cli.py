@@ -22,3 +22,12 @@ def test_writes_the_result(spark):
     out = os.path.join(tempfile.mkdtemp(prefix="crmframe-cli-"), "objects")
     assert main(["catalog.object_catalog", root, "--out", out]) == 0
     assert canonical(spark.read.parquet(out).collect()) == canonical(object_catalog(spark, root).collect())
+
+
+def test_runs_a_streaming_job(spark):
+    from crmframe.streaming.pages import STREAMED_RECORDS_SQL
+    from tests.compare import assert_same
+    root = data_root("odd")
+    out = os.path.join(tempfile.mkdtemp(prefix="crmframe-cli-"), "records")
+    assert main(["pages.stream_ingest_pages", root, "--out", out]) == 0
+    assert_same(spark.read.parquet(out), root, STREAMED_RECORDS_SQL)
