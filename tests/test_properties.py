@@ -193,3 +193,13 @@ def test_label_numbering_matches_a_direct_count(spark, fields):
             expected[r[1]] = None if label is None else (label if n == 1 else f"{label}{n}")
     got = {r.Id: r.Label_index for r in number_labels(df).collect()}
     assert got == expected
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(values=st.lists(st.one_of(st.none(), st.text(alphabet=" \t  aBÉç@.", max_size=8)), max_size=20))
+def test_email_key_trims_white_space_and_lower_cases(spark, values):
+    from crmframe.functions.text import email_key
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, e string")
+    got = {r.i: r.k for r in df.select("i", email_key("e").alias("k")).collect()}
+    expected = {i: (None if v is None or not v.strip() else v.strip().lower()) for i, v in enumerate(values)}
+    assert got == expected
