@@ -11,6 +11,8 @@ at least four fifths agree, wherever the replaced words stand.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -71,20 +73,36 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
             .select("id", "item_id", (F.col("place") - F.col("item_place")).alias("shift"))
             .distinct()
             .checkpoint())
-    agree = F.transform(F.col("item_words"), lambda w, k: F.when(
-        (k + F.col("shift") >= 0) & F.get(F.col("words"), k + F.col("shift")).eqNullSafe(w), 1).otherwise(0))
-    span = F.least(F.size("agree"), F.lit(overlap_words))
-    enough = F.exists(F.sequence(F.lit(1), F.size("agree") - span + 1), lambda start: F.aggregate(
-        F.slice(F.col("agree"), start, span), F.lit(0), lambda total, x: total + x) >= span * F.lit(similarity))
     suspects = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     return (suspects.join(broadcast_up_to(hits, BROADCAST_ROWS), "id")
             .join(items.withColumnRenamed("words", "item_words"), "item_id")
-            .withColumn("words", word_hashes("text"))
-            .withColumn("agree", agree)
-            .where(enough)
+            .withColumn("matched_words", _matched_words(word_hashes("text"), F.col("item_words"), F.col("shift"), overlap_words, similarity))
+            .where("matched_words IS NOT NULL")
             .groupBy("id", "item_id")
-            .agg(F.max(F.aggregate("agree", F.lit(0), lambda total, x: total + x)).alias("matched_words"),
-                 F.max(F.size("agree")).alias("item_words")))
+            .agg(F.max("matched_words").alias("matched_words"), F.max(F.size("item_words")).alias("item_words")))
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` mentions it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _matched_words(words: Column, item_words: Column, shift: Column, overlap: int, similarity: float) -> Column:
+    """Number of item words that stand ``shift`` places on in ``words``; null if no passage agrees well enough."""
+    def total(array: Column) -> Column:
+        return F.aggregate(array, F.lit(0), lambda so_far, x: so_far + x)
+
+    def judged(agree: Column) -> Column:
+        span = F.least(F.size(agree), F.lit(overlap))
+        passages = F.sequence(F.lit(1), F.size(agree) - span + 1)
+        enough = F.exists(passages, lambda start: total(F.slice(agree, start, span)) >= span * F.lit(similarity))
+        return F.when(enough, total(agree))
+
+    def agreement(own: Column) -> Column:
+        return F.transform(item_words, lambda word, k: F.when(
+            (k + shift >= 0) & F.get(own, k + shift).eqNullSafe(word), 1).otherwise(0))
+
+    return _once(_once(words, agreement), judged)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -17,9 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from crmframe.llm import decontamination, exact_dedup, simhash, toxicity
+from crmframe.llm import decontamination, exact_dedup, personal_data, simhash, substring_dedup, toxicity
 from crmframe.llm.common import read_table
+from crmframe.llm.main_text import main_text
 from crmframe.llm.sentencepiece_codec import codec, encode_documents, read_model
+from crmframe.llm.token_counts import token_count
 
 TOXIC_FROM = 0.7
 
@@ -75,3 +77,37 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     scored = docs.select("doc_id", (~toxicity.training_rows()).alias("held_out"), toxicity.toxicity(index, docs, "text").alias("found"))
     return scored.select("doc_id", "held_out", "found.score", (F.col("found.score") >= TOXIC_FROM).cast("int").alias("predicted"),
                          "found.evidence")
+
+
+def unigram_token_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Number of unigram tokens of every document."""
+    docs = read_table(spark, root, "documents")
+    return docs.select("doc_id", token_count(spark, "text", tokenizer_file()).alias("n_tokens"))
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document.
+
+    The counts and ``base_sha256`` cover what the fixed patterns find;
+    ``spans`` also has what the model adds.
+    """
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    field = personal_data.train(personal_data.labelled_sample(docs))
+    found = docs.select("doc_id", personal_data.personal_data(spark, "text", field).alias("found"))
+    base = F.filter("found", lambda s: ~s["learned"])
+    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    kinds = F.transform(base, lambda s: s["kind"])
+    counts = [(F.size(base) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(written(base), 256).alias("base_sha256"), written(F.col("found")).alias("spans"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without passages of 35 words that occur more than once."""
+    found = substring_dedup.remove_repeated(read_table(spark, root, "documents"))
+    return found.select(F.col("id").alias("doc_id"), "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page."""
+    found = read_table(spark, root, "pages").select("page_id", "url", main_text("html").alias("text"))
+    return found.withColumn("n_chars", F.char_length("text").cast("long"))
