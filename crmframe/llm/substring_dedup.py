@@ -144,8 +144,10 @@ def _candidates(sketch, window: int, bits: int, id_type: pa.DataType):
     Windows that a task itself meets twice are settled at once: their runs
     are sent under a key of their own, and one of them stands for all to
     tell other tasks. So a passage in very many texts stays a few rows.
+    ``place`` packs the first window, the number of windows and whether
+    they are one occurrence or (2) known to be repeated.
     """
-    names = ["first", "second", "id", "text_key", "start", "size", "times"]
+    names = ["first", "second", "id", "text_key", "place"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, seen = WordHashes(), sketch.value
@@ -171,15 +173,15 @@ def _candidates(sketch, window: int, bits: int, id_type: pa.DataType):
                 begin = np.flatnonzero(np.append(True, (d[1:] != d[:-1]) | (s[1:] != s[:-1] + 1)))
                 length = np.diff(np.append(begin, len(d)))
                 d, s = d[begin], s[begin]
-                own = np.array(keys, np.int64)[d].view(np.uint64)
-                yield batch_of(ids, keys, own, s.astype(np.uint64), d, s, length, np.full(len(d), 2))
+                own = first[local][begin] ^ (np.array(keys, np.int64)[d].astype(np.uint64) * np.uint64(FACTORS[1]))
+                yield batch_of(ids, keys, own, second[local][begin], d, s, length, np.full(len(d), 2))
 
         def batch_of(ids, keys, first, second, doc, start, size, times) -> pa.RecordBatch:
             at = pa.array(doc)
             return pa.RecordBatch.from_arrays([
-                pa.array(first.view(np.int64)), pa.array(second.view(np.int64)), pa.array(ids, id_type).take(at),
-                pa.array(keys, pa.int64()).take(at), pa.array(start.astype(np.int32)), pa.array(size.astype(np.int32)),
-                pa.array(times.astype(np.int32))], names)
+                pa.array(first.view(np.int64)), pa.array((second >> np.uint64(32)).astype(np.uint32).view(np.int32)),
+                pa.array(ids, id_type).take(at), pa.array(keys, pa.int32()).take(at),
+                pa.array(start.astype(np.int64) << 32 | size << 2 | times)], names)
 
         ids, keys, held, size = [], [], [], 0
         for batch in batches:
@@ -211,24 +213,23 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ``n_removed`` and ``kept_text`` (the words that stay, joined by one
     space). A null text has no words; texts shorter than a window stay
     whole; of repeated rows, all lose what they repeat. Equal windows are
-    told by 128 bits of hash.
+    told by 96 bits of hash.
     """
     spark = docs.sparkSession
     texts = (docs.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text"))
-             .withColumn("text_key", F.xxhash64("text")))
+             .withColumn("text_key", F.hash("text")))  # tells apart texts that share an id or have none
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = min(30, max(16, math.ceil(math.log2(max(1, size) / 16))))  # several cells for every anchor, at most 128 MB a row
     sketch = spark.sparkContext.broadcast(repeated_cells(texts, window, bits, slices=64))
     id_type = texts.schema["id"].dataType
-    schema = T.StructType([T.StructField("first", T.LongType()), T.StructField("second", T.LongType()), T.StructField("id", id_type),
-                           T.StructField("text_key", T.LongType()), T.StructField("start", T.IntegerType()),
-                           T.StructField("size", T.IntegerType()), T.StructField("times", T.IntegerType())])
+    schema = T.StructType([T.StructField("first", T.LongType()), T.StructField("second", T.IntegerType()), T.StructField("id", id_type),
+                           T.StructField("text_key", T.IntegerType()), T.StructField("place", T.LongType())])
     arrow_type = texts.select("id").limit(0).toArrow().schema.field("id").type
     found = (texts.select("id", "text_key", "text").mapInArrow(_candidates(sketch, window, bits, arrow_type), schema)
-             .withColumn("total", F.sum("times").over(Window.partitionBy("first", "second")))
+             .withColumn("total", F.sum(F.col("place").bitwiseAND(3)).over(Window.partitionBy("first", "second")))
              .where("total > 1")
              .groupBy("id", "text_key")
-             .agg(F.collect_list(F.col("start") * F.lit(1 << 32) + F.col("size")).alias("runs")))
+             .agg(F.collect_list("place").alias("runs")))
 
     @arrow_udf("struct<n_words: long, n_removed: long, kept_text: string>")
     def cut(texts: pa.Array, runs: pa.Array) -> pa.Array:
@@ -241,7 +242,7 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 packed = own.values.to_numpy()
                 change = np.zeros(total + 1, np.int64)
                 np.add.at(change, packed >> 32, 1)
-                np.add.at(change, (packed >> 32) + (packed & 0xFFFFFFFF) + window - 1, -1)
+                np.add.at(change, (packed >> 32) + (packed >> 2 & 0x3FFFFFFF) + window - 1, -1)
                 stays = np.cumsum(change[:-1]) == 0
                 removed = int(total - stays.sum())
                 words = [words[k] for k in np.flatnonzero(stays)]
