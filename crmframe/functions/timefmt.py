@@ -5,11 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Formats the API uses for datetime fields, e.g. 2024-03-05T10:22:31.000+0000.
-ISO_FORMATS = ("yyyy-MM-dd'T'HH:mm:ss.SSSZ", "yyyy-MM-dd'T'HH:mm:ssZ", "yyyy-MM-dd'T'HH:mm:ss.SSSXXX")
-
 
 def iso_instant(col: Column | str) -> Column:
-    """Timestamp of an ISO datetime with offset; unparsable text gives null."""
+    """Timestamp of an ISO datetime, with any fraction and any form of offset; unparsable text gives null."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.coalesce(*[F.try_to_timestamp(c, F.lit(fmt)) for fmt in ISO_FORMATS])
+    return c.try_cast("timestamp")

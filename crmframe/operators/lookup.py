@@ -3,8 +3,9 @@
 A lookup returns the rows of an object whose lookup column equals any key
 of a key list. Keys are de-duplicated and nulls dropped first, then one
 semi join runs; the optimizer (with adaptive execution) broadcasts the key
-side when its measured size is small and otherwise shuffles both sides,
-splitting a hot key's partition when one key holds many rows.
+side when its measured size is small and otherwise shuffles both sides.
+Spark splits the partition of a hot key only if both sides come straight
+from a shuffle of the join, so the other side is dealt out anew first.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from collections.abc import Callable, Iterable, Iterator
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DatetimeType, NumericType, StringType, StructType
 
 from crmframe.functions.columns import quote
 from crmframe.functions.text import unicode_lower
@@ -41,6 +42,17 @@ def normalize_keys(keys: DataFrame, column: str | None = None, lower: bool = Tru
     return keys.select(k.alias("k")).where(F.col("k").isNotNull()).distinct()
 
 
+def dealt_out(df: DataFrame) -> DataFrame:
+    """``df`` spread evenly without a key, so that a join shuffles it itself and can split hot keys."""
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
+def spread_nulls(df: DataFrame, column: str) -> Column:
+    """A text key whose nulls become many values that match nothing, so they do not meet in one task."""
+    plain = [F.col(quote(f.name)) for f in df.schema if isinstance(f.dataType, (StringType, NumericType, DatetimeType))]
+    return F.coalesce(F.col(quote(column)), F.concat(F.lit("\x00"), F.xxhash64(*plain).cast("string")))
+
+
 def lookup(df: DataFrame, keys: DataFrame | Iterable, lookup_col: str, select: list[str] | None = None,
            normalize: bool = False) -> DataFrame:
     """Rows of ``df`` whose ``lookup_col`` equals some key, each row once.
@@ -51,11 +63,16 @@ def lookup(df: DataFrame, keys: DataFrame | Iterable, lookup_col: str, select: l
     empty key list gives an empty frame with the same columns.
     """
     kf = normalize_keys(key_frame(df.sparkSession, keys), lower=normalize).withColumnRenamed("k", _KEY)
+    kf = dealt_out(kf)
     probe = unicode_lower(F.col(quote(lookup_col))) if normalize else F.col(quote(lookup_col))
     matched = df.join(kf, probe == F.col(_KEY), "left_semi")
     return matched.select(*[quote(c) for c in select]) if select else matched
 
 
+def _left_key(df: DataFrame, column: str) -> Column:
+    return spread_nulls(df, column) if dict(df.dtypes).get(column) == "string" else F.col(quote(column))
+
+
 def with_parent(child: DataFrame, parent: DataFrame, fk: str, pk: str, name: str,
                 fields: list[str]) -> DataFrame:
     """Attach the parent record as a nested struct column ``name``.
@@ -65,7 +82,7 @@ def with_parent(child: DataFrame, parent: DataFrame, fk: str, pk: str, name: str
     """
     nested = parent.select(F.col(quote(pk)).alias("_pk"),
                            F.struct(*[F.col(quote(f)) for f in fields]).alias(name))
-    return child.join(nested, F.col(quote(fk)) == F.col("_pk"), "left").drop("_pk")
+    return child.join(dealt_out(nested), _left_key(child, fk) == F.col("_pk"), "left").drop("_pk")
 
 
 def attach_columns(df: DataFrame, other: DataFrame, left_on: str, right_on: str,
@@ -76,7 +93,7 @@ def attach_columns(df: DataFrame, other: DataFrame, left_on: str, right_on: str,
     """
     right = other.select(F.col(quote(right_on)).alias("_rk"),
                          *[F.col(quote(c)).alias(n) for c, n in columns.items()])
-    return df.join(right, F.col(quote(left_on)) == F.col("_rk"), "left").drop("_rk")
+    return df.join(dealt_out(right), _left_key(df, left_on) == F.col("_rk"), "left").drop("_rk")
 
 
 def batch_keys(keys: DataFrame, step: int = 300, buckets: int | None = None,

@@ -1,15 +1,17 @@
 """Record matching by shared evidence keys, without all-pairs joins.
 
 Each kind of evidence is a key computed on both sides (a normalised
-company name, a web domain). The candidate side is first reduced per key
-to its number of records and one record id, so every probe row joins at
-most one row per evidence kind. A key held by more than one candidate is
-ambiguous and gives no match; no key ever expands into pairs.
+company name, a web domain), or several of them together. The candidate
+side is first reduced per key to its number of records and one record id,
+so every probe row joins at most one row per key and no key ever expands
+into pairs. A key that several candidates hold counts for less; the keys
+of combined evidence tell its holders apart.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,8 +28,7 @@ def company_key(name: Column) -> Column:
     s = F.regexp_replace(s, r"[^\p{L}\p{N}]+", " ")
     s = F.trim(F.regexp_replace(s, r"\s+", " "))
     suffix = "|".join(sorted(COMPANY_SUFFIXES, key=len, reverse=True))
-    for _ in range(2):
-        s = F.trim(F.regexp_replace(s, rf"(^|\s)({suffix})$", ""))
+    s = F.trim(F.regexp_replace(s, rf"((^|\s)({suffix}))+$", ""))
     return F.when(s == "", F.lit(None).cast("string")).otherwise(s)
 
 
@@ -46,12 +47,15 @@ def email_domain(email: Column) -> Column:
 def match_by_evidence(probes: DataFrame, probe_id: str, candidates: DataFrame, cand_id: str,
                       evidence: Sequence[tuple[str, Column, Column, float]],
                       probe_cols: Sequence[str] = (), cand_cols: Sequence[str] = ()) -> DataFrame:
-    """Best unambiguous candidate of each probe row.
+    """Best candidate of each probe row.
 
     ``evidence`` lists ``(name, probe key, candidate key, weight)``. A probe
-    matches a candidate on a kind of evidence when their keys are equal and
-    no other candidate holds that key. The best candidate has the largest
-    total weight (ties: smaller candidate id). Output: ``probe_id``,
+    matches a candidate on a kind of evidence when their keys are equal.
+    If several candidates hold the key, the one with the smallest id stands
+    for them and the weight is divided by their number. Every two kinds of
+    evidence also count together, as one key with the sum of their weights.
+    The best candidate has the largest total weight (ties: smaller
+    candidate id). Output: ``probe_id``,
     ``probe_cols``, ``match_id``, ``cand_cols``, ``score`` and ``evidence``
     (names of the kinds that agreed).
 
@@ -59,6 +63,10 @@ def match_by_evidence(probes: DataFrame, probe_id: str, candidates: DataFrame, c
     columns; candidate keys are reduced to one row per (kind, key) before a
     single join.
     """
+    single = [(name, probe.cast("string"), cand.cast("string"), weight) for name, probe, cand, weight in evidence]
+    evidence = single + [(f"{a[0]}+{b[0]}", F.concat(a[1], F.lit("\x1f"), b[1]), F.concat(a[2], F.lit("\x1f"), b[2]), a[3] + b[3])
+                         for a, b in combinations(single, 2)]
+
     def keyed(df: DataFrame, id_col: str, pick, carry: Sequence[str]) -> DataFrame:
         entries = F.array(*[F.struct(F.lit(e[0]).alias("kind"), pick(e).cast("string").alias("key"))
                             for e in evidence])
@@ -67,17 +75,16 @@ def match_by_evidence(probes: DataFrame, probe_id: str, candidates: DataFrame, c
 
     cand = (keyed(candidates, cand_id, lambda e: e[2], cand_cols).groupBy("kind", "key")
             .agg(F.countDistinct("_id").alias("_n"), F.min("_id").alias("match_id"),
-                 *[F.min(c).alias(c) for c in cand_cols])
-            .where(F.col("_n") == 1).drop("_n"))
+                 *[F.min_by(c, "_id").alias(c) for c in cand_cols]))
     probe = keyed(probes, probe_id, lambda e: e[1], probe_cols)
     weight = F.lit(0.0)
     for name, _, _, w in evidence:
         weight = F.when(F.col("kind") == name, F.lit(float(w))).otherwise(weight)
     carried = list(probe_cols) + list(cand_cols)
     hits = probe.join(cand, ["kind", "key"]).select(F.col("_id").alias("_pid"), "match_id", "kind",
-                                                       weight.alias("w"), *carried)
+                                                       (weight / F.col("_n")).alias("w"), *carried)
     per_pair = (hits.groupBy("_pid", "match_id")
-                .agg(F.sum("w").alias("score"), F.array_sort(F.collect_set("kind")).alias("evidence"),
+                .agg(F.sum("w").alias("score"), F.array_sort(F.array_distinct(F.flatten(F.collect_set(F.split("kind", r"\+"))))).alias("evidence"),
                      *[F.min(c).alias(c) for c in carried]))
     picked = F.struct("match_id", "score", "evidence", *carried)
     best = per_pair.groupBy("_pid").agg(

@@ -1,7 +1,7 @@
 """Approximate aggregates with stated error bounds.
 
-All of them aggregate partially per partition, so only fixed-size
-summaries or a bounded candidate set cross the shuffle.
+All of them aggregate partially per partition, so only summaries cross the
+shuffle.
 """
 
 from __future__ import annotations
@@ -14,34 +14,17 @@ from pyspark.sql import functions as F
 from crmframe.functions.columns import quote
 
 
-def heavy_hitters(df: DataFrame, column: str, min_share: float, sample_rows: int = 200_000,
-                  seed: int = 17) -> DataFrame:
+def heavy_hitters(df: DataFrame, column: str, min_share: float) -> DataFrame:
     """Values of ``column`` holding at least ``min_share`` of the non-null rows.
 
-    A Bernoulli sample of about ``sample_rows`` rows finds candidates whose
-    sample share is at least half of ``min_share``; at most ``2 / min_share``
-    values can pass (each needs that share of the sample), which bounds the
-    candidate list that is broadcast. The second pass counts the candidates exactly, so
-    ``est_rows`` is the true count of each reported value. A value missing
-    from the candidates would need its sample share to fall below half its
-    true share, which at this sample size is vanishingly unlikely.
+    One count per value, summed within each partition before the shuffle,
+    so a value that holds much of the table costs no more than any other.
     """
-    rows = df.select(F.col(quote(column)).alias("v")).where(F.col("v").isNotNull())
-    n = rows.count()
-    if n == 0:
-        return df.sparkSession.createDataFrame([], f"{column} string, est_rows double, est_share double")
-    fraction = min(1.0, sample_rows / n)
-    sample = rows.sample(fraction=fraction, seed=seed) if fraction < 1.0 else rows
-    # The threshold is taken on the actual sample size, so at most 2 / min_share
-    # values can pass it: that is the bound on the broadcast candidate list.
-    sampled = sample.count() if fraction < 1.0 else n
-    floor = (min_share / 2.0) * sampled
-    candidates = (sample.groupBy("v").agg(F.count(F.lit(1)).alias("c")).where(F.col("c") >= floor)
-                  .select("v"))
-    counted = (rows.join(F.broadcast(candidates), "v", "left_semi").groupBy("v")
-               .agg(F.count(F.lit(1)).cast("double").alias("est_rows")))
-    return (counted.where(F.col("est_rows") >= F.lit(min_share * n))
-            .select(F.col("v").alias(column), "est_rows", (F.col("est_rows") / F.lit(float(n))).alias("est_share")))
+    counts = df.where(F.col(quote(column)).isNotNull()).groupBy(F.col(quote(column)).alias(column)).agg(
+        F.count(F.lit(1)).cast("double").alias("est_rows"))
+    total = counts.agg(F.sum("est_rows").alias("_total"))
+    return (counts.join(F.broadcast(total), F.col("est_rows") >= F.lit(min_share) * F.col("_total"))
+            .select(quote(column), "est_rows", (F.col("est_rows") / F.col("_total")).alias("est_share")))
 
 
 def quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float], names: Sequence[str],

@@ -2,7 +2,7 @@
 
 Without a table format that merges in place, a current-state table is a
 folder of versions: each merge writes a complete new version under
-``<table>/v=<run id>`` and Spark's job commit marks it ``_SUCCESS``. Readers
+``<table>/v=<number>-<run id>`` and Spark's job commit marks it ``_SUCCESS``. Readers
 take the newest committed version, so a merge that stops half-way is never
 seen and a rerun simply writes another version. Nothing is deleted;
 retention of old versions is left to the storage's own lifecycle rules.
@@ -14,6 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from crmframe.session import new_run_id
 
@@ -37,7 +38,7 @@ def committed_versions(spark: SparkSession, table: str) -> list[str]:
     return [f"{table}/{n}" for n in sorted(out)]
 
 
-def read_current(spark: SparkSession, table: str, schema: str | None = None) -> DataFrame | None:
+def read_current(spark: SparkSession, table: str, schema: str | StructType | None = None) -> DataFrame | None:
     """The newest committed version of a table, or None when there is none."""
     versions = committed_versions(spark, table)
     if not versions:
@@ -46,9 +47,15 @@ def read_current(spark: SparkSession, table: str, schema: str | None = None) ->
     return reader.parquet(versions[-1])
 
 
+def _next_number(spark: SparkSession, table: str) -> int:
+    """One more than the number of the newest version, so that versions sort by when they were written."""
+    versions = committed_versions(spark, table)
+    return int(versions[-1].rpartition("/v=")[2].split("-")[0]) + 1 if versions else 1
+
+
 def write_version(df: DataFrame, table: str, partition_by: Sequence[str] = ()) -> str:
     """Write ``df`` as a new committed version of ``table``; returns its folder."""
-    path = f"{table}/v={new_run_id()}"
+    path = f"{table}/v={_next_number(df.sparkSession, table):012d}-{new_run_id()}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -142,7 +142,7 @@ FROM landed WHERE NOT (http_status = 200 AND has_records)
 def _kept_record_keys(spark: SparkSession, root: str) -> DataFrame:
     recs = P.good_records(_pages(spark, root))
     return (recs.select("object_name", "api_version", F.explode(P.record_keys("rec")).alias("field"))
-            .where(F.lower("field") != "attributes"))
+            .where(F.col("field") != "attributes"))
 
 
 def discover_fields(spark: SparkSession, root: str) -> DataFrame:
@@ -156,7 +156,7 @@ keys AS (SELECT object_name, api_version, unnest(json_keys(rec)) AS field FROM k
 """
 
 FIELDS_CARRIED_SQL = _KEPT_KEYS_SQL + """
-SELECT object_name, field, count(*) AS n_records FROM keys WHERE lower(field) <> 'attributes'
+SELECT object_name, field, count(*) AS n_records FROM keys WHERE field <> 'attributes'
 GROUP BY object_name, field
 """
 
@@ -168,7 +168,7 @@ def fields_by_api_version(spark: SparkSession, root: str) -> DataFrame:
 
 
 FIELDS_BY_VERSION_SQL = _KEPT_KEYS_SQL + """
-SELECT object_name, api_version, field, count(*) AS n_records FROM keys WHERE lower(field) <> 'attributes'
+SELECT object_name, api_version, field, count(*) AS n_records FROM keys WHERE field <> 'attributes'
 GROUP BY object_name, api_version, field
 """
 
@@ -210,12 +210,12 @@ def merge_pages(spark: SparkSession, pages: DataFrame, table: str) -> DataFrame:
     the same pages again, or in another order, gives the same table.
     """
     incoming = newest_records(P.good_records(pages, dedupe=False))
-    current = read_current(spark, table)
+    current = read_current(spark, table, incoming.schema)
     merged = incoming if current is None else incoming.unionByName(current)
     state = latest_by(merged, ["object_name", "Id"], ["SystemModstamp", "fetched_at", "page_id", "record_no"],
                       UPSERT_COLUMNS[2:] + ["fetched_at", "page_id", "record_no"])
     path = write_version(state, table, partition_by=["object_name"])
-    return spark.read.parquet(path)
+    return spark.read.schema(state.schema).parquet(path)
 
 
 def upsert_from_pages(spark: SparkSession, root: str) -> DataFrame:
@@ -299,7 +299,7 @@ def catalog_drift(spark: SparkSession, root: str) -> DataFrame:
     """Fields found only in landed records or only in the catalog, per object."""
     data = (P.good_records(_pages(spark, root), dedupe=False)
             .select("object_name", F.explode(P.record_keys("rec")).alias("field"))
-            .where(F.lower("field") != "attributes").distinct())
+            .where(F.col("field") != "attributes").distinct())
     objects = data.select("object_name").distinct()
     fd = read_table(spark, root, "field_definitions")
     catalog = (fd.select(F.col("EntityDefinition.QualifiedApiName").alias("object_name"),
@@ -316,7 +316,7 @@ def catalog_drift(spark: SparkSession, root: str) -> DataFrame:
 FIELD_DRIFT_SQL = _RECORDS_SQL + """,
 good_records AS (SELECT object_name, unnest(CAST(json_extract(body, '$.records') AS JSON[])) AS rec FROM good),
 data AS (SELECT DISTINCT object_name, field FROM (SELECT object_name, unnest(json_keys(rec)) AS field FROM good_records)
-         WHERE lower(field) <> 'attributes'),
+         WHERE field <> 'attributes'),
 catalog AS (SELECT DISTINCT EntityDefinition.QualifiedApiName AS object_name, QualifiedApiName AS field
             FROM field_definitions WHERE EntityDefinition.QualifiedApiName IN (SELECT object_name FROM data))
 SELECT object_name, field, 'data_only' AS side FROM (SELECT * FROM data EXCEPT SELECT * FROM catalog)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from crmframe.sources.schemas import SCHEMAS
 
@@ -13,12 +14,20 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str, schema: str | None = None) -> DataFrame:
-    """Read a landed table with its declared schema (or the given one)."""
-    ddl = schema or SCHEMAS.get(name)
-    reader = spark.read
-    if ddl:
-        reader = reader.schema(ddl)
-    return reader.parquet(table_path(root, name))
+    """Read a landed table with the given schema, or with all fields declared or stored.
+
+    Declared fields that the files lack read as null; stored fields that
+    nobody declared follow the declared ones.
+    """
+    path = table_path(root, name)
+    if schema:
+        return spark.read.schema(schema).parquet(path)
+    stored = spark.read.parquet(path)
+    if name not in SCHEMAS:
+        return stored
+    declared = StructType.fromDDL(SCHEMAS[name])
+    known = {f.name.lower() for f in declared}
+    return spark.read.schema(StructType([*declared, *(f for f in stored.schema if f.name.lower() not in known)])).parquet(path)
 
 
 def read_object(spark: SparkSession, root: str, name: str) -> DataFrame:

@@ -21,8 +21,16 @@ from crmframe.sources.schemas import PAGE_RECORD
 PAGE_COLUMNS = ["page_id", "query_locator", "object_name", "api_version", "page_no", "fetched_at"]
 
 
-def _parsed(body: Column) -> Column:
-    return F.try_parse_json(body)
+def parsed_body(body: Column) -> Column:
+    """The page as a VARIANT; null unless the whole body is one JSON document.
+
+    The parser stops after the first complete document. The body is
+    therefore parsed as the first element of an array that the body's own
+    hash ends: text after the document breaks the array or moves the hash.
+    """
+    mark = F.xxhash64(body)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), mark.cast("string"), F.lit("]")))
+    return F.when(F.try_variant_get(wrapped, "$[1]", "bigint") == mark, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
 def _records(parsed: Column) -> Column:
@@ -36,7 +44,7 @@ def classify_pages(pages: DataFrame) -> DataFrame:
     ``'bad_body'``), ``total_size``, ``done`` and ``n_records`` (null unless
     the body holds a records array). One narrow pass, no shuffle.
     """
-    parsed = _parsed(F.col("body"))
+    parsed = parsed_body(F.col("body"))
     df = pages.select(*PAGE_COLUMNS, "http_status", parsed.alias("_v"))
     recs = _records(F.col("_v"))
     has_records = recs.isNotNull()
@@ -88,7 +96,7 @@ def explode_records(pages: DataFrame, extra: list[str] | None = None) -> DataFra
     array contribute nothing; the caller decides which landings to pass in.
     """
     cols = [c for c in PAGE_COLUMNS + (extra or []) if c in pages.columns]
-    recs = _records(_parsed(F.col("body")))
+    recs = _records(parsed_body(F.col("body")))
     return (pages.select(*cols, F.posexplode(recs).alias("record_no", "rec"))
             .withColumn("record_no", F.col("record_no").cast("int")))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from crmframe.sources.objects import table_path
 from crmframe.sources.schemas import SCHEMAS
 
 
@@ -22,6 +23,16 @@ def table_stream(spark: SparkSession, folder: str, table: str, file_glob: str |
     return reader.parquet(folder)
 
 
+def landed_stream(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """A stream of the files of ``<root>/<table>.parquet``, one file or a folder of part files."""
+    jvm, path = spark.sparkContext._jvm, table_path(root, table)
+    where = jvm.org.apache.hadoop.fs.Path(path)
+    files = where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.getFileStatus(where).isDirectory():
+        return table_stream(spark, path, table)
+    return table_stream(spark, root, table, f"{table}.parquet")
+
+
 def run_available(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` query to finish, raising its error if any."""
     query.awaitTermination()

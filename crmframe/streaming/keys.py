@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from crmframe.session import ensure_checkpoint_dir, job_folder
 from crmframe.sources.objects import read_table, table_path
-from crmframe.streaming.common import run_available, table_stream
+from crmframe.streaming.common import landed_stream, run_available
 
 
 def lead_email_index(leads: DataFrame) -> DataFrame:
@@ -37,7 +37,7 @@ def stream_lookup_new_keys(spark: SparkSession, root: str) -> DataFrame:
     Leads are taken as stored when the run starts.
     """
     folder = job_folder(spark, "stream_lookup_new_keys", table_path(root, "tracked_keys"), table_path(root, "leads"))
-    entries = table_stream(spark, root, "tracked_keys", "tracked_keys.parquet")
+    entries = landed_stream(spark, root, "tracked_keys")
     # Materialised once per run: micro-batches join the stored index instead of
     # re-reading and de-duplicating the whole leads table each time.
     ensure_checkpoint_dir(spark)

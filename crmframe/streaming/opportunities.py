@@ -10,7 +10,7 @@ from crmframe.operators.state import compact_batches, read_with_snapshot, write_
 from crmframe.operators.versions import latest_by
 from crmframe.session import job_folder
 from crmframe.sources.objects import table_path
-from crmframe.streaming.common import run_available, table_stream
+from crmframe.streaming.common import landed_stream, run_available
 
 UPSERT_COLUMNS = ["Id", "StageName", "Amount", "IsDeleted", "SystemModstamp"]
 _CHANGES = "Id string, StageName string, Amount double, IsDeleted boolean, SystemModstamp timestamp"
@@ -58,7 +58,7 @@ def compact(spark: SparkSession, folder: str) -> str:
 def stream_upsert_opportunities(spark: SparkSession, root: str) -> DataFrame:
     """Current-state deal table kept up to date from the stream of landed versions."""
     folder = job_folder(spark, "stream_upsert_opportunities", table_path(root, "opportunities"))
-    stream = table_stream(spark, root, "opportunities", "opportunities.parquet")
+    stream = landed_stream(spark, root, "opportunities")
     run_available(start_upsert(stream, folder))
     return current_table(spark, folder).select(*UPSERT_COLUMNS)
 

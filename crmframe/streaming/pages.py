@@ -15,14 +15,13 @@ from crmframe.functions.timefmt import iso_instant
 from crmframe.operators.state import compact_batches, read_with_snapshot, write_batch_once
 from crmframe.session import job_folder
 from crmframe.sources.objects import table_path
-from crmframe.streaming.common import run_available, table_stream
-
-PAGE_FILE = "record_pages.parquet"
+from crmframe.sources.pages import parsed_body
+from crmframe.streaming.common import landed_stream, run_available
 
 
 def _classified(stream: DataFrame) -> DataFrame:
     """Parse each landing once; keep the records array and the verdict."""
-    v = F.try_parse_json("body")
+    v = parsed_body(F.col("body"))
     parsed = stream.select("page_id", "query_locator", "object_name", "api_version", "page_no", "fetched_at",
                            "http_status", F.try_variant_get(v, "$.records", "array<variant>").alias("_recs"))
     good = (F.col("http_status") == 200) & F.col("_recs").isNotNull()
@@ -97,7 +96,7 @@ def compact_ingested(spark: SparkSession, folder: str) -> None:
 def stream_ingest_pages(spark: SparkSession, root: str) -> DataFrame:
     """Ingest landed pages as a stream; returns every record ingested so far."""
     folder = job_folder(spark, "stream_ingest_pages", table_path(root, "record_pages"))
-    run_available(start_page_ingest(table_stream(spark, root, "record_pages", PAGE_FILE), folder))
+    run_available(start_page_ingest(landed_stream(spark, root, "record_pages"), folder))
     return read_ingested(spark, folder)
 
 
@@ -150,7 +149,7 @@ def start_late_versions(stream: DataFrame, folder: str) -> StreamingQuery:
 def stream_late_versions(spark: SparkSession, root: str) -> DataFrame:
     """Landed records that arrived after a newer version had already landed."""
     folder = job_folder(spark, "stream_late_versions", table_path(root, "record_pages"))
-    stream = table_stream(spark, root, "record_pages", PAGE_FILE)
+    stream = landed_stream(spark, root, "record_pages")
     run_available(start_late_versions(stream, folder))
     late = spark.read.schema(_LATE_OUT).parquet(f"{folder}/late")
     return late.select("page_id", "record_no", "object_name", "Id",
@@ -198,7 +197,7 @@ def hourly_volume(facts: DataFrame) -> DataFrame:
 def stream_hourly_page_volume(spark: SparkSession, root: str) -> DataFrame:
     """Landed pages and records per object and hour, late pages included."""
     folder = job_folder(spark, "stream_hourly_page_volume", table_path(root, "record_pages"))
-    run_available(start_page_volume(table_stream(spark, root, "record_pages", PAGE_FILE), folder))
+    run_available(start_page_volume(landed_stream(spark, root, "record_pages"), folder))
     return hourly_volume(read_with_snapshot(spark, folder, _PAGE_FACTS))
 
 

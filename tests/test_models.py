@@ -52,7 +52,7 @@ def test_company_key_and_domain(spark):
     assert got == [("acme", "acme.example"), ("café", "acme.example"), (None, None)]
 
 
-def test_matching_uses_only_unambiguous_keys(spark):
+def test_matching_weighs_keys_by_how_many_accounts_hold_them(spark):
     # Made-up companies and addresses for the test.
     accounts = spark.createDataFrame(
         [("A1", "Acme Inc", "https://acme.example"), ("A2", "Bolt GmbH", "https://shared.example"),
@@ -65,9 +65,11 @@ def test_matching_uses_only_unambiguous_keys(spark):
           ("email_domain", dom, web_domain(F.col("Website")), 1.0),
           ("domain_name", F.substring_index(dom, ".", 1), company_key(F.col("Name")), 1.5)]
     got = {r.Id: (r.match_id, r.score, r.evidence) for r in match_by_evidence(leads, "Id", accounts, "Id", ev).collect()}
-    assert got == {"L1": ("A1", 4.5, ["company_name", "domain_name", "email_domain"]),
+    # Each two kinds of evidence that agree count once more together; a key of two accounts counts half.
+    assert got == {"L1": ("A1", 4.5 + 3.0 + 3.5 + 2.5, ["company_name", "domain_name", "email_domain"]),
+                   "L2": ("A2", (2.0 + 1.0 + 3.0) / 2, ["company_name", "email_domain"]),
                    "L3": ("A4", 1.5, ["domain_name"]),
-                   "L4": ("A1", 2.5, ["domain_name", "email_domain"])}
+                   "L4": ("A1", 2.5 + 2.5, ["domain_name", "email_domain"])}
 
 
 def test_lead_matching_runs_on_tables(spark):

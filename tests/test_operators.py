@@ -234,7 +234,7 @@ def test_components_match_union_find(spark):
 def test_heavy_hitters_exact_counts_on_skewed_values(spark):
     rows = [("big",)] * 3000 + [("mid",)] * 150 + [(f"u{i}",) for i in range(6850)] + [(None,)] * 50
     df = spark.createDataFrame(rows, "AccountId string")
-    got = {r.AccountId: r.est_rows for r in heavy_hitters(df, "AccountId", 0.01, sample_rows=2000).collect()}
+    got = {r.AccountId: r.est_rows for r in heavy_hitters(df, "AccountId", 0.01).collect()}
     assert got == {"big": 3000.0, "mid": 150.0}
 
 

@@ -5,6 +5,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from crmframe.functions.timefmt import iso_instant
 from crmframe.operators.state import read_current, write_version
 from crmframe.plans import current as CU
 from crmframe.plans import pages as PG
@@ -40,6 +41,36 @@ def test_page_verdicts(spark):
                    7: (True, None, 0), 8: (False, "bad_body", None)}
 
 
+def test_a_body_with_text_after_its_document_is_bad(spark):
+    t = dt.datetime(2024, 1, 1)
+    good = '{"records": []}'
+    # Made-up bodies: the first is whole, the others go on after the document.
+    bodies = [good, good + " garbage", good + '{"x"', good + ',"end of page"', good + "]", good + "  "]
+    pages = spark.createDataFrame([(i, "q", "Case", "v59.0", i, t, 200, b) for i, b in enumerate(bodies)], PAGES)
+    got = {r.page_id: r.good for r in P.classify_pages(pages).collect()}
+    assert got == {0: True, 1: False, 2: False, 3: False, 4: False, 5: True}
+
+
+def test_iso_instants_in_every_usual_form(spark):
+    texts = ["2024-03-05T10:22:31.000+0000", "2024-03-05T10:22:31Z", "2024-03-05T12:22:31+02:00",
+             "2024-03-05T10:22:31.000000+00:00", "no time", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(iso_instant("t").alias("t")).collect()
+    assert [r.t for r in rows] == [dt.datetime(2024, 3, 5, 10, 22, 31)] * 4 + [None] * 2
+
+
+def test_versions_written_in_one_second_read_newest_last(spark):
+    table = tempfile.mkdtemp(prefix="crmframe-versions-")
+    for n in range(4):
+        write_version(spark.range(n, n + 1), table)
+        assert [r.id for r in read_current(spark, table).collect()] == [n]
+
+
+def test_stored_fields_nobody_declared_are_read(spark):
+    root = tempfile.mkdtemp(prefix="crmframe-fields-")
+    read_table(spark, data_root("odd"), "accounts").withColumn("Region__c", F.lit("north")).write.parquet(f"{root}/accounts.parquet")
+    assert {r.Region__c for r in read_table(spark, root, "accounts").collect()} == {"north"}
+
+
 def test_relanded_page_counts_once(spark):
     recs = P.good_records(_pages(spark)).collect()
     assert [(r.page_id, r.record_no) for r in recs] == [(1, 0)]

@@ -43,6 +43,14 @@ def _split_landing(src_root: str, table: str, parts: int, order: str) -> str:
     return landing
 
 
+def test_a_table_of_part_files_streams_whole(spark):
+    root = tempfile.mkdtemp(prefix="crmframe-folder-")
+    deals = spark.read.parquet(os.path.join(data_root("odd"), "opportunities.parquet"))
+    deals.repartition(3).write.parquet(os.path.join(root, "opportunities.parquet"))
+    got = SO.stream_upsert_opportunities(spark, root)
+    assert got.count() == deals.where("Id is not null").select("Id").distinct().count() > 0
+
+
 def test_ingest_restart_neither_loses_nor_repeats(spark):
     import glob
 
