@@ -40,7 +40,9 @@ def resolve_roots(links: DataFrame, node: str = "id", parent: str = "parent", ma
     nodes = links.select(F.col(node).alias("node"), F.col(parent).alias("parent")).where(F.col("node").isNotNull())
     ids = nodes.select(F.col("node").alias("_id"))
     # A parent naming no node counts as no parent.
-    known = nodes.join(ids, nodes["parent"] == ids["_id"], "left").select(
+    # Nodes without a parent get keys of their own that match nothing, so they do not meet in one task.
+    wanted = F.coalesce(nodes["parent"].cast("string"), F.concat(F.lit("\x00"), nodes["node"].cast("string")))
+    known = nodes.join(ids, wanted == ids["_id"].cast("string"), "left").select(
         "node", F.when(F.col("_id").isNotNull(), F.col("parent")).alias("parent"))
     is_root = F.col("parent").isNull()
     start = known.select(

@@ -19,6 +19,7 @@ from pyspark.sql.types import DatetimeType, NumericType, StringType, StructType
 
 from crmframe.functions.columns import quote
 from crmframe.functions.text import unicode_lower
+from crmframe.operators.extract import select_fields
 
 
 # Name of the key column inside a lookup join, chosen not to clash with object fields.
@@ -53,20 +54,23 @@ def spread_nulls(df: DataFrame, column: str) -> Column:
     return F.coalesce(F.col(quote(column)), F.concat(F.lit("\x00"), F.xxhash64(*plain).cast("string")))
 
 
-def lookup(df: DataFrame, keys: DataFrame | Iterable, lookup_col: str, select: list[str] | None = None,
+def lookup(df: DataFrame, keys: DataFrame | Iterable, lookup_col: str,
+           select: str | Iterable[str] | None = None,
            normalize: bool = False) -> DataFrame:
     """Rows of ``df`` whose ``lookup_col`` equals some key, each row once.
 
     Exact by default (case-sensitive, no trimming). With ``normalize`` both
     sides are lower-cased and the stored value keeps its case. Null keys
     and null values match nothing; repeated keys never repeat rows; an
-    empty key list gives an empty frame with the same columns.
+    empty key list gives an empty frame with the same columns. ``select``
+    names the fields to return, as text (``"Id, Name"``) or any collection;
+    without it every field comes back except record metadata.
     """
     kf = normalize_keys(key_frame(df.sparkSession, keys), lower=normalize).withColumnRenamed("k", _KEY)
     kf = dealt_out(kf)
     probe = unicode_lower(F.col(quote(lookup_col))) if normalize else F.col(quote(lookup_col))
     matched = df.join(kf, probe == F.col(_KEY), "left_semi")
-    return matched.select(*[quote(c) for c in select]) if select else matched
+    return select_fields(matched, select)
 
 
 def _left_key(df: DataFrame, column: str) -> Column:

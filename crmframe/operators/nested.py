@@ -7,11 +7,12 @@ rows still yields its leaf columns (null there).
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from crmframe.functions.columns import field_path, quote
 
@@ -110,10 +111,7 @@ def _pruned_struct(col, st: StructType):
 
 def _variant_type_to_ddl(t: str) -> str:
     """Spark DDL for a VARIANT schema string such as ``OBJECT<a: BIGINT>``."""
-    out = t.replace("OBJECT<", "STRUCT<")
-    for loose in ("VOID", "VARIANT"):
-        out = out.replace(loose, "STRING")
-    return out
+    return re.sub(r"(?<![\w`])(?:VOID|VARIANT)(?=[,>]|$)", "STRING", re.sub(r"(?<![\w`])OBJECT<", "STRUCT<", t))
 
 
 def json_columns(df: DataFrame, column: str, include_arrays: bool = True) -> list[tuple[str, str]]:
@@ -128,14 +126,13 @@ def json_columns(df: DataFrame, column: str, include_arrays: bool = True) -> lis
     """
     obj = df.select(F.col(quote(column)).alias("_j")).where(F.try_parse_json("_j").isNotNull()
                                                                & F.col("_j").rlike(r"^\s*\{"))
-    positions = (obj.select(F.posexplode(F.json_object_keys("_j")).alias("pos", "key"))
-                 .groupBy("key").agg(F.min("pos").alias("pos")))
-    values = obj.select(F.explode(F.try_variant_get(F.try_parse_json("_j"), "$", "map<string,variant>"))
-                        .alias("key", "val"))
+    values = obj.select(F.json_object_keys("_j").alias("keys"),
+                        F.explode(F.try_variant_get(F.try_parse_json("_j"), "$", "map<string,variant>")).alias("key", "val"))
     if not include_arrays:
         values = values.where(F.try_variant_get("val", "$", "array<variant>").isNull())
-    types = values.groupBy("key").agg(F.expr("schema_of_variant_agg(val)").alias("vtype"))
-    rows = positions.join(types, "key").orderBy("pos", "key").collect()
+    rows = (values.groupBy("key").agg(F.min(F.array_position("keys", F.col("key"))).alias("pos"),
+                                      F.expr("schema_of_variant_agg(val)").alias("vtype"))
+            .orderBy("pos", "key").collect())
     return [(r["key"], _variant_type_to_ddl(r["vtype"])) for r in rows]
 
 
@@ -166,10 +163,15 @@ def flatten_json(df: DataFrame, column: str, sep: str = ".", keep: Sequence[str]
     base = df.where(v.isNotNull() & F.col(quote(column)).rlike(r"^\s*\{"))
     typed = base.select(
         *[F.col(quote(k)) for k in keep],
-        F.struct(*[_variant_field(v, k, t).alias(k) for k, t in cols]).alias(column),
+        *[_variant_field(v, k, t).alias(f"_value{i}") for i, (k, t) in enumerate(cols)],
     )
-    flat = flatten(typed, sep=sep, keep_metadata=True)
-    return flat
+    # Values are numbered until they have their final names: keys may differ in letter case alone.
+    out = [F.col(quote(k)) for k in keep]
+    for i, (key, _) in enumerate(cols):
+        value = typed.schema[f"_value{i}"].dataType
+        for path in leaf_paths(StructType([StructField(column, StructType([StructField(key, value)]))])):
+            out.append(field_path((f"_value{i}", *path[2:])).alias(sep.join(path)))
+    return typed.select(*out)
 
 
 def explode_aligned(df: DataFrame, group_cols: Sequence[str], arrays: Sequence[str],

@@ -63,6 +63,31 @@ def write_version(df: DataFrame, table: str, partition_by: Sequence[str] = ()) -
     return path
 
 
+def replace_table(df: DataFrame, folder: str, name: str) -> str:
+    """Make ``<folder>/<name>`` hold exactly ``df``; returns that path.
+
+    The rows are written beside it and renamed into place once complete.
+    The earlier table is kept under ``<folder>/_replaced``, which readers
+    skip. A run that stops between the two renames leaves no table of that
+    name, and the next run writes it again.
+    """
+    spark, run = df.sparkSession, new_run_id()
+    staged, target, replaced = f"{folder}/_staged/{name}-{run}", f"{folder}/{name}", f"{folder}/_replaced/{name}-{run}"
+    df.write.mode("errorifexists").parquet(staged)
+    fs, place = _fs(spark, target)
+    if fs.exists(place):
+        _rename(spark, target, replaced)
+    _rename(spark, staged, target)
+    return target
+
+
+def _rename(spark: SparkSession, source: str, target: str) -> None:
+    fs, old = _fs(spark, source)
+    _, new = _fs(spark, target)
+    fs.mkdirs(new.getParent())
+    if not fs.rename(old, new):
+        raise OSError(f"could not rename {source} to {target}")
+
 
 def write_batch_once(df: DataFrame, table: str, batch_id: int) -> None:
     """Write one micro-batch's rows under ``table`` exactly once.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from crmframe.functions.columns import quote
 from crmframe.operators.extract import drop_metadata
 from crmframe.operators.nested import flatten
-from crmframe.operators.state import read_current, write_version
+from crmframe.operators.state import read_current, replace_table, write_version
 from crmframe.operators.versions import change_counts, changed_between, current_version
 from crmframe.session import job_folder, new_run_id
 from crmframe.sources.objects import read_table, table_path
@@ -80,11 +80,13 @@ def field_fill_rates(spark: SparkSession, root: str) -> DataFrame:
     parts = []
     for name in VERSIONED_TABLES:
         table = read_table(spark, root, name)
-        cols = [c for c in table.columns if c != "Id" and c.lower() != "attributes"]
-        cur = current_version(table, cols)
-        names = ["Id"] + cols
+        names = ["Id"] + [c for c in table.columns if c not in ("Id", "attributes")]
+        # Only whether a column is filled goes through the shuffle, never its value.
+        filled = table.select("Id", "SystemModstamp", *[F.when(F.col(quote(c)).isNotNull(), True).alias(f"_f{i}")
+                                                        for i, c in enumerate(names)])
+        cur = current_version(filled)
         counts = cur.agg(F.count(F.lit(1)).alias("_n"),
-                         *[F.count(quote(c)).alias(f"_f{i}") for i, c in enumerate(names)])
+                         *[F.count(f"_f{i}").alias(f"_f{i}") for i in range(len(names))])
         per_column = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"_f{i}").alias("n_filled"))
                                          for i, c in enumerate(names)]))
         parts.append(counts.select(F.lit(name).alias("object_name"), F.col("_n").alias("n_records"),
@@ -162,19 +164,23 @@ def extract_changes(spark: SparkSession, source: DataFrame, state: str, high: dt
 
     Writes the changed rows (newest version of each, within the window) as
     a new run folder under ``state``, then records the new watermark (the
-    greatest stamp written, or ``low`` if none). A stop before the
-    watermark is recorded leaves the old one, so the rerun extracts the
-    same window again. ``low`` overrides the stored watermark.
+    greatest stamp written, or ``low`` if none; never less than the stored
+    one). A stop before the watermark is recorded leaves the old one, so the
+    rerun extracts the same window again. ``low`` is where to start instead
+    of at the stored watermark.
     """
     marks = read_current(spark, f"{state}/watermark")
+    # Instants are compared as numbers: collected timestamps carry no time zone.
+    stored = marks.select(F.unix_micros("watermark")).collect()[0][0] if marks is not None else 0
     if low is None:
-        low = marks.collect()[0]["watermark"] if marks is not None else dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+        low = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=stored)
     rows = changed_between(source, low, high, INCREMENTAL_COLUMNS)
     out = f"{state}/extracts/run={new_run_id()}"
     rows.write.mode("errorifexists").parquet(out)
     written = spark.read.parquet(out)
-    top = written.agg(F.max("SystemModstamp").alias("m")).collect()[0]["m"]
-    new_mark = top if top is not None else low
+    top = written.agg(F.max(F.unix_micros("SystemModstamp"))).collect()[0][0]
+    reached = low if top is None else dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=top)
+    new_mark = max(reached, dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=stored))
     mark_df = spark.createDataFrame([(low, high, new_mark, out)],
                                     "low timestamp, high timestamp, watermark timestamp, output string")
     write_version(mark_df.coalesce(1), f"{state}/watermark")
@@ -221,15 +227,15 @@ def current_flat(table: DataFrame) -> DataFrame:
 def export_objects(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Write current, flattened records of each object table under ``out``.
 
-    Each object gets ``<out>/<object>/v=<run id>``; the folder counts as
-    written once Spark commits it with ``_SUCCESS``, so readers of the
-    newest committed version never see a partial export. Returns one row
-    per object with the records written and how many are flagged deleted.
+    Each object's folder ``<out>/<object>`` holds exactly the newest export:
+    it is written elsewhere and takes the place of the earlier one when it
+    is complete. Returns one row per object with the records written and
+    how many are flagged deleted.
     """
     rows = []
     for name in VERSIONED_TABLES:
         cur = current_flat(read_table(spark, root, name))
-        path = write_version(cur, f"{out}/{name}")
+        path = replace_table(cur, out, name)
         counts = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("records_written"),
                                               F.count_if("IsDeleted").alias("deleted_records"))
         rows.append(counts.select(F.lit(name).alias("object_name"), "records_written", "deleted_records"))
@@ -297,7 +303,7 @@ def display_headers(columns: list[str], labels: dict[str, str]) -> list[str]:
 def labelled_export(spark: SparkSession, root: str) -> DataFrame:
     """Write each object's current, flattened records with display-label headers.
 
-    One folder per object (a new committed version per run). Returns the
+    One folder per object, which holds the newest export. Returns the
     header chosen for every column of every object.
     """
     from crmframe.operators import catalog as cat
@@ -307,7 +313,7 @@ def labelled_export(spark: SparkSession, root: str) -> DataFrame:
     for name in VERSIONED_TABLES:
         cur = current_flat(read_table(spark, root, name))
         heads = display_headers(cur.columns, cat.object_labels(labelled, OBJECT_TABLES[name]))
-        path = write_version(cur.toDF(*heads), f"{out}/{name}")
+        path = replace_table(cur.toDF(*heads), out, name)
         counts.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("records_written"))
                       .select(F.lit(name).alias("object_name"), "records_written"))
         rows.extend((name, i, c, h) for i, (c, h) in enumerate(zip(cur.columns, heads), start=1))

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from crmframe.operators import catalog as cat
 from crmframe.operators.extract import (drop_metadata, extract, filter_in, filter_like, limit_rows,
@@ -14,20 +17,52 @@ from crmframe.sources.objects import read_object
 
 
 def register_objects(spark: SparkSession, root: str, names=("accounts", "opportunities", "leads",
-                                                             "crm_users", "record_types")) -> None:
-    """Expose object tables as temporary views for free-form query text."""
+                                                             "crm_users", "record_types", "entity_definitions",
+                                                             "field_definitions")) -> set[str]:
+    """Expose object and catalog tables as views for query text; returns the names of their nested columns."""
+    nested = set()
     for name in names:
-        read_object(spark, root, name).createOrReplaceTempView(name)
+        table = read_object(spark, root, name)
+        table.createOrReplaceTempView(name)
+        nested |= {f.name.lower() for f in table.schema if isinstance(f.dataType, StructType)}
+    return nested
+
+
+def name_parent_fields(text: str, nested: set[str], sep: str = "_") -> str:
+    """Give each plain path to a parent's field in the first select list its full path as name.
+
+    ``SELECT Name, Account.Name FROM ...`` would return two columns
+    ``Name``; it becomes ``SELECT Name, Account.Name AS Account_Name``.
+    Expressions and fields that already have a name stay as written.
+    """
+    head = re.match(r"(?is)\s*select\s+(?:distinct\s+)?(.*?)\sfrom\s", text)
+    if not head:
+        return text
+    items, depth = [""], 0
+    for part in re.split(r"([(),])", head[1]):
+        depth += {"(": 1, ")": -1}.get(part, 0)
+        if part == "," and depth == 0:
+            items.append("")
+        else:
+            items[-1] += part
+    for i, item in enumerate(items):
+        path = item.strip().split(".")
+        if path[0].lower() not in nested:  # a table's name or alias may come first
+            path = path[1:]
+        if len(path) > 1 and path[0].lower() in nested and re.fullmatch(r"[\w.]+", item.strip()):
+            items[i] = f"{item.rstrip()} AS `{sep.join(path)}`"
+    return text[:head.start(1)] + ",".join(items) + text[head.end(1):]
 
 
 def query(spark: SparkSession, root: str, text: str, args: dict | None = None, keep_metadata: bool = False,
           sep: str = "_") -> DataFrame:
-    """Run Spark SQL text over the object tables, drop metadata and flatten.
+    """Run Spark SQL text over the object and catalog tables, drop metadata and flatten.
 
+    Fields of parents are named by their full path, joined with ``sep``.
     Values can be passed as named ``args`` (``:name`` markers) instead of
     being spliced into the text.
     """
-    register_objects(spark, root)
+    text = name_parent_fields(text, register_objects(spark, root), sep)
     df = spark.sql(text, args=args) if args else spark.sql(text)
     if not keep_metadata:
         df = drop_metadata(df)
@@ -42,6 +77,39 @@ def scan_object(spark: SparkSession, root: str) -> DataFrame:
 SCAN_OBJECT_SQL = "SELECT * FROM record_types"
 
 
+PARENT_FIELDS_QUERY_TEXT = """
+SELECT Id, Name, Account.Name, Account.Owner.Name FROM opportunities
+WHERE Account.Industry = 'Banking' AND IsClosed = false ORDER BY Account.Name
+"""
+
+
+def relationship_query(spark: SparkSession, root: str) -> DataFrame:
+    """Open deals of banks with account and account owner, by query text over parent fields."""
+    return query(spark, root, PARENT_FIELDS_QUERY_TEXT)
+
+
+OPEN_BANKING_DEALS_SQL = """
+SELECT Id, Name, Account.Name AS Account_Name, Account.Owner.Name AS Account_Owner_Name FROM opportunities
+WHERE Account.Industry = 'Banking' AND NOT IsClosed
+"""
+
+LOOKUP_FIELDS_QUERY_TEXT = """
+SELECT EntityDefinition.QualifiedApiName, QualifiedApiName, Label, DataType FROM field_definitions
+WHERE DataType LIKE 'Lookup(%'
+"""
+
+
+def catalog_query(spark: SparkSession, root: str) -> DataFrame:
+    """Fields that link one object to another, by query text over the field catalog."""
+    return query(spark, root, LOOKUP_FIELDS_QUERY_TEXT)
+
+
+LOOKUP_FIELDS_SQL = """
+SELECT EntityDefinition.QualifiedApiName AS EntityDefinition_QualifiedApiName, QualifiedApiName, Label, DataType
+FROM field_definitions WHERE DataType LIKE 'Lookup(%'
+"""
+
+
 def extract_object(spark: SparkSession, root: str) -> DataFrame:
     """Won deals closed since 2025: selected fields of every stored version."""
     return extract(read_object(spark, root, "opportunities"),

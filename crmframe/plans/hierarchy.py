@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from crmframe.functions.text import email_key
 from crmframe.operators.components import connected_components
 from crmframe.operators.hierarchy import resolve_roots
+from crmframe.operators.lookup import dealt_out
 from crmframe.operators.versions import current_version
 from crmframe.sources.objects import read_table
 
@@ -54,7 +55,9 @@ def lead_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
                          F.explode(F.array(
                              F.when(email_key("Email").isNotNull(), F.concat(F.lit("e:"), email_key("Email"))),
                              F.when(F.col("Phone").isNotNull(), F.concat(F.lit("p:"), F.col("Phone"))))).alias("value"))
-    comps = connected_components(nodes, edges)
+    # A value that one lead alone holds links nothing.
+    held = edges.where("value IS NOT NULL").groupBy("value").agg(F.min("node").alias("a"), F.max("node").alias("b"))
+    comps = connected_components(nodes, edges.join(dealt_out(held.where("a < b").select("value")), "value", "left_semi"))
     return comps.select(F.col("node").alias("Id"), F.col("component").alias("cluster_id"),
                         F.col("size").alias("cluster_size"))
 

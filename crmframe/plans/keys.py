@@ -158,6 +158,66 @@ SELECT DISTINCT k.list_name, a.Id, a.Name, a.Industry FROM account_keys k JOIN c
 """
 
 
+def lookup_full_records(spark: SparkSession, root: str) -> DataFrame:
+    """Every field of the accounts on the account-id lists, as flat columns."""
+    return flatten(L.lookup(read_table(spark, root, "accounts"), account_key_values(spark, root), "Id"), sep="_")
+
+
+LISTED_ACCOUNTS_SQL = _LIST_KEYS_SQL + """
+SELECT * EXCLUDE (attributes, BillingAddress, Owner), BillingAddress.street AS BillingAddress_street,
+       BillingAddress.city AS BillingAddress_city, BillingAddress.state AS BillingAddress_state,
+       BillingAddress.postalCode AS BillingAddress_postalCode, BillingAddress.country AS BillingAddress_country,
+       Owner.Name AS Owner_Name
+FROM accounts WHERE Id IN (SELECT key_value FROM account_keys WHERE key_value IS NOT NULL)
+"""
+
+
+def resolve_account_keys(spark: SparkSession, root: str) -> DataFrame:
+    """The account that each listed account id means, although copied badly.
+
+    Ids lose their case in spreadsheets, their last three characters in
+    older exports and gain spaces anywhere. A form of the id that fits
+    several accounts resolves to none.
+    """
+    entries = key_entries(spark, root)
+    listed = (entries.where("(target_object = 'Account' AND lookup_col = 'Id') OR (target_object = 'Opportunity' AND lookup_col = 'AccountId')")
+              .where("key_value IS NOT NULL").select("list_name", "key_value").distinct())
+
+    def forms(whole, caseless, short):
+        return F.explode(F.array(*[F.struct(F.lit(step).alias("step"), form.alias("form"))
+                                   for step, form in enumerate((whole, caseless, short))])).alias("f")
+
+    own, key = F.col("Id"), F.regexp_replace("key_value", r"^[\s\p{Z}]+|[\s\p{Z}]+$", "")
+    accounts = (read_table(spark, root, "accounts").select("Id").distinct()
+                .select("Id", forms(own, F.lower(own), F.substring(own, 1, 15)))
+                .groupBy("f.step", "f.form").agg(F.count(F.lit(1)).alias("fitting"), F.min("Id").alias("Id")))
+    wanted = listed.select("list_name", "key_value", forms(key, F.when(F.length(key) == 18, F.lower(key)), F.when(F.length(key) == 15, key)))
+    found = (wanted.select("list_name", "key_value", "f.step", "f.form").where("form IS NOT NULL")
+             .join(accounts, ["step", "form"], "left").groupBy("list_name", "key_value")
+             .agg(F.min_by(F.when(F.col("fitting") == 1, F.col("Id")), F.when(F.col("fitting") > 0, F.col("step"))).alias("AccountId")))
+    return found.select("list_name", "key_value", "AccountId",
+                        F.when(F.col("AccountId").isNull(), "unresolved")
+                        .when(F.col("AccountId") == F.col("key_value"), "exact").otherwise("repaired").alias("outcome"))
+
+
+MEANT_ACCOUNTS_SQL = r"""
+WITH listed AS (
+  SELECT DISTINCT list_name, key_value, regexp_replace(key_value, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g') AS k FROM tracked_keys
+  WHERE (target_object, lookup_col) IN (('Account', 'Id'), ('Opportunity', 'AccountId')) AND key_value IS NOT NULL),
+ids AS (SELECT DISTINCT Id FROM accounts),
+caseless AS (SELECT lower(Id) AS form, count(*) AS n, min(Id) AS Id FROM ids GROUP BY 1),
+short AS (SELECT left(Id, 15) AS form, count(*) AS n, min(Id) AS Id FROM ids GROUP BY 1),
+found AS (
+  SELECT l.list_name, l.key_value,
+         CASE WHEN i.Id IS NOT NULL THEN i.Id WHEN c.n = 1 THEN c.Id WHEN s.n = 1 THEN s.Id END AS AccountId
+  FROM listed l LEFT JOIN ids i ON i.Id = l.k
+  LEFT JOIN caseless c ON length(l.k) = 18 AND c.form = lower(l.k)
+  LEFT JOIN short s ON length(l.k) = 15 AND s.form = l.k)
+SELECT *, CASE WHEN AccountId IS NULL THEN 'unresolved' WHEN AccountId = key_value THEN 'exact' ELSE 'repaired' END AS outcome
+FROM found
+"""
+
+
 def tracked_account_opportunities(spark: SparkSession, root: str) -> DataFrame:
     """Current deals of accounts on the churn watch lists, with names flattened."""
     keys = keys_for(key_entries(spark, root), "Account", "Id", list_prefix="churn_watch_").select("key_value")

@@ -6,10 +6,11 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crmframe.functions.text import email_key
+from crmframe.operators.lookup import attach_columns
 from crmframe.operators.matching import company_key, email_domain, match_by_evidence, web_domain
 from crmframe.operators.versions import current_version
 from crmframe.sources.objects import read_table
@@ -18,13 +19,15 @@ CATEGORICAL = ["LeadSource", "Type", "CurrencyIsoCode", "Industry"]
 NUMERIC = ["log_amount", "has_amount", "n_competitors", "days_open"]
 
 
-def deal_features(opp: DataFrame) -> DataFrame:
+def deal_features(opp: DataFrame, industry: Column | None = None) -> DataFrame:
     """Features known while a deal is open (stage and probability are left out,
-    since closing sets them from the outcome)."""
+    since closing sets them from the outcome). ``industry`` replaces the one
+    copied into the deal, which may be out of date."""
+    industry = F.col("Account.Industry") if industry is None else industry
     return opp.select(
         "Id", "AccountId", "StageName", "Amount", "IsClosed", "IsWon",
         *[F.coalesce(F.col(c), F.lit("(none)")).alias(c) for c in ["LeadSource", "Type", "CurrencyIsoCode"]],
-        F.coalesce(F.col("Account.Industry"), F.lit("(none)")).alias("Industry"),
+        F.coalesce(industry, F.lit("(none)")).alias("Industry"),
         F.log1p(F.greatest(F.coalesce("Amount", F.lit(0.0)), F.lit(0.0))).alias("log_amount"),
         F.col("Amount").isNotNull().cast("double").alias("has_amount"),
         F.coalesce(F.size(F.array_distinct("Competitors__c")), F.lit(0)).cast("double").alias("n_competitors"),
@@ -59,7 +62,9 @@ def score(model, deals: DataFrame) -> DataFrame:
 def opportunity_win_model(spark: SparkSession, root: str) -> DataFrame:
     """Score every open current deal by its chance to be won, learned from closed ones."""
     opp = current_version(read_table(spark, root, "opportunities"))
-    live = deal_features(opp.where(~F.col("IsDeleted")))
+    accounts = current_version(read_table(spark, root, "accounts"), ["Industry"])
+    deals = attach_columns(opp.where(~F.col("IsDeleted")), accounts, "AccountId", "Id", {"Industry": "_industry"})
+    live = deal_features(deals, F.col("_industry"))
     closed = live.where("IsClosed")
     open_deals = live.where("NOT IsClosed")
     if closed.limit(1).count() == 0:
@@ -76,8 +81,8 @@ def lead_account_matching(spark: SparkSession, root: str) -> DataFrame:
     account; the lead's company name equals an account name (legal forms
     ignored); the e-mail domain's first label equals an account's name; the
     lead's e-mail domain equals an account's web domain. A name or domain
-    shared by several accounts is ambiguous and not used. Leads without
-    unambiguous evidence are not listed.
+    that several accounts share counts for less. Leads without any evidence
+    are not listed.
     """
     leads = current_version(read_table(spark, root, "leads"), ["Company", "Email", "ConvertedAccountId", "IsDeleted"]) \
         .where(~F.col("IsDeleted"))

@@ -86,15 +86,15 @@ def ingest_pages(pages: DataFrame, out: str) -> tuple[str, str]:
     reason) and ``<out>/records`` partitioned by ``object_name``. Each page
     is ingested once however often it landed. Returns both folders.
     """
-    # The page index (one small row per landing, no body) feeds both the
-    # quarantine and the choice of kept landings, so it is parsed once.
-    classified = P.classify_pages(pages).persist()
+    # Flat rows, without bodies; both outputs come from them, so each body is parsed once.
+    rows = record_columns(P.landed_records(pages)).select("page_id", "http_status", "good", "reason", *INGESTED_COLUMNS).persist()
     try:
-        P.quarantine(pages, classified).write.mode("errorifexists").parquet(f"{out}/quarantine")
-        flat = record_columns(P.good_records(pages, classified=classified)).select(*INGESTED_COLUMNS)
-        flat.write.mode("errorifexists").partitionBy("object_name").parquet(f"{out}/records")
+        bad = rows.where(~F.col("good")).select("page_id", "query_locator", "page_no", "http_status", "reason")
+        bad.write.mode("errorifexists").parquet(f"{out}/quarantine")
+        records = P.once_per_page(rows.where(F.col("good") & F.col("record_no").isNotNull())).select(*INGESTED_COLUMNS)
+        records.write.mode("errorifexists").partitionBy("object_name").parquet(f"{out}/records")
     finally:
-        classified.unpersist()
+        rows.unpersist()
     return f"{out}/records", f"{out}/quarantine"
 
 
@@ -104,7 +104,8 @@ INGESTED_COLUMNS = ["object_name", "query_locator", "page_no", "record_no", "Id"
 
 def ingested_records(pages: DataFrame) -> DataFrame:
     """Flat records of good pages, each landed page once."""
-    return record_columns(P.good_records(pages)).select(*INGESTED_COLUMNS)
+    flat = record_columns(P.good_records(pages)).select("page_id", *INGESTED_COLUMNS)
+    return P.once_per_page(flat).select(*INGESTED_COLUMNS)
 
 
 def ingest_record_pages(spark: SparkSession, root: str) -> DataFrame:
@@ -114,8 +115,10 @@ def ingest_record_pages(spark: SparkSession, root: str) -> DataFrame:
     the records it wrote.
     """
     out = f"{job_folder(spark, 'ingest_record_pages', table_path(root, 'record_pages'))}/run={new_run_id()}"
-    records, _ = ingest_pages(_pages(spark, root), out)
-    return spark.read.parquet(records).select(*INGESTED_COLUMNS)
+    pages = _pages(spark, root)
+    records, _ = ingest_pages(pages, out)
+    # With a declared schema a run that found no good record reads back as an empty table.
+    return spark.read.schema(ingested_records(pages).schema).parquet(records).select(*INGESTED_COLUMNS)
 
 
 INGESTED_RECORDS_SQL = _RECORDS_SQL + """
@@ -140,15 +143,22 @@ FROM landed WHERE NOT (http_status = 200 AND has_records)
 
 
 def _kept_record_keys(spark: SparkSession, root: str) -> DataFrame:
-    recs = P.good_records(_pages(spark, root))
-    return (recs.select("object_name", "api_version", F.explode(P.record_keys("rec")).alias("field"))
+    """Per page and field: ``n_records`` that carry the field, each page counted once.
+
+    Counts, not records, are compared between landings: re-landed pages
+    have the same counts, so those of one landing are the page's.
+    """
+    page = ["object_name", "api_version", "query_locator", "page_no"]
+    keys = (P.good_records(_pages(spark, root)).select(*page, "page_id", F.explode(P.record_keys("rec")).alias("field"))
             .where(F.col("field") != "attributes"))
+    return (keys.groupBy(*page, "field", "page_id").agg(F.count(F.lit(1)).alias("n"))
+            .groupBy(*page, "field").agg(F.min_by("n", "page_id").alias("n_records")))
 
 
 def discover_fields(spark: SparkSession, root: str) -> DataFrame:
     """Which top-level fields landed records of each object carry, and how often."""
     return (_kept_record_keys(spark, root).groupBy("object_name", "field")
-            .agg(F.count(F.lit(1)).alias("n_records")))
+            .agg(F.sum("n_records").alias("n_records")))
 
 
 _KEPT_KEYS_SQL = _RECORDS_SQL + """,
@@ -164,7 +174,7 @@ GROUP BY object_name, field
 def fields_by_api_version(spark: SparkSession, root: str) -> DataFrame:
     """Fields landed records carry per object and API version."""
     return (_kept_record_keys(spark, root).groupBy("object_name", "api_version", "field")
-            .agg(F.count(F.lit(1)).alias("n_records")))
+            .agg(F.sum("n_records").alias("n_records")))
 
 
 FIELDS_BY_VERSION_SQL = _KEPT_KEYS_SQL + """
@@ -209,7 +219,7 @@ def merge_pages(spark: SparkSession, pages: DataFrame, table: str) -> DataFrame:
     page, position); that choice is order-free and idempotent, so applying
     the same pages again, or in another order, gives the same table.
     """
-    incoming = newest_records(P.good_records(pages, dedupe=False))
+    incoming = newest_records(P.good_records(pages))
     current = read_current(spark, table, incoming.schema)
     merged = incoming if current is None else incoming.unionByName(current)
     state = latest_by(merged, ["object_name", "Id"], ["SystemModstamp", "fetched_at", "page_id", "record_no"],
@@ -297,10 +307,12 @@ FROM locators l LEFT JOIN per_query q USING (query_locator)
 
 def catalog_drift(spark: SparkSession, root: str) -> DataFrame:
     """Fields found only in landed records or only in the catalog, per object."""
-    data = (P.good_records(_pages(spark, root), dedupe=False)
-            .select("object_name", F.explode(P.record_keys("rec")).alias("field"))
-            .where(F.col("field") != "attributes").distinct())
-    objects = data.select("object_name").distinct()
+    # A good page without records still makes its object one to compare; its field is null.
+    carried = (P.landed_records(_pages(spark, root))
+               .select("object_name", "good", F.explode_outer(P.record_keys("rec")).alias("field"))
+               .groupBy("object_name", "field").agg(F.bool_or("good").alias("good")).where("good"))
+    data = carried.where(F.col("field") != "attributes").select("object_name", "field")
+    objects = carried.select("object_name").distinct()
     fd = read_table(spark, root, "field_definitions")
     catalog = (fd.select(F.col("EntityDefinition.QualifiedApiName").alias("object_name"),
                          F.col("QualifiedApiName").alias("field"))
@@ -318,7 +330,7 @@ good_records AS (SELECT object_name, unnest(CAST(json_extract(body, '$.records')
 data AS (SELECT DISTINCT object_name, field FROM (SELECT object_name, unnest(json_keys(rec)) AS field FROM good_records)
          WHERE field <> 'attributes'),
 catalog AS (SELECT DISTINCT EntityDefinition.QualifiedApiName AS object_name, QualifiedApiName AS field
-            FROM field_definitions WHERE EntityDefinition.QualifiedApiName IN (SELECT object_name FROM data))
+            FROM field_definitions WHERE EntityDefinition.QualifiedApiName IN (SELECT object_name FROM good))
 SELECT object_name, field, 'data_only' AS side FROM (SELECT * FROM data EXCEPT SELECT * FROM catalog)
 UNION ALL
 SELECT object_name, field, 'catalog_only' AS side FROM (SELECT * FROM catalog EXCEPT SELECT * FROM data)
@@ -332,10 +344,14 @@ def record_counts_by_object(spark: SparkSession, root: str) -> DataFrame:
         t = read_table(spark, root, name).select("Id")
         parts.append(t.agg(F.count(F.lit(1)).alias("stored_rows"), F.countDistinct("Id").alias("distinct_ids"))
                      .select(F.lit(name).alias("object_name"), "stored_rows", "distinct_ids"))
-    recs = P.good_records(_pages(spark, root)).select(
-        "object_name", F.try_variant_get("rec", "$.Id", "string").alias("Id"))
-    parts.append(recs.groupBy("object_name").agg(F.count(F.lit(1)).alias("stored_rows"),
-                                                 F.countDistinct("Id").alias("distinct_ids")))
+    # An object whose good pages are all empty counts zero records.
+    recs = P.once_per_page(P.landed_records(_pages(spark, root)).select(
+        "object_name", "query_locator", "page_no", "page_id", "good", "record_no",
+        F.try_variant_get("rec", "$.Id", "string").alias("Id")))
+    parts.append(recs.groupBy("object_name")
+                 .agg(F.count("record_no").alias("stored_rows"), F.countDistinct("Id").alias("distinct_ids"),
+                      F.bool_or("good").alias("good"))
+                 .where("good").drop("good"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -346,15 +362,17 @@ OBJECT_RECORD_COUNTS_SQL = _RECORDS_SQL + """
 SELECT 'accounts' AS object_name, count(*) AS stored_rows, count(DISTINCT Id) AS distinct_ids FROM accounts
 UNION ALL SELECT 'opportunities', count(*), count(DISTINCT Id) FROM opportunities
 UNION ALL SELECT 'leads', count(*), count(DISTINCT Id) FROM leads
-UNION ALL SELECT object_name, count(*), count(DISTINCT rec->>'$.Id') FROM kept_records GROUP BY object_name
+UNION ALL SELECT g.object_name, count(r.record_no), count(DISTINCT r.rec->>'$.Id')
+FROM (SELECT DISTINCT object_name FROM good) g LEFT JOIN kept_records r USING (object_name) GROUP BY g.object_name
 """
 
 
 def landed_contacts(spark: SparkSession, root: str) -> DataFrame:
     """Current version of each Contact landed on good pages."""
     recs = P.good_records(_pages(spark, root)).where(F.col("object_name") == "Contact")
-    flat = record_columns(recs).where(F.col("Id").isNotNull())
-    return latest_by(flat, ["Id"], ["SystemModstamp", "fetched_at", "page_id", "record_no"],
+    flat = (record_columns(recs).where(F.col("Id").isNotNull())
+            .select("query_locator", "page_no", "page_id", "record_no", "fetched_at", "Id", "Email", "AccountId", "SystemModstamp"))
+    return latest_by(P.once_per_page(flat), ["Id"], ["SystemModstamp", "fetched_at", "page_id", "record_no"],
                      ["Email", "AccountId", "SystemModstamp"])
 
 
@@ -389,7 +407,7 @@ def approx_distinct_emails(spark: SparkSession, root: str, rsd: float = 0.01) ->
     cross the shuffle.
     """
     leads = read_table(spark, root, "leads").select(email_key("Email").alias("e"))
-    contacts = (P.good_records(_pages(spark, root), dedupe=False)
+    contacts = (P.good_records(_pages(spark, root))
                 .where(F.col("object_name") == "Contact")
                 .select(email_key(F.try_variant_get("rec", "$.Email", "string")).alias("e")))
 

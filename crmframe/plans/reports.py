@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crmframe.functions.text import email_key
+from crmframe.functions.timefmt import iso_instant
 from crmframe.operators.sketches import heavy_hitters, quantiles
-from crmframe.operators.versions import current_version
+from crmframe.operators.versions import current_version, latest_by
 from crmframe.operators.matching import COMPANY_SUFFIXES
 from crmframe.plans.current import _CURRENT_SQL
 from crmframe.sources.objects import read_table
+from crmframe.sources.pages import good_records
 
 
 def owner_workload(spark: SparkSession, root: str) -> DataFrame:
@@ -172,3 +174,104 @@ SELECT name_key, Id, Name, n_accounts FROM (
   SELECT *, count(*) OVER (PARTITION BY name_key) AS n_accounts FROM keyed WHERE name_key IS NOT NULL)
 WHERE n_accounts >= 2
 """
+
+
+def month_end_open_deals(spark: SparkSession, root: str) -> DataFrame:
+    """Open deals and their amount per stage and currency at the end of each past month.
+
+    A deal's last version in a month holds until the month of its next one.
+    Deals are summed per such span of months before spans are expanded, so
+    only the sums are repeated for every month. Amounts are added as
+    decimals, so the order of addition never shows.
+    """
+    opp = read_table(spark, root, "opportunities").select(
+        "Id", "SystemModstamp", "StageName", "CurrencyIsoCode", "Amount", "IsClosed", "IsDeleted",
+        F.trunc("SystemModstamp", "month").alias("month"))
+    states = latest_by(opp, ["Id", "month"], ["SystemModstamp"])
+    until = F.lead("month").over(Window.partitionBy("Id").orderBy("month"))
+    spans = (states.withColumn("until", until)
+             .withColumn("open", ~F.col("IsClosed") & ~F.col("IsDeleted"))
+             .groupBy("month", "until", "open", "StageName", "CurrencyIsoCode")
+             .agg(F.count(F.lit(1)).alias("deals"), F.sum(F.col("Amount").cast("decimal(28,6)")).alias("amount")))
+    # One row per pair of months, stage and currency: few, whatever the number of deals.
+    last = F.max("month").over(Window.partitionBy(F.lit(0)))
+    ends = F.coalesce(F.add_months("until", -1), "last")
+    return (spans.withColumn("last", last).where("open")
+            .select(F.explode(F.sequence("month", ends, F.expr("INTERVAL 1 MONTH"))).alias("month"),
+                    "StageName", "CurrencyIsoCode", "deals", "amount")
+            .groupBy("month", "StageName", "CurrencyIsoCode")
+            .agg(F.sum("deals").alias("open_deals"), F.sum("amount").cast("double").alias("open_amount")))
+
+
+MONTH_END_DEALS_SQL = """
+WITH months AS (
+  SELECT CAST(unnest(generate_series(date_trunc('month', min(SystemModstamp)), date_trunc('month', max(SystemModstamp)),
+                                     INTERVAL 1 MONTH)) AS DATE) AS month FROM opportunities),
+states AS (
+  SELECT m.month, o.*, row_number() OVER (PARTITION BY m.month, o.Id ORDER BY o.SystemModstamp DESC) AS rn
+  FROM months m JOIN opportunities o ON o.SystemModstamp < CAST(m.month + INTERVAL 1 MONTH AS TIMESTAMPTZ))
+SELECT month, StageName, CurrencyIsoCode, count(*) AS open_deals, CAST(sum(CAST(Amount AS DECIMAL(28,6))) AS DOUBLE) AS open_amount
+FROM states WHERE rn = 1 AND NOT IsClosed AND NOT IsDeleted GROUP BY ALL
+"""
+
+
+def account_overview(spark: SparkSession, root: str) -> DataFrame:
+    """One row per live account: its deals, converted leads, contacts, support cases and last change.
+
+    Related records are counted per account before they meet the accounts,
+    so an account with very many of them is one row in the join.
+    """
+    deals = current_version(read_table(spark, root, "opportunities"), ["AccountId", "IsClosed", "IsWon", "IsDeleted"])
+    leads = current_version(read_table(spark, root, "leads"), ["ConvertedAccountId", "IsDeleted"])
+    landed = good_records(read_table(spark, root, "record_pages"))
+    get = lambda path, kind="string": F.try_variant_get("rec", path, kind)
+    landed = latest_by(
+        landed.select("object_name", "fetched_at", "page_id", "record_no", get("$.Id").alias("Id"), get("$.AccountId").alias("AccountId"),
+                      get("$.IsDeleted", "boolean").alias("IsDeleted"), get("$.IsClosed", "boolean").alias("IsClosed"),
+                      iso_instant(get("$.SystemModstamp")).alias("SystemModstamp"))
+        .where("Id IS NOT NULL AND SystemModstamp IS NOT NULL AND object_name IN ('Contact', 'Case')"),
+        ["object_name", "Id"], ["SystemModstamp", "fetched_at", "page_id", "record_no"])
+    counts = {"open_deals": "kind = 'deal' AND NOT IsClosed", "won_deals": "kind = 'deal' AND IsWon", "converted_leads": "kind = 'lead'",
+              "contacts": "kind = 'Contact'", "open_cases": "kind = 'Case' AND NOT IsClosed"}
+
+    def related(rows: DataFrame, kind: Column, account: str, closed: Column, won: Column) -> DataFrame:
+        return rows.where("NOT IsDeleted").select(kind.alias("kind"), F.col(account).alias("_account"), closed.alias("IsClosed"),
+                                                  won.alias("IsWon"), "SystemModstamp")
+
+    no = F.lit(False)
+    found = (related(deals, F.lit("deal"), "AccountId", F.col("IsClosed"), F.col("IsWon"))
+             .union(related(leads, F.lit("lead"), "ConvertedAccountId", no, no))
+             .union(related(landed, F.col("object_name"), "AccountId", F.col("IsClosed"), no))
+             .where("_account IS NOT NULL").groupBy("_account")
+             .agg(*[F.count_if(F.expr(rule)).alias(name) for name, rule in counts.items()], F.max("SystemModstamp").alias("_changed")))
+    accounts = current_version(read_table(spark, root, "accounts"), ["Name", "IsDeleted"]).where("NOT IsDeleted")
+    return accounts.join(found, accounts["Id"] == found["_account"], "left").select(
+        "Id", "Name", *[F.coalesce(name, F.lit(0).cast("long")).alias(name) for name in counts],
+        F.greatest("SystemModstamp", "_changed").alias("last_change"))
+
+
+ACCOUNT_OVERVIEW_SQL = """
+WITH acc AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY Id ORDER BY SystemModstamp DESC) AS rn FROM accounts) WHERE rn = 1 AND NOT IsDeleted),
+opp AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY Id ORDER BY SystemModstamp DESC) AS rn FROM opportunities) WHERE rn = 1 AND NOT IsDeleted),
+lead AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY Id ORDER BY SystemModstamp DESC) AS rn FROM leads) WHERE rn = 1 AND NOT IsDeleted),
+good AS (
+  SELECT * FROM record_pages WHERE http_status = 200 AND CASE WHEN json_valid(body) THEN json_type(body, '$.records') = 'ARRAY' ELSE false END),
+recs AS (
+  SELECT object_name, page_id, fetched_at, unnest(CAST(json_extract(body, '$.records') AS JSON[])) AS rec,
+         unnest(range(CAST(json_array_length(body, '$.records') AS BIGINT))) AS record_no FROM good),
+landed AS (
+  SELECT object_name, rec->>'$.AccountId' AS AccountId, CAST(rec->>'$.IsDeleted' AS BOOLEAN) AS IsDeleted,
+         CAST(rec->>'$.IsClosed' AS BOOLEAN) AS IsClosed, try_strptime(rec->>'$.SystemModstamp', '%Y-%m-%dT%H:%M:%S.%g%z') AS stamp,
+         row_number() OVER (PARTITION BY object_name, rec->>'$.Id' ORDER BY
+           try_strptime(rec->>'$.SystemModstamp', '%Y-%m-%dT%H:%M:%S.%g%z') DESC NULLS LAST, fetched_at DESC, page_id DESC, record_no DESC) AS rn
+  FROM recs WHERE rec->>'$.Id' IS NOT NULL),
+related AS (
+  SELECT AccountId, 'deal' AS kind, IsClosed, IsWon, SystemModstamp AS stamp FROM opp
+  UNION ALL SELECT ConvertedAccountId, 'lead', false, false, SystemModstamp FROM lead
+  UNION ALL SELECT AccountId, object_name, IsClosed, false, stamp FROM landed WHERE rn = 1 AND NOT IsDeleted AND stamp IS NOT NULL)
+SELECT a.Id, any_value(a.Name) AS Name, count(*) FILTER (WHERE kind = 'deal' AND NOT IsClosed) AS open_deals,
+       count(*) FILTER (WHERE kind = 'deal' AND IsWon) AS won_deals, count(*) FILTER (WHERE kind = 'lead') AS converted_leads,
+       count(*) FILTER (WHERE kind = 'Contact') AS contacts, count(*) FILTER (WHERE kind = 'Case' AND NOT IsClosed) AS open_cases,
+       greatest(max(a.SystemModstamp), max(r.stamp)) AS last_change
+FROM acc a LEFT JOIN related r ON r.AccountId = a.Id GROUP BY a.Id
+"""

@@ -66,7 +66,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 # Version of the on-disk layout of job state; state written under another
 # layout is never resumed.
-STATE_LAYOUT = "v3"
+STATE_LAYOUT = "v4"
 
 # Session setting that separates job state of different deployments or test
 # runs under the same shared folder.

@@ -13,7 +13,7 @@ keys never fail a job.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crmframe.sources.schemas import PAGE_RECORD
@@ -69,26 +69,6 @@ def quarantine(pages: DataFrame, classified: DataFrame | None = None) -> DataFra
     return cls.where(~F.col("good")).select("page_id", "query_locator", "page_no", "http_status", "reason")
 
 
-def kept_landings(classified: DataFrame) -> DataFrame:
-    """One good landing per (query_locator, page_no): the first by page_id.
-
-    Good re-landings carry the same body, so any one of them is the page.
-    The result holds one small row per page, not the bodies.
-    """
-    return (classified.where("good")
-            .groupBy("query_locator", "page_no")
-            .agg(F.min("page_id").alias("page_id")))
-
-
-def good_page_bodies(pages: DataFrame, dedupe: bool = True, classified: DataFrame | None = None) -> DataFrame:
-    """Good landings with their bodies; each page once when ``dedupe``."""
-    good = (classified if classified is not None else classify_pages(pages)).where("good")
-    if not dedupe:
-        return pages.join(good.select("page_id"), "page_id", "left_semi")
-    keep = kept_landings(good)
-    return pages.join(keep.select("page_id"), "page_id", "left_semi")
-
-
 def explode_records(pages: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """One row per element of ``records``: page columns, ``record_no`` and ``rec``.
 
@@ -101,15 +81,43 @@ def explode_records(pages: DataFrame, extra: list[str] | None = None) -> DataFra
             .withColumn("record_no", F.col("record_no").cast("int")))
 
 
-def good_records(pages: DataFrame, dedupe: bool = True, classified: DataFrame | None = None) -> DataFrame:
-    """Records of good pages, each landed page counted once when ``dedupe``.
+def good_records(pages: DataFrame) -> DataFrame:
+    """Records of all good landings, each body parsed once.
+
+    Exploding ``records`` of status-200 landings yields rows exactly for the
+    good ones. A page that landed twice gives its records twice; where that
+    matters, reduce the records to the few columns needed and pass them
+    through ``once_per_page``.
+    """
+    return explode_records(pages.where(F.col("http_status") == 200))
 
-    Without ``dedupe`` each body is parsed once: exploding ``records`` of
-    status-200 landings yields rows exactly for the good ones.
+
+def landed_records(pages: DataFrame) -> DataFrame:
+    """Records of good landings, and one row without a record for every other landing.
+
+    The columns of ``explode_records`` plus ``http_status``, ``good`` and
+    ``reason`` (as in ``classify_pages``). A good landing with an empty
+    ``records`` array also gives one row without a record. Each body is
+    parsed once.
+    """
+    parsed = pages.select(*PAGE_COLUMNS, "http_status", _records(parsed_body(F.col("body"))).alias("_recs"))
+    good = (F.col("http_status") == 200) & F.col("_recs").isNotNull()
+    reason = F.when(F.col("http_status") != 200, F.lit("http_status")).when(F.col("_recs").isNull(), F.lit("bad_body"))
+    return (parsed.select(*PAGE_COLUMNS, "http_status", good.alias("good"), reason.alias("reason"),
+                          F.when(F.col("http_status") == 200, F.col("_recs")).alias("_recs"))
+            .select(*PAGE_COLUMNS, "http_status", "good", "reason", F.posexplode_outer("_recs").alias("record_no", "rec"))
+            .withColumn("record_no", F.col("record_no").cast("int")))
+
+
+def once_per_page(rows: DataFrame) -> DataFrame:
+    """The rows of one landing of each page: the first good one by ``page_id``.
+
+    Good re-landings carry the same body, so any one of them is the page.
+    The rows are shuffled by page, so drop records and bodies first.
     """
-    if not dedupe:
-        return explode_records(pages.where(F.col("http_status") == 200))
-    return explode_records(good_page_bodies(pages, dedupe=dedupe, classified=classified))
+    order = [F.col("good").desc()] if "good" in rows.columns else []
+    landing = F.rank().over(Window.partitionBy("query_locator", "page_no").orderBy(*order, "page_id"))
+    return rows.withColumn("_landing", landing).where("_landing = 1").drop("_landing")
 
 
 def record_fields(rec: Column | str, ddl: str = PAGE_RECORD) -> Column:

@@ -2,14 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from crmframe.functions.timefmt import iso_instant
 from crmframe.operators.state import compact_batches, read_with_snapshot, write_batch_once
@@ -100,61 +95,65 @@ def stream_ingest_pages(spark: SparkSession, root: str) -> DataFrame:
     return read_ingested(spark, folder)
 
 
-_LATE_OUT = "page_id long, record_no int, object_name string, Id string, stamp long, newest long"
+_LATE_ROWS = "page_id long, record_no int, object_name string, Id string, SystemModstamp timestamp, newest_seen timestamp"
+_NEWEST_ROWS = "object_name string, Id string, newest timestamp"
+
+
+def newest_stamps(rows: DataFrame) -> DataFrame:
+    """Per record, the newest stamp of any micro-batch."""
+    return rows.groupBy("object_name", "Id").agg(F.max("newest").alias("newest"))
 
 
 def start_late_versions(stream: DataFrame, folder: str) -> StreamingQuery:
     """Flag records landing after a newer version of the same record.
 
-    Pages are taken in landing order; per (object, Id) the newest stamp
-    seen so far is kept in state across micro-batches and restarts.
+    Pages are taken in landing order. Each micro-batch writes the newest
+    stamp of its records to ``<folder>/newest`` and its late records to
+    ``<folder>/late``, once by batch id; a record is compared with earlier
+    pages of its own batch and with the newest stamps of earlier batches.
     """
-    def _flag_late(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        """Per record id: flag occurrences older than the newest seen on earlier pages."""
-        frames = list(batches)
-        pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-        seen = float(state.get[0]) if state.exists else -np.inf
-        pages = pdf["page_id"].to_numpy()
-        stamps = pdf["stamp"].to_numpy(dtype="float64", na_value=np.nan)
-        if (pages == pages[0]).all():
-            before = np.full(len(pdf), seen)
-        else:
-            # Newest stamp over strictly earlier pages, for each row's page.
-            uniq, inverse = np.unique(pages, return_inverse=True)
-            page_max = np.full(len(uniq), -np.inf)
-            np.fmax.at(page_max, inverse, stamps)
-            prior = np.concatenate(([seen], np.fmax.accumulate(np.fmax(page_max, seen))[:-1]))
-            before = prior[inverse]
-        top = np.nanmax(stamps) if not np.isnan(stamps).all() else -np.inf
-        newest = max(seen, top)
-        if newest > -np.inf:
-            state.update((int(newest),))
-        late = stamps < before
-        if late.any():
-            out = pdf.loc[late, ["page_id", "record_no", "object_name", "Id", "stamp"]].copy()
-            out["newest"] = before[late].astype("int64")
-            yield out.astype({"page_id": "int64", "record_no": "int32", "stamp": "int64"})
-
     good = _classified(stream).where("good")
-    recs = (_records(good).where(F.col("Id").isNotNull())
-            .select("page_id", "record_no", "object_name", "Id",
-                    F.unix_micros("SystemModstamp").alias("stamp")))
-    flagged = recs.groupBy("object_name", "Id").applyInPandasWithState(
-        _flag_late, _LATE_OUT, "newest long", "append", GroupStateTimeout.NoTimeout)
-    return (flagged.writeStream.format("parquet").outputMode("append")
-            .option("checkpointLocation", f"{folder}/checkpoint")
-            .trigger(availableNow=True).start(f"{folder}/late"))
+    recs = _records(good).where(F.col("Id").isNotNull()).select("page_id", "record_no", "object_name", "Id", "SystemModstamp")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch = batch.persist()
+        try:
+            before = newest_stamps(read_with_snapshot(spark, folder, _NEWEST_ROWS, "newest"))
+            earlier_pages = (Window.partitionBy("object_name", "Id").orderBy("page_id")
+                             .rangeBetween(Window.unboundedPreceding, -1))
+            seen = F.greatest(F.max("SystemModstamp").over(earlier_pages), "newest")
+            late = (batch.join(before, ["object_name", "Id"], "left").withColumn("newest_seen", seen)
+                    .where(F.col("SystemModstamp") < F.col("newest_seen")))
+            # The stamps come last: a retry that finds them has nothing left to
+            # write, and one that does not compares with earlier batches alone.
+            write_batch_once(late.select("page_id", "record_no", "object_name", "Id", "SystemModstamp", "newest_seen"),
+                             f"{folder}/late", batch_id)
+            newest = batch.groupBy("object_name", "Id").agg(F.max("SystemModstamp").alias("newest"))
+            write_batch_once(newest.where(F.col("newest").isNotNull()), f"{folder}/newest", batch_id)
+        finally:
+            batch.unpersist()
+
+    return (recs.writeStream.option("checkpointLocation", f"{folder}/checkpoint")
+            .foreachBatch(write).trigger(availableNow=True).start())
+
+
+def read_late(spark: SparkSession, folder: str) -> DataFrame:
+    """Every late record flagged so far by ``start_late_versions`` into ``folder``."""
+    return read_with_snapshot(spark, folder, _LATE_ROWS, "late")
+
+
+def compact_late_versions(spark: SparkSession, folder: str) -> None:
+    """Snapshot the newest stamps and late records, so later batches and reads skip what they cover."""
+    compact_batches(spark, folder, _NEWEST_ROWS, newest_stamps, table="newest")
+    compact_batches(spark, folder, _LATE_ROWS, table="late")
 
 
 def stream_late_versions(spark: SparkSession, root: str) -> DataFrame:
     """Landed records that arrived after a newer version had already landed."""
     folder = job_folder(spark, "stream_late_versions", table_path(root, "record_pages"))
-    stream = landed_stream(spark, root, "record_pages")
-    run_available(start_late_versions(stream, folder))
-    late = spark.read.schema(_LATE_OUT).parquet(f"{folder}/late")
-    return late.select("page_id", "record_no", "object_name", "Id",
-                       F.timestamp_micros("stamp").alias("SystemModstamp"),
-                       F.timestamp_micros("newest").alias("newest_seen"))
+    run_available(start_late_versions(landed_stream(spark, root, "record_pages"), folder))
+    return read_late(spark, folder)
 
 
 _PAGE_FACTS = "object_name string, query_locator string, page_no int, first_fetched timestamp, n_records int"

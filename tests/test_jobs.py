@@ -1,11 +1,18 @@
 """Key-list, current-state, report and hierarchy jobs against reference SQL."""
 
+import tempfile
+
 import pytest
 
+from crmframe.operators.lookup import lookup
+from crmframe.operators.versions import current_version
 from crmframe.plans import current as CU
+from crmframe.plans import extraction as E
 from crmframe.plans import hierarchy as H
 from crmframe.plans import keys as K
+from crmframe.plans import people as PE
 from crmframe.plans import reports as R
+from crmframe.sources.objects import read_table
 from tests.compare import assert_same, data_root
 
 CASES = {
@@ -33,6 +40,13 @@ CASES = {
     "duplicate_lead_emails": (R.duplicate_lead_emails, R.SHARED_LEAD_EMAILS_SQL),
     "account_hierarchy_roots": (H.account_hierarchy_roots, H.ACCOUNT_ROOTS_SQL),
     "user_reporting_chain": (H.user_reporting_chain, H.TOP_MANAGERS_SQL),
+    "lookup_full_records": (K.lookup_full_records, K.LISTED_ACCOUNTS_SQL),
+    "resolve_account_keys": (K.resolve_account_keys, K.MEANT_ACCOUNTS_SQL),
+    "relationship_query": (E.relationship_query, E.OPEN_BANKING_DEALS_SQL),
+    "catalog_query": (E.catalog_query, E.LOOKUP_FIELDS_SQL),
+    "merge_duplicate_leads": (PE.merge_duplicate_leads, PE.MERGED_LEADS_SQL),
+    "month_end_open_deals": (R.month_end_open_deals, R.MONTH_END_DEALS_SQL),
+    "account_overview": (R.account_overview, R.ACCOUNT_OVERVIEW_SQL),
     "hierarchy_won_amounts": (H.hierarchy_won_amounts, H.WON_AMOUNTS_BY_ROOT_SQL),
 }
 
@@ -66,3 +80,47 @@ def test_query_text_takes_named_arguments(spark):
 def test_duplicate_account_names_match_sql(spark, scale):
     root = data_root(scale)
     assert_same(R.duplicate_account_names(spark, root), root, R.DUPLICATE_ACCOUNT_NAMES_SQL)
+
+
+def test_exports_replace_the_earlier_table(spark):
+    root = data_root("odd")
+    out = tempfile.mkdtemp(prefix="crmframe-export-")
+    first, second = ({r.object_name: r.records_written for r in CU.export_objects(spark, root, out).collect()} for _ in range(2))
+    assert first == second
+    assert {name: spark.read.parquet(f"{out}/{name}").count() for name in second} == second
+
+
+def test_parent_fields_are_named_by_their_path():
+    nested = {"account", "owner"}
+    named = lambda text: E.name_parent_fields(text, nested)
+    assert named("SELECT Name, Account.Name FROM t") == "SELECT Name, Account.Name AS `Account_Name` FROM t"
+    assert named("SELECT o.Account.Owner.Name FROM t o") == "SELECT o.Account.Owner.Name AS `Account_Owner_Name` FROM t o"
+    for kept in ("SELECT coalesce(Name, Account.Name, Id) x FROM t", "SELECT o.Name FROM t o", "SELECT Account.Name AS n FROM t",
+                 "SELECT * FROM t", "WITH t AS (SELECT 1) SELECT * FROM t"):
+        assert named(kept) == kept
+
+
+def test_lookup_takes_the_select_in_any_form(spark):
+    accounts = read_table(spark, data_root("odd"), "accounts")
+    key = [accounts.first().Id]
+    for select in ("Id, Name", ["Id", "Name"], ("Id", "Name"), {"Id", "Name"}):
+        assert lookup(accounts, key, "Id", select).columns == ["Id", "Name"]
+    assert "attributes" not in lookup(accounts, key, "Id").columns
+
+
+def test_masked_people_cannot_be_recognised_but_still_join(spark):
+    root = data_root("odd")
+    masked = {(r.object_name, r.Id): r for r in PE.masked_people(spark, root, "one").collect()}
+    other = {(r.object_name, r.Id): r for r in PE.masked_people(spark, root, "two").collect()}
+    leads = current_version(read_table(spark, root, "leads")).collect()
+    by_email = {}
+    for lead in leads:
+        got = masked["Lead", lead.Id]
+        for stored, value in ((lead.Email, got.email), (lead.FirstName, got.first_name), (lead.LastName, got.last_name)):
+            assert (stored is None) == (value is None)
+            assert value is None or value not in (lead.Email, lead.FirstName, lead.LastName)
+        if lead.Email is not None:
+            assert by_email.setdefault(lead.Email.strip().lower(), got.email) == got.email
+            assert other["Lead", lead.Id].email != got.email
+    assert len(set(by_email.values())) == len(by_email)
+    assert {kind for kind, _ in masked} == {"Lead", "Contact"}

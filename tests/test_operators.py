@@ -327,3 +327,11 @@ def test_renaming_fails_on_missing_label(spark):
     with pytest.raises(ValueError):
         cat.apply_labels(df, {"Id": "Record ID"})
     assert cat.apply_labels(df, {"Id": "Record ID", "Fax": "Fax Number"}).columns == ["Record_ID", "Fax_Number"]
+
+
+def test_flatten_json_tells_keys_apart_by_case_and_keeps_type_words_in_names(spark):
+    df = spark.createDataFrame([(1, '{"Id": 1, "o": {"VOID_REASON": "x"}}'), (2, '{"id": 2}')], "n int, p string")
+    rows = flatten_json(df, "p", sep="_", keep=["n"]).orderBy("n")
+    assert sorted(rows.columns) == ["n", "p_Id", "p_id", "p_o_VOID_REASON"]
+    got = [dict(zip(rows.columns, r)) for r in rows.collect()]
+    assert got == [{"n": 1, "p_Id": 1, "p_id": None, "p_o_VOID_REASON": "x"}, {"n": 2, "p_Id": None, "p_id": 2, "p_o_VOID_REASON": None}]

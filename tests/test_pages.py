@@ -1,9 +1,15 @@
 """Landed-page jobs against reference SQL on the sample tables."""
 
+import datetime as dt
+import re
+import tempfile
+
 import pytest
 
 from crmframe.plans import pages as PG
+from crmframe.sources.objects import read_table
 from tests.compare import assert_same, data_root
+from tests.test_plans import plan
 
 CASES = {
     "scan_record_pages": (PG.scan_record_pages, PG.ALL_LANDED_RECORDS_SQL),
@@ -26,3 +32,35 @@ def test_matches_reference_sql(spark, name, scale):
     job, sql = CASES[name]
     root = data_root(scale)
     assert_same(job(spark, root), root, sql)
+
+
+def test_page_bodies_are_parsed_once_and_never_shuffled(spark):
+    root = data_root("sf0.01")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for job in (lambda s, r: PG.ingested_records(read_table(s, r, "record_pages")), PG.discover_fields, PG.fields_by_api_version,
+                    PG.landed_contacts):
+            text = plan(job(spark, root))
+            steps = [step.strip() for step in text.split("\n\n")]
+            scans = [step for step in steps if re.match(r"\(\d+\) Scan parquet", step) and "body" in step]
+            moved = [step for step in steps if re.match(r"\(\d+\) Exchange", step) and re.search(r"\b(body|rec|_recs)#", step)]
+            assert len(scans) == 1 and not moved
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_an_object_with_only_empty_pages_is_listed(spark):
+    root = tempfile.mkdtemp(prefix="crmframe-pages-")
+    for name in ("accounts", "opportunities", "leads", "field_definitions"):
+        read_table(spark, data_root("odd"), name).write.parquet(f"{root}/{name}.parquet")
+    landed = read_table(spark, data_root("odd"), "record_pages").limit(0)
+    when = dt.datetime(2024, 1, 1)
+    built = [(1, "q", "Contact", "v59.0", 0, when, 200, '{"records": []}'), (2, "r", "Case", "v59.0", 0, when, 200, None),
+             (3, "s", "Task", "v59.0", 0, when, 200, '{"records": [{"Attributes": 1, "attributes": {}}]}')]
+    spark.createDataFrame(built, landed.schema).write.parquet(f"{root}/record_pages.parquet")
+    counts = {r.object_name: (r.stored_rows, r.distinct_ids) for r in PG.record_counts_by_object(spark, root).collect()}
+    assert counts["Contact"] == (0, 0) and counts["Task"] == (1, 0) and "Case" not in counts
+    drift = {(r.object_name, r.side) for r in PG.catalog_drift(spark, root).collect()}
+    assert ("Contact", "catalog_only") in drift and "Case" not in {name for name, _ in drift}
+    assert [(r.object_name, r.field, r.n_records) for r in PG.discover_fields(spark, root).collect()] == [("Task", "Attributes", 1)]

@@ -72,9 +72,9 @@ def test_stored_fields_nobody_declared_are_read(spark):
 
 
 def test_relanded_page_counts_once(spark):
-    recs = P.good_records(_pages(spark)).collect()
+    recs = P.once_per_page(P.good_records(_pages(spark))).collect()
     assert [(r.page_id, r.record_no) for r in recs] == [(1, 0)]
-    assert len(P.good_records(_pages(spark), dedupe=False).collect()) == 2
+    assert len(P.good_records(_pages(spark)).collect()) == 2
 
 
 def test_watermark_resumes_after_the_last_write(spark):

@@ -129,11 +129,9 @@ def test_late_versions_state_carries_across_batches(spark):
     # Several micro-batches, then a restart over the same checkpoint.
     run_available(SP.start_late_versions(table_stream(spark, landing, "record_pages", max_files_per_trigger=2), folder))
     run_available(SP.start_late_versions(table_stream(spark, landing, "record_pages"), folder))
-    late = spark.read.parquet(f"{folder}/late")
-    from pyspark.sql import functions as F
-    got = late.select("page_id", "record_no", "object_name", "Id", F.timestamp_micros("stamp").alias("SystemModstamp"),
-                      F.timestamp_micros("newest").alias("newest_seen"))
-    assert_same(got, root, SP.LATE_RECORDS_SQL)
+    assert_same(SP.read_late(spark, folder), root, SP.LATE_RECORDS_SQL)
+    SP.compact_late_versions(spark, folder)
+    assert_same(SP.read_late(spark, folder), root, SP.LATE_RECORDS_SQL)
     shutil.rmtree(landing)
 
 
