@@ -10,6 +10,7 @@ the others become revisits of it.
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import re
 import uuid
@@ -59,6 +60,11 @@ def arc_records(data: bytes) -> Iterator[tuple[int, dict[str, str], bytes]]:
         at = end + 1 + size
 
 
+def unpacked(data: bytes) -> bytes:
+    """The content of an archive file, gzipped or not."""
+    return gzip.decompress(data) if data.startswith(b"\x1f\x8b") else data
+
+
 def split_http(content: bytes) -> tuple[str, bytes]:
     """Response headers and payload; content without headers is all payload."""
     if not content.startswith(b"HTTP/"):
@@ -75,7 +81,7 @@ def read_arc(spark: SparkSession, folder: str) -> DataFrame:
         for batch in batches:
             for path, data in zip(batch.column("path"), batch.column("content")):
                 rows = [(path.as_py(), at, h["URL"], h["IP-address"], h["Archive-date"], h["Content-type"], *split_http(content))
-                        for at, h, content in arc_records(data.as_py())]
+                        for at, h, content in arc_records(unpacked(data.as_py()))]
                 for start in range(0, len(rows), 500):
                     part = zip(*rows[start:start + 500])
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(part, types)], names)
@@ -130,14 +136,15 @@ def warc_record(key: Column) -> Column:
                 F.col("refers_to").cast("string"))
 
 
-def write_warc(records: DataFrame, key: str, folder: str, records_per_file: int = 2000) -> None:
-    """Write ARC records as WARC files into a new folder.
+def write_warc(records: DataFrame, key: str, folder: str, records_per_file: int = 2000, compression: str = "gzip") -> None:
+    """Write ARC records as WARC files (``compression="none"``: not gzipped) into a new folder.
 
     Spark's text writer puts the line ends that WARC asks for after each
     record; nothing else is added, so every file is a valid archive.
     """
     (with_record_types(records, key).select(warc_record(F.col(key)).cast("string").alias("value"))
-     .write.option("lineSep", RECORD_END).option("maxRecordsPerFile", records_per_file).text(folder))
+     .write.option("lineSep", RECORD_END).option("maxRecordsPerFile", records_per_file)
+     .text(folder, compression=compression))
 
 
 def warc_records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
@@ -162,7 +169,7 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
         types = [pa.map_(pa.string(), pa.string()), pa.string(), pa.binary()]
         for batch in batches:
             for data in batch.column("content"):
-                rows = [(list(fields.items()), *split_http(block)) for fields, block in warc_records(data.as_py())]
+                rows = [(list(fields.items()), *split_http(block)) for fields, block in warc_records(unpacked(data.as_py()))]
                 for start in range(0, len(rows), 500):
                     part = zip(*rows[start:start + 500])
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(part, types)], ["fields", "http_headers", "payload"])

@@ -1,3 +1,4 @@
+import gzip
 import hashlib
 
 import pytest
@@ -20,14 +21,17 @@ def one(url, content, more=b""):
     return url + b" 192.0.2.7 20010203040506 text/html " + more + b"%d\n" % len(content) + content + b"\n"
 
 
-def test_both_versions_become_valid_records(spark, tmp_path):
+@pytest.mark.parametrize("packed", [True, False])
+def test_both_versions_become_valid_records(spark, tmp_path, packed):
+    pack = gzip.compress if packed else bytes
     odd = b"\xff\x00 not UTF-8 \r\n\r\nWARC/1.1\r\n\r\n"
     (tmp_path / "arc").mkdir()
-    (tmp_path / "arc" / "1.arc").write_bytes(V1 + one(b"http://a.example/", BODY) + one(b"http://b.example/", odd) + one(b"http://c.example/", b""))
-    (tmp_path / "arc" / "2.arc").write_bytes(V2 + one(b"http://d.example/a b", BODY, b"200 - - 0 made.arc "))
+    (tmp_path / "arc" / "1.arc").write_bytes(
+        pack(V1 + one(b"http://a.example/", BODY) + one(b"http://b.example/", odd) + one(b"http://c.example/", b"")))
+    (tmp_path / "arc" / "2.arc").write_bytes(pack(V2 + one(b"http://d.example/a b", BODY, b"200 - - 0 made.arc ")))
     records = read_arc(spark, str(tmp_path / "arc"))
     assert records.count() == 4
-    write_warc(records, "url", str(tmp_path / "warc"))
+    write_warc(records, "url", str(tmp_path / "warc"), compression="gzip" if packed else "none")
     read = read_warc(spark, str(tmp_path / "warc"))
     rows = {r.key: r for r in payload_summary(read).collect()}
     payload = BODY.partition(b"\r\n\r\n")[2]
