@@ -1,6 +1,7 @@
 """Win scoring, lead matching and labelled export."""
 
 import random
+import shutil
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
@@ -104,6 +105,7 @@ def test_win_scores_without_closed_deals_are_unknown(spark):
     src = pq.read_table(os.path.join(data_root("odd"), "opportunities.parquet"))
     root = tempfile.mkdtemp(prefix="crmframe-open-")
     pq.write_table(src.filter(pc.invert(src.column("IsClosed"))), os.path.join(root, "opportunities.parquet"))
+    shutil.copy(os.path.join(data_root("odd"), "accounts.parquet"), root)
     out = M.opportunity_win_model(spark, root)
     rows = out.collect()
     assert rows and all(r.win_probability is None for r in rows)
