@@ -2,7 +2,9 @@
 
 Markup is stripped so that every block of text becomes one line; what
 belongs to the frame of a page by its markup (menus, footers, forms,
-adverts, comments) becomes empty lines. The text lengths are summed over a
+adverts, comments) becomes an empty line, however many such elements stand
+side by side; several empty lines set an article or main element apart
+from the text around it. The text lengths are summed over a
 sliding window of lines: the sums surge where running text sets in and
 dive to nothing where it ends. Of the stretches between surge and dive the
 longest is the main text.
@@ -70,20 +72,21 @@ class _Lines(HTMLParser):
         named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
         inside = any(name in BODIES for name, _ in self.open)
         frame = tag in FRAME or tag in ("script", "style") or tag == "header" and not inside or bool(FRAME_NAMES.search(named))
-        if frame and not self.hidden and tag in BLOCKS | FRAME:
+        if frame and not self.hidden and tag in BLOCKS | FRAME and self.lines and self.lines[-1]:
             self.end_line(1)
         self.open.append((tag, self.hidden or frame))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS or tag in FRAME:
             self.end_line()
+        inside = any(name in BODIES for name, _ in self.open)
         for k in range(len(self.open) - 1, max(-1, len(self.open) - 200), -1):
             if self.open[k][0] == tag:
                 del self.open[k:]
                 break
             if self.open[k][0] in BODIES:
                 break
-        if tag in BODIES:
+        if inside and not any(name in BODIES for name, _ in self.open):  # what stands in one body stays together
             self.end_line(WINDOW)
 
     def handle_data(self, data: str) -> None:

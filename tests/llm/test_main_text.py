@@ -15,6 +15,15 @@ def test_frames_go_and_the_article_stays_whole():
         assert extract_text(PAGE.format(around.format(article))) == expected
 
 
+def test_frames_side_by_side_do_not_cut_an_article():
+    for frames in ("<div class='ad'>Buy!</div><aside>More</aside><form>Letter</form>", "<button>a</button>" * 3, "<svg><text>x</text></svg>\n" * 9):
+        article = f"<p>first part</p>{frames}<p>second, longer part</p>"
+        for around in ("<article>{}</article>", "<main>{}</main>", "<div>{}</div>"):
+            assert extract_text(PAGE.format(around.format(article))) == "first part\n\nsecond, longer part"
+    parts = "<main><article><p>one</p></article><article><p>two</p></article><p>three</p></main>"
+    assert extract_text(PAGE.format(parts)) == "one\n\ntwo\n\nthree"
+
+
 def test_open_frames_and_odd_pages(spark):
     assert extract_text("<nav>menu<article><p>text</p></article>") == "text"
     assert extract_text("") == extract_text("<nav>only a menu</nav>") == extract_text("<!-- open") == ""
