@@ -13,6 +13,7 @@ longest is the main text.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from html.parser import HTMLParser
 
 import numpy as np
@@ -31,6 +32,12 @@ footer form h1 h2 h3 h4 h5 h6 header hr li main menu nav ol p pre section summar
 FRAME = frozenset("aside button dialog footer form head iframe menu nav noscript object select svg template textarea".split())
 # Elements around the article itself; a frame that was left open ends here.
 BODIES = frozenset(["article", "main"])
+# Elements that may lack an end tag: each also ends where one of these siblings starts.
+ITEMS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd")}
+CELLS = {"td": ("td", "th"), "th": ("td", "th"), "tr": ("td", "th", "tr"),
+         **dict.fromkeys(["tbody", "tfoot", "thead"], ("td", "th", "tr", "tbody", "tfoot", "thead"))}
+# Elements that an item without an end tag may have left open inside it.
+LOOSE = frozenset(["a", "address", "dialog", "div", "script", "span", "style", "svg"])
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Words in a class, id or role that mark a frame.
 FRAME_NAMES = re.compile(r"""(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|consent
@@ -45,12 +52,39 @@ class _Lines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.lines: list[str] = []
         self.parts: list[str] = []
-        self.open: list[tuple[str, bool]] = []  # element, and whether it or one around it is a frame
+        # Element, whether it or one around it is a frame, and the place of the innermost element that is not loose.
+        self.open: list[tuple[str, bool, int]] = []
+        self.places: defaultdict[str, list[int]] = defaultdict(list)  # where in ``open`` each element stands
 
     @property
     def hidden(self) -> bool:
         return bool(self.open) and self.open[-1][1]
 
+    def innermost(self, *tags: str) -> int:
+        """Place of the innermost open element of these; -1 if there is none."""
+        return max(self.places[tag][-1] if self.places[tag] else -1 for tag in tags)
+
+    def enter(self, tag: str, frame: bool) -> None:
+        at = len(self.open)
+        self.places[tag].append(at)
+        self.open.append((tag, self.hidden or frame, at if tag not in LOOSE else self.open[-1][2] if at else -1))
+
+    def leave(self, at: int) -> None:
+        """Close the element at a place and all inside it."""
+        while len(self.open) > at:
+            self.places[self.open.pop()[0]].pop()
+
+    def end_siblings(self, tag: str) -> None:
+        if tag in ITEMS and self.open:
+            at = self.open[-1][2]
+            if at >= 0 and self.open[at][0] in ITEMS[tag]:
+                self.leave(at)
+        elif tag in CELLS:
+            around = self.innermost("table", *BODIES)
+            for name in CELLS[tag]:
+                if (at := self.innermost(name)) > around:
+                    self.leave(at)
+
     def end_line(self, gap: int = 0) -> None:
         text = " ".join("".join(self.parts).split())
         self.parts.clear()
@@ -59,9 +93,11 @@ class _Lines(HTMLParser):
         self.lines.extend([""] * gap)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in BODIES and not any(name in BODIES for name, _ in self.open):
+        inside = self.innermost(*BODIES) >= 0
+        if tag in BODIES and not inside:
             self.end_line(WINDOW)
-            self.open = [(tag, False)]
+            self.leave(0)
+            self.enter(tag, False)
             return
         if tag in BLOCKS or tag in FRAME:
             self.end_line()
@@ -69,24 +105,20 @@ class _Lines(HTMLParser):
             self.parts.append(" ")
         if tag in VOID or tag == "p" or tag not in BLOCKS | FRAME | {"script", "style", "span", "a"}:
             return
+        self.end_siblings(tag)
         named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
-        inside = any(name in BODIES for name, _ in self.open)
         frame = tag in FRAME or tag in ("script", "style") or tag == "header" and not inside or bool(FRAME_NAMES.search(named))
         if frame and not self.hidden and tag in BLOCKS | FRAME and self.lines and self.lines[-1]:
             self.end_line(1)
-        self.open.append((tag, self.hidden or frame))
+        self.enter(tag, frame)
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS or tag in FRAME:
             self.end_line()
-        inside = any(name in BODIES for name, _ in self.open)
-        for k in range(len(self.open) - 1, max(-1, len(self.open) - 200), -1):
-            if self.open[k][0] == tag:
-                del self.open[k:]
-                break
-            if self.open[k][0] in BODIES:
-                break
-        if inside and not any(name in BODIES for name, _ in self.open):  # what stands in one body stays together
+        body, at = self.innermost(*BODIES), self.innermost(tag)
+        if at >= max(body, 0):
+            self.leave(at)
+        if body >= 0 and self.innermost(*BODIES) < 0:  # what stands in one body stays together
             self.end_line(WINDOW)
 
     def handle_data(self, data: str) -> None:

@@ -24,6 +24,16 @@ def test_frames_side_by_side_do_not_cut_an_article():
     assert extract_text(PAGE.format(parts)) == "one\n\ntwo\n\nthree"
 
 
+def test_elements_without_end_tags_hide_nothing_after_them():
+    text = "<div><p>the article</p></div>"
+    for menu in ("<ul>" + "<li><a href='/'>item</a>" * 1000 + "</ul>", "<ul>" + "<li><div>item" * 1000 + "</ul>",
+                 "<dl>" + "<dt>a<dd>b" * 300 + "</dl>", "<table>" + "<tr><td>a<td>b" * 300 + "</table>", "<div>" * 500):
+        assert extract_text(f"<nav>{menu}</nav>{text}") == "the article"
+    assert extract_text("<ul><li class='share'>Share<li>one<ul><li class='ad'>Buy</ul>two<li>three</ul>") == "one\n\ntwo\n\nthree"
+    assert extract_text("<table><tr><td class='ad'>Buy<td>one<tr class='ad'><td>Buy<tr><td>two</table>") == "one\n\ntwo"
+    assert len(extract_text("<div><span>word</b></i></p>" * 100_000)) >= 4 * 100_000
+
+
 def test_open_frames_and_odd_pages(spark):
     assert extract_text("<nav>menu<article><p>text</p></article>") == "text"
     assert extract_text("") == extract_text("<nav>only a menu</nav>") == extract_text("<!-- open") == ""
