@@ -92,7 +92,7 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
     ``spans`` also has what the model adds.
     """
     docs = read_table(spark, root, "documents").select("doc_id", "text")
-    field = personal_data.train(personal_data.labelled_sample(docs))
+    field = personal_data.train(personal_data.labelled_examples())
     found = docs.select("doc_id", personal_data.personal_data(spark, "text", field).alias("found"))
     base = F.filter("found", lambda s: ~s["learned"])
     written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")

@@ -3,23 +3,24 @@
 The patterns for e-mail addresses, IP addresses, payment cards and phone
 numbers are exact. A linear-chain conditional random field over the shapes
 of words then labels every run of words with digits or at signs, and finds
-what is written a little differently. It is trained on a small labelled
-table and decoded by Viterbi for many runs at a time. What the patterns
+what is written a little differently. It is trained on a small table that
+was labelled by hand and holds forms that the patterns miss, and decoded by Viterbi for many runs at a time. What the patterns
 find always stays; the model only adds spans beside them.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, SparkSession
 from pyspark.sql.functions import arrow_udf
 
 from crmframe.llm.common import text_or_empty
+from crmframe.llm.personal_examples import EXAMPLES
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -78,16 +79,29 @@ def pattern_spans(text: str) -> list[Span]:
 # A word with a digit or an at sign.
 _TELLING = re.compile(r"(?<!\S)[^\s0-9@]*[0-9@]\S*")
 _SHAPE = re.compile(r"(?P<digits>[0-9]+)|(?P<letters>[^\W\d_]+)")
+_FOUR = re.compile(r"[0-9]{1,3}([.-])[0-9]{1,3}\1[0-9]{1,3}\1[0-9]{1,3}")
+_ZERO = re.compile(r"0[0-9]{2}")
+_SEPARATORS = str.maketrans("", "", "-./")
 _EDGES = "\"'<>[]{}*#%&$|=,;:!?"
 
 
 @lru_cache(maxsize=100_000)
 def word_shape(word: str) -> str:
-    """The word with letters and digits replaced by their kind and number, and whether its check digit is right."""
+    """The word with letters and digits replaced by their kind and number.
+
+    Long numbers also tell whether their check digit is right, numbers of
+    three or more digits whether they start with 0, and four short numbers
+    with dots or hyphens whether they can be an IP address.
+    """
     word = word.strip(_EDGES).rstrip(".")[:64]
     shape = _SHAPE.sub(lambda m: f"{len(m['digits'])}" if m["digits"] else "x", word)
-    if word.isascii() and word.isdigit() and len(word) >= 13:
-        shape += "+" if passes_luhn(word) else "-"
+    digits = word.translate(_SEPARATORS)
+    if digits.isascii() and digits.isdigit() and len(digits) >= 13:
+        shape += "+" if passes_luhn(digits) else "-"
+    elif four := _FOUR.fullmatch(word):
+        shape = f"four{four[1]}{_is_ip(word.replace('-', '.'))}"
+    elif _ZERO.match(word):
+        shape = f"0{shape}"
     return shape
 
 
@@ -178,37 +192,47 @@ class ShapeField:
         return out
 
 
-def labelled_sample(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", rows: int = 2000) -> DataFrame:
-    """A small labelled table: ``text, spans`` of at most ``rows`` documents with digits or at signs, labelled by the patterns."""
-    @arrow_udf("array<array<int>>")
-    def spans(texts: pa.Array) -> pa.Array:
-        return pa.array([pattern_spans(t.as_py()) for t in texts], pa.list_(pa.list_(pa.int32())))
+_MARK = re.compile(r"\{(" + "|".join(KINDS) + r"):([^}]*)\}")
+
 
-    return (docs.where(F.col(text_col).rlike("[0-9@]")).select(id_col, text_col)
-            .orderBy(F.xxhash64(id_col, text_col)).limit(rows)
-            .select(F.col(text_col).alias("text"), spans(text_col).alias("spans")))
+def labelled_examples(marked: str = EXAMPLES) -> list[tuple[str, list[Span]]]:
+    """Texts and their spans from lines in which spans are marked as ``{kind:text}``."""
+    out = []
+    for line in marked.strip().splitlines():
+        text, spans, end = "", [], 0
+        for mark in _MARK.finditer(line):
+            text += line[end:mark.start()]
+            spans.append((KINDS.index(mark[1]), len(text), len(text) + len(mark[2])))
+            text, end = text + mark[2], mark.end()
+        out.append((text + line[end:], spans))
+    return out
 
 
-def train(labelled: DataFrame, longest: int = 50) -> ShapeField:
-    """Fit the field on a small table of ``text`` and ``spans`` (kind number, start, end)."""
+def train(labelled: Iterable[tuple[str, list[Span]]], longest: int = 50) -> ShapeField:
+    """Fit the field on a small table of texts and their spans (kind number, start, end)."""
     sequences, labels = [], []
-    for text, spans in labelled.collect():
+    for text, spans in labelled:
         for run in runs(text):
             words = run[:longest]
             sequences.append([word_shape(w[0]) for w in words])
             labels.append([next((k + 1 for k, start, end in spans if start < w.end() and w.start() < end), 0) for w in words])
     field = ShapeField(sorted({s for run in sequences for s in run}))
     if sequences:
-        field.fit([[field.shapes[s] for s in run] for run in sequences], labels)
+        # Shapes that no example shows are no personal data by themselves: as many unknown words are added as there are runs.
+        unknown = [[0]] * len(sequences)
+        field.fit([[field.shapes[s] for s in run] for run in sequences] + unknown, labels + unknown)
     return field
 
 
 def _added_spans(text: str, words: list[re.Match], labels: np.ndarray) -> list[Span]:
     """Spans of neighbouring words with the same label, without punctuation at their edges."""
+    def goes_on(k: int) -> bool:  # only phone numbers and cards take several words, and a whole card takes one
+        return labels[k] == labels[k - 1] and KINDS[labels[k] - 1] in ("card", "phone") and not word_shape(words[k][0]).endswith("+")
+
     spans, k = [], 0
     while k < len(words):
         end = k + 1
-        while end < len(words) and labels[end] == labels[k]:
+        while end < len(words) and goes_on(end):
             end += 1
         if labels[k]:
             found = text[words[k].start():words[end - 1].end()]
