@@ -11,6 +11,7 @@ Where no piece crosses the start of a word, words are counted one by one.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from functools import lru_cache
 
 import ahocorasick
@@ -20,15 +21,21 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql.functions import arrow_udf
 
 from crmframe.llm.common import text_or_empty
-from crmframe.llm.sentencepiece_codec import SPACE, read_model
+from crmframe.llm.sentencepiece_codec import SPACE, codec, read_model
 
 UNKNOWN_PENALTY = 10.0  # an unknown character scores this much below the worst piece
 
 
+def with_spaces(text: str) -> str:
+    """The text as a model without a character map or trimming sees it."""
+    return SPACE + text.replace(" ", SPACE) if text else ""
+
+
 class UnigramCounter(dict):
     """Counts tokens; as a mapping, remembers the counts of words."""
 
-    def __init__(self, scores: dict[str, float], byte_fallback: bool):
+    def __init__(self, scores: dict[str, float], byte_fallback: bool, normalise: Callable[[str], str] = with_spaces):
+        self.normalise = normalise
         self.automaton = ahocorasick.Automaton()
         for piece, score in scores.items():
             self.automaton.add_word(piece, (len(piece), score))
@@ -74,10 +81,8 @@ class UnigramCounter(dict):
         return tokens
 
     def count(self, text: str) -> int:
-        """Tokens of a text; a space is put before it, as the tokenizer does."""
-        if not text:
-            return 0
-        return sum(map(self.__getitem__, self.words.findall(SPACE + text.replace(" ", SPACE))))
+        """Tokens of a text, which is normalised first, as the tokenizer does."""
+        return sum(map(self.__getitem__, self.words.findall(self.normalise(text))))
 
 
 @lru_cache(maxsize=2)
@@ -86,7 +91,7 @@ def counter(model: bytes) -> UnigramCounter:
     own = sentencepiece.SentencePieceProcessor(model_proto=model)
     plain = [i for i in range(own.get_piece_size()) if not (own.is_control(i) or own.is_unknown(i) or own.is_byte(i) or own.is_unused(i))]
     return UnigramCounter({own.id_to_piece(i): own.get_score(i) for i in plain},
-                          any(own.is_byte(i) for i in range(own.get_piece_size())))
+                          any(own.is_byte(i) for i in range(own.get_piece_size())), lambda text: codec(model).normalise(text)[0])
 
 
 def token_count(spark: SparkSession, text: str | Column, model_file: str) -> Column:

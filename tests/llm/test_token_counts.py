@@ -1,9 +1,11 @@
+import io
 import os
 import random
 
+import sentencepiece
 from tokenizers import Tokenizer, models
 
-from crmframe.llm.token_counts import UnigramCounter, token_count
+from crmframe.llm.token_counts import UnigramCounter, counter, token_count
 from tests.llm.conftest import ODD_TEXTS
 
 
@@ -25,6 +27,17 @@ def test_counts_equal_the_tokenizer_on_small_vocabularies():
                 assert own.count(text) == len(tokenizer.encode(normal(text)).ids), (text, scores)
 
 
+def test_texts_are_normalised_as_the_model_asks():
+    rng, file = random.Random(8), io.BytesIO()
+    words = ["".join(rng.choice("abcdefi") for _ in range(rng.randrange(1, 8))) for _ in range(300)]
+    lines = [" ".join(rng.choices(words, k=12)) for _ in range(500)]
+    sentencepiece.SentencePieceTrainer.train(sentence_iterator=iter(lines), model_writer=file, vocab_size=120, model_type="unigram",
+                                             normalization_rule_name="nmt_nfkc", minloglevel=2)
+    model = sentencepiece.SentencePieceProcessor(model_proto=file.getvalue())
+    for text in ["", "   ", "  ab   cd ", "ａｂｃ ﬁ ab", "a\tb\n\nc", *lines[:50]]:
+        assert counter(file.getvalue()).count(text) == len(model.encode(text)), text
+
+
 def test_column_of_counts(spark, documents):
     model_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     rows = documents(ODD_TEXTS).select("text", token_count(spark, "text", model_file).alias("n")).collect()
