@@ -10,10 +10,10 @@ def found(rows):
 def test_overlaps_with_replaced_words_are_found(spark, documents):
     rng = random.Random(3)
     item = [f"word{k}" for k in range(30)]
-    benchmark = spark.createDataFrame([(7, " ".join(item)), (8, None), (9, "too short"), (10, " ".join(f"q{k}" for k in range(9)))],
+    benchmark = spark.createDataFrame([(7, " ".join(item)), (8, None), (9, "two words"), (10, " ".join(f"q{k}" for k in range(9)))],
                                       "item_id long, text string")
     noise = lambda n: [f"noise{rng.randrange(10**6)}" for _ in range(n)]
-    texts, expected = [None, "", " ".join(noise(50)), "too short"], set()
+    texts, expected = [None, "", " ".join(noise(50)), "two words"], {(3, 9)}
     for start in (0, 9, 17):  # every pair of replaced words in a passage of 13
         for a in range(13):
             for b in range(a + 1, 13):
@@ -34,6 +34,26 @@ def test_overlaps_with_replaced_words_are_found(spark, documents):
     assert kept == set(range(len(texts))) - {d for d, _ in expected}
 
 
+def test_short_items_are_found_with_one_replaced_word(spark, documents):
+    items = {n: [f"i{n}x{k}" for k in range(n)] for n in range(1, 9)}
+    benchmark = spark.createDataFrame([(n, " ".join(words)) for n, words in items.items()], "item_id long, text string")
+    texts, expected = [], set()
+    for n, words in items.items():
+        for replaced in range(-1, n):
+            if replaced < 0 or n >= 5:  # up to four words have to agree all
+                expected.add((len(texts), n))
+            texts.append(" ".join(["before", *("other" if k == replaced else w for k, w in enumerate(words)), "after"] * 2))
+    assert found(contaminated(documents(texts), benchmark)) == expected
+
+
+def test_documents_without_an_id_are_found(spark):
+    benchmark = spark.createDataFrame([(1, "a b c d e f g h i j")], "item_id long, text string")
+    docs = spark.createDataFrame([(None, "x a b c d e f g h i j"), (None, "a b c d e f g h i j y"), (None, "clean"), (None, None), (5, "clean")],
+                                 "doc_id long, text string")
+    assert [(r.id, r.item_id) for r in contaminated(docs, benchmark).collect()] == [(None, 1)] * 2
+    assert {tuple(r) for r in drop_contaminated(docs, benchmark).collect()} == {(None, "clean"), (None, None), (5, "clean")}
+
+
 def test_empty_tables(spark, documents):
     none = spark.createDataFrame([], "item_id long, text string")
     assert found(contaminated(documents(["a b c d e f g h"]), none)) == set()
