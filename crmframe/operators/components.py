@@ -12,6 +12,10 @@ value collapses before the shuffle); then every record also takes the
 label of the record its label names (pointer jumping), which lets long
 chains converge in far fewer rounds than their length. Rounds stop when
 no label changes; each round is checkpointed to keep the lineage short.
+
+A component or value may hold a third of all records. The side that has one
+row per label or value is therefore dealt out before each join, which lets
+Spark split the other side's hot key.
 """
 
 from __future__ import annotations
@@ -19,6 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crmframe.operators.lookup import dealt_out
 from crmframe.session import ensure_checkpoint_dir
 
 
@@ -36,11 +41,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint()
     for _ in range(max_rounds):
         value_label = links.join(labels, "node").groupBy("value").agg(F.min("label").alias("vlabel"))
-        offered = links.join(value_label, "value").groupBy("node").agg(F.min("vlabel").alias("offer"))
+        offered = links.join(dealt_out(value_label), "value").groupBy("node").agg(F.min("vlabel").alias("offer"))
         spread = (labels.join(offered, "node", "left")
                   .select("node", F.col("label").alias("old"), F.least("label", F.coalesce("offer", "label")).alias("label")))
         jump = spread.select(F.col("node").alias("_via"), F.col("label").alias("_far"))
-        updated = (spread.join(jump, spread["label"] == jump["_via"], "left")
+        updated = (spread.join(dealt_out(jump), spread["label"] == jump["_via"], "left")
                    .select("node", F.least("label", F.coalesce("_far", "label")).alias("label"), "old")
                    .checkpoint())
         labels = updated.select("node", "label")
@@ -49,4 +54,4 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     else:
         raise RuntimeError(f"components did not settle within {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select("node", F.col("label").alias("component"), "size")
+    return labels.join(dealt_out(sizes), "label").select("node", F.col("label").alias("component"), "size")
