@@ -135,7 +135,14 @@ def _matched_words(words: Column, item_words: Column, shift: Column, overlap: in
     return _once(_once(words, agreement), judged)
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the documents that hold a benchmark passage."""
-    found = _found(docs, benchmark, id_col, text_col).select(F.col("document").alias("_found")).distinct().checkpoint()
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                      item_text_col: str = "text", least_words: int = 1) -> DataFrame:
+    """``docs`` without the documents that hold a passage of an item of at least ``least_words`` words.
+
+    Items such as "yes" or a date are common in ordinary text; with
+    ``least_words`` no document is dropped for them.
+    """
+    items = benchmark.where(F.size(word_hashes(item_text_col)) >= least_words)
+    found = (_found(docs, items, id_col, text_col, item_text_col=item_text_col)
+             .select(F.col("document").alias("_found")).distinct().checkpoint())
     return docs.join(broadcast_up_to(found, BROADCAST_ROWS), _document_key(id_col, text_col) == F.col("_found"), "left_anti")

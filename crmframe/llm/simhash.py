@@ -24,11 +24,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from crmframe.llm.common import text_or_empty
+from crmframe.llm.common import broadcast_up_to, text_or_empty
 from crmframe.operators.components import connected_components
 
 SHARED_BLOCKS = 3
 
+# Document ids that are broadcast at most; beyond, Spark shuffles.
+BROADCAST_ROWS = 1_000_000
+
 
 def fingerprint(text: str, shingle_words: int = 3, seed: int = 42) -> int:
     """The 64-bit SimHash of one text, as a signed number.
@@ -183,10 +186,21 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                      shingle_words: int = 3, distance: int = 3) -> DataFrame:
-    """``docs`` with only the row of smallest id left of each group of near copies.
+    """``docs`` with one row left of each group of near copies, that of the smallest id.
 
+    Rows that share an id are one document: one of them stays, or none.
     Rows without an id have nothing that tells them apart and all stay.
+    Only ids are gathered to decide; texts are shuffled for it only if more
+    than ``BROADCAST_ROWS`` ids have to go.
     """
-    groups = near_copies(docs, id_col, text_col, shingle_words, distance)
-    dropped = groups.where(F.col("id") != F.col("component_id")).select(F.col("id").alias(id_col)).distinct()
-    return docs.join(dropped, id_col, "left_anti")
+    groups = near_copies(docs, id_col, text_col, shingle_words, distance).checkpoint()
+    own = F.col("id").alias(id_col)
+    dropped = groups.where(F.col("id") != F.col("component_id")).select(own).distinct().checkpoint()
+    repeated = (groups.where(F.col("id") == F.col("component_id")).groupBy(own).count()
+                .where("count > 1").select(id_col).checkpoint())
+    left = docs.join(broadcast_up_to(dropped, BROADCAST_ROWS), id_col, "left_anti")
+    if repeated.isEmpty():
+        return left
+    several = broadcast_up_to(repeated, BROADCAST_ROWS)
+    return (left.join(several, id_col, "left_anti")
+            .union(left.join(several, id_col, "left_semi").dropDuplicates([id_col])))

@@ -78,3 +78,13 @@ def test_no_link_is_lost_when_groups_are_cut_into_tiles(spark):
 def test_empty_table_and_one_row_per_group(documents):
     assert near_copies(documents(["a"]).where("false")).collect() == []
     assert [r.doc_id for r in drop_near_copies(documents(["same text", "same text"])).collect()] == [0]
+
+
+def test_near_copies_are_dropped_without_shuffling_texts(spark, documents):
+    docs = documents(["one text", "another text", "another text"])
+    docs = docs.union(docs.where("doc_id = 0")).union(spark.createDataFrame([(None, "no id", "x")] * 2, docs.schema))
+    assert sorted(r.doc_id if r.doc_id is not None else -1 for r in drop_near_copies(docs).collect()) == [-1, -1, 0, 1]
+    once = drop_near_copies(documents(["a", "b", "a"]).repartition(3).checkpoint())
+    once.collect()
+    plan = once._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
