@@ -36,8 +36,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents without passages of the benchmark."""
-    return decontamination.drop_contaminated(docs, read_table(spark, root, "benchmark"))
+    """Documents without passages of the benchmark; items of up to four words drop none."""
+    return decontamination.drop_contaminated(docs, read_table(spark, root, "benchmark"), least_words=5)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
