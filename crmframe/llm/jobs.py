@@ -21,6 +21,7 @@ from crmframe.llm import decontamination, exact_dedup, personal_data, simhash, s
 from crmframe.llm.common import read_table
 from crmframe.llm.main_text import main_text
 from crmframe.llm.sentencepiece_codec import codec, encode_documents, read_model
+from crmframe.llm.source_divergence import source_divergence
 from crmframe.llm.token_counts import token_count
 
 TOXIC_FROM = 0.7
@@ -111,3 +112,8 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every web page."""
     found = read_table(spark, root, "pages").select("page_id", "url", main_text("html").alias("text"))
     return found.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def differing_sources(spark: SparkSession, root: str) -> DataFrame:
+    """How far the sources of each language differ in their terms, and which terms mark them."""
+    return source_divergence(read_table(spark, root, "documents"))
