@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import os
 import posixpath
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -17,14 +18,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from crmframe.llm import decontamination, exact_dedup, personal_data, simhash, substring_dedup, toxicity
+from crmframe.llm import decontamination, exact_dedup, line_quality, personal_data, simhash, substring_dedup, toxicity
 from crmframe.llm.common import read_table
 from crmframe.llm.main_text import main_text
 from crmframe.llm.sentencepiece_codec import codec, encode_documents, read_model
 from crmframe.llm.source_divergence import source_divergence
+from crmframe.llm.token_alignment import Alignment, token_links
 from crmframe.llm.token_counts import token_count
 
 TOXIC_FROM = 0.7
+GOOD_FROM = 0.3
 
 
 def tokenizer_file(name: str = "piece_bpe_32k.model") -> str:
@@ -117,3 +120,44 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
 def differing_sources(spark: SparkSession, root: str) -> DataFrame:
     """How far the sources of each language differ in their terms, and which terms mark them."""
     return source_divergence(read_table(spark, root, "documents"))
+
+
+@lru_cache(maxsize=4)
+def _numbers(upto: int, mark: str) -> np.ndarray:
+    """The numbers below ``upto`` as texts, each followed by ``mark``."""
+    return np.array([f"{k}{mark}" for k in range(upto)], object)
+
+
+def groups_text(found: Alignment) -> str:
+    """The ids of an alignment's groups, as in ``a1,a2|b1;a3|b2,b3``."""
+    if not len(found.a_ends):
+        return ""
+    parts = np.empty(len(found.a_ids) + len(found.b_ids), object)
+    a_sizes, b_sizes = np.diff(found.a_ends, prepend=0), np.diff(found.b_ends, prepend=0)
+    # The ids of A come after the groups before, those of B after their own group's A ids too.
+    a_places = np.arange(len(found.a_ids)) + np.repeat(found.b_ends - b_sizes, a_sizes)
+    b_places = np.arange(len(found.b_ids)) + np.repeat(found.a_ends, b_sizes)
+    for ids, places, ends, mark in ((found.a_ids, a_places, found.a_ends - 1, "|"), (found.b_ids, b_places, found.b_ends - 1, ";")):
+        parts[places] = _numbers(1 << 17, ",")[ids]
+        parts[places[ends]] = _numbers(1 << 17, mark)[ids[ends]]
+    return "".join(parts)[:-1]
+
+
+def _groups_digest(found: Alignment) -> str:
+    text = groups_text(found)
+    return text and hashlib.sha256(text.encode()).hexdigest()
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document; the groups as a digest."""
+    found = token_links(read_table(spark, root, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file(), describe=_groups_digest)
+    return found.select(F.col("id").alias("doc_id"), *found.columns[1:-1], F.col("described").alias("groups_sha256"))
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of every document, learnt from four fifths of the labelled ids."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(5)) == 0
+    field = line_quality.train(docs, read_table(spark, root, "labels").where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), line_quality.text_quality(field, docs, "text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= GOOD_FROM).cast("int"))
