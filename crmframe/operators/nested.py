@@ -7,6 +7,7 @@ rows still yields its leaf columns (null there).
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Sequence
 
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from crmframe.functions.columns import field_path, quote
+from crmframe.sources.pages import parsed_body
 
 METADATA_FIELD = "attributes"
 
@@ -109,34 +111,47 @@ def _pruned_struct(col, st: StructType):
     return F.when(col.isNull(), F.lit(None)).otherwise(F.struct(*fields))
 
 
-def _variant_type_to_ddl(t: str) -> str:
+def json_ddl(t: str) -> str:
     """Spark DDL for a VARIANT schema string such as ``OBJECT<a: BIGINT>``."""
     return re.sub(r"(?<![\w`])(?:VOID|VARIANT)(?=[,>]|$)", "STRING", re.sub(r"(?<![\w`])OBJECT<", "STRUCT<", t))
 
 
-def json_columns(df: DataFrame, column: str, include_arrays: bool = True) -> list[tuple[str, str]]:
+def _json_objects(df: DataFrame, column: str, keep: Sequence[str] = ()) -> DataFrame:
+    """The ``keep`` columns, the text ``_j`` and the object ``_v`` of every row whose whole text is one JSON object.
+
+    The object comes out of an explode, which the optimizer cannot undo:
+    each text is parsed once, however many fields are read from it.
+    """
+    text = F.col(quote(column))
+    parsed = F.filter(F.array(parsed_body(text)), lambda v: v.isNotNull())
+    return df.where(text.rlike(r"^\s*\{")).select(*[F.col(quote(k)) for k in keep], text.alias("_j"), F.explode(parsed).alias("_v"))
+
+
+def json_columns(df: DataFrame, column: str, include_arrays: bool = True, max_columns: int = 2000) -> list[tuple[str, str]]:
     """Keys of the JSON objects in ``column`` with their merged types.
 
     Keys are unioned over all rows; each key's type is the merge of its
-    values' types. Keys come in order of their earliest position in any
-    document. Without ``include_arrays``, array values are dropped before
+    values' types. Keys come in the order in which their names first stand
+    in any text. Without ``include_arrays``, array values are dropped before
     their schemas are merged (merging every element's schema is the costly
     part), so keys that only hold arrays are left out. Only the key list
-    (schema metadata) reaches the driver.
+    reaches the driver. Where keys are data, such as ids, it would grow with
+    the rows: more than ``max_columns`` keys are an error that says so.
     """
-    obj = df.select(F.col(quote(column)).alias("_j")).where(F.try_parse_json("_j").isNotNull()
-                                                               & F.col("_j").rlike(r"^\s*\{"))
-    values = obj.select(F.json_object_keys("_j").alias("keys"),
-                        F.explode(F.try_variant_get(F.try_parse_json("_j"), "$", "map<string,variant>")).alias("key", "val"))
+    values = _json_objects(df, column).select("_j", F.explode(F.try_variant_get("_v", "$", "map<string,variant>")).alias("key", "val"))
     if not include_arrays:
         values = values.where(F.try_variant_get("val", "$", "array<variant>").isNull())
-    rows = (values.groupBy("key").agg(F.min(F.array_position("keys", F.col("key"))).alias("pos"),
-                                      F.expr("schema_of_variant_agg(val)").alias("vtype"))
-            .orderBy("pos", "key").collect())
-    return [(r["key"], _variant_type_to_ddl(r["vtype"])) for r in rows]
+    place = F.instr("_j", F.concat(F.lit('"'), F.col("key"), F.lit('"')))
+    keys = (values.groupBy("key").agg(F.min(F.nullif(place, F.lit(0))).alias("pos"), F.expr("schema_of_variant_agg(val)").alias("vtype"))
+            .withColumn("vtype", F.when(F.length("vtype") <= 200 * max_columns, F.col("vtype"))))
+    rows = keys.limit(max_columns + 1).collect()
+    if len(rows) > max_columns or any(r["vtype"] is None for r in rows):
+        raise ValueError(f"{column!r} has more than {max_columns} different keys; read it as a map instead")
+    rows.sort(key=lambda r: (r["pos"] or math.inf, r["key"]))
+    return [(r["key"], json_ddl(r["vtype"])) for r in rows]
 
 
-def _variant_field(v, key: str, ddl: str):
+def variant_field(v, key: str, ddl: str):
     """Top-level field ``key`` of an object variant, cast to ``ddl`` (null if absent)."""
     if "'" not in key:
         return F.try_variant_get(v, "$['" + key + "']", ddl)
@@ -151,7 +166,7 @@ def flatten_json(df: DataFrame, column: str, sep: str = ".", keep: Sequence[str]
                  include_arrays: bool = True, columns: list[tuple[str, str]] | None = None) -> DataFrame:
     """Flatten JSON text with no declared schema into leaf columns.
 
-    Rows whose text is not a JSON object are dropped. The key set is the
+    Rows whose whole text is not one JSON object are dropped. The key set is the
     union over all rows (``json_columns``) unless ``columns`` is given; a
     key missing from a document reads as null. Nested objects flatten
     further; leaves are named ``column`` + ``sep`` + path.
@@ -159,11 +174,9 @@ def flatten_json(df: DataFrame, column: str, sep: str = ".", keep: Sequence[str]
     cols = columns if columns is not None else json_columns(df, column, include_arrays)
     if not include_arrays:
         cols = [(k, t) for k, t in cols if not t.upper().startswith("ARRAY")]
-    v = F.try_parse_json(F.col(quote(column)))
-    base = df.where(v.isNotNull() & F.col(quote(column)).rlike(r"^\s*\{"))
-    typed = base.select(
+    typed = _json_objects(df, column, keep).select(
         *[F.col(quote(k)) for k in keep],
-        *[_variant_field(v, k, t).alias(f"_value{i}") for i, (k, t) in enumerate(cols)],
+        *[variant_field(F.col("_v"), k, t).alias(f"_value{i}") for i, (k, t) in enumerate(cols)],
     )
     # Values are numbered until they have their final names: keys may differ in letter case alone.
     out = [F.col(quote(k)) for k in keep]

@@ -12,8 +12,10 @@ from crmframe.operators import catalog as cat
 from crmframe.operators.extract import (drop_metadata, extract, filter_in, filter_like, limit_rows,
                                         select_fields, total_size)
 from crmframe.operators.nested import flat_names, flatten
+from crmframe.operators.paging import numbered_pages, write_pages
 from crmframe.operators.versions import first_non_null
-from crmframe.sources.objects import read_object
+from crmframe.session import job_folder
+from crmframe.sources.objects import read_object, table_path
 
 
 def register_objects(spark: SparkSession, root: str, names=("accounts", "opportunities", "leads",
@@ -329,3 +331,20 @@ SELECT Id AS Record_ID, Name, Industry, Phone, AnnualRevenue AS Annual_Revenue,
 FROM accounts
 """
 
+
+def paged_extract(spark: SparkSession, root: str) -> DataFrame:
+    """All stored deals ordered by name, as numbered pages of 200 rows.
+
+    The pages are written as a new version under the shared work folder,
+    where ``operators.paging.read_page`` fetches one by its number.
+    """
+    deals = read_object(spark, root, "opportunities").select("Name", "Id", "SystemModstamp", "Amount")
+    pages = numbered_pages(deals, ["Name", "Id", "SystemModstamp"], 200).select("page_no", "row_no", "Id", "Name", "Amount", "SystemModstamp")
+    written = write_pages(pages, f"{job_folder(spark, 'paged_extract', table_path(root, 'opportunities'))}/pages")
+    return spark.read.schema(pages.schema).parquet(written).select(*pages.columns)
+
+
+DEAL_PAGES_SQL = """
+SELECT (n - 1) // 200 AS page_no, CAST((n - 1) % 200 AS INTEGER) AS row_no, Id, Name, Amount, SystemModstamp
+FROM (SELECT *, row_number() OVER (ORDER BY Name, Id, SystemModstamp) AS n FROM opportunities)
+"""

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from crmframe.functions.text import email_key
 from crmframe.functions.timefmt import iso_instant
+from crmframe.operators.lookup import dealt_out
+from crmframe.operators.similarity import similar_texts
 from crmframe.operators.sketches import heavy_hitters, quantiles
 from crmframe.operators.versions import current_version, latest_by
 from crmframe.operators.matching import COMPANY_SUFFIXES
@@ -160,7 +162,7 @@ def duplicate_account_names(spark: SparkSession, root: str) -> DataFrame:
     acc = current_version(read_table(spark, root, "accounts"), ["Name", "IsDeleted"]).where(~F.col("IsDeleted"))
     keyed = acc.select(company_key(F.col("Name")).alias("name_key"), "Id", "Name").where(F.col("name_key").isNotNull())
     sizes = keyed.groupBy("name_key").agg(F.count(F.lit(1)).alias("n_accounts")).where("n_accounts >= 2")
-    return keyed.join(sizes, "name_key").select("name_key", "Id", "Name", "n_accounts")
+    return keyed.join(dealt_out(sizes), "name_key").select("name_key", "Id", "Name", "n_accounts")
 
 
 _SUFFIX_PATTERN = "|".join(sorted(COMPANY_SUFFIXES, key=len, reverse=True))
@@ -275,3 +277,10 @@ SELECT a.Id, any_value(a.Name) AS Name, count(*) FILTER (WHERE kind = 'deal' AND
        greatest(max(a.SystemModstamp), max(r.stamp)) AS last_change
 FROM acc a LEFT JOIN related r ON r.AccountId = a.Id GROUP BY a.Id
 """
+
+
+def similar_company_names(spark: SparkSession, root: str) -> DataFrame:
+    """Account names that company names typed into web forms may mean, despite misspellings."""
+    typed = read_table(spark, root, "form_submissions").select(F.col("CompanyName").alias("company_name"))
+    accounts = current_version(read_table(spark, root, "accounts"), ["Name", "IsDeleted"]).where(~F.col("IsDeleted"))
+    return similar_texts(typed, accounts.select(F.col("Name").alias("account_name")), "company_name", "account_name", 0.6)

@@ -30,7 +30,9 @@ def parsed_body(body: Column) -> Column:
     """
     mark = F.xxhash64(body)
     wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), mark.cast("string"), F.lit("]")))
-    return F.when(F.try_variant_get(wrapped, "$[1]", "bigint") == mark, F.try_variant_get(wrapped, "$[0]", "variant"))
+    whole = lambda w: F.when(F.try_variant_get(w, "$[1]", "bigint") == mark, F.try_variant_get(w, "$[0]", "variant"))
+    # Inside the function the parsed text is a variable: it is read twice but parsed once.
+    return F.get(F.transform(F.array(wrapped), whole), F.lit(0))
 
 
 def _records(parsed: Column) -> Column:

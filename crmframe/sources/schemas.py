@@ -65,6 +65,11 @@ TRACKED_KEYS = (
     "added_at timestamp"
 )
 
+OPPORTUNITY_ACTIVITIES = (
+    "activity_id bigint, OpportunityId string, Type string, IsInbound boolean, DurationMinutes int, "
+    "ActivityDate timestamp"
+)
+
 # One landed Contact or Case record inside a result page. Dates stay text
 # here; callers turn the ones they need into instants.
 PAGE_RECORD = (
@@ -87,6 +92,7 @@ SCHEMAS: dict[str, str] = {
     "field_definitions": FIELD_DEFINITIONS,
     "record_pages": RECORD_PAGES,
     "tracked_keys": TRACKED_KEYS,
+    "opportunity_activities": OPPORTUNITY_ACTIVITIES,
 }
 
 # The object tables that hold versioned CRM records, and the object each

@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ["accounts", "opportunities", "leads", "record_pages", "tracked_keys", "crm_users",
-          "record_types", "entity_definitions", "field_definitions"]
+          "record_types", "entity_definitions", "field_definitions", "opportunity_activities", "form_submissions", "account_domains"]
 
 
 def data_root(scale: str) -> str:

@@ -6,6 +6,8 @@ import tempfile
 
 import pytest
 
+from crmframe.operators.nested import flatten_json, json_columns
+
 from crmframe.plans import pages as PG
 from crmframe.sources.objects import read_table
 from tests.compare import assert_same, data_root
@@ -64,3 +66,18 @@ def test_an_object_with_only_empty_pages_is_listed(spark):
     drift = {(r.object_name, r.side) for r in PG.catalog_drift(spark, root).collect()}
     assert ("Contact", "catalog_only") in drift and "Case" not in {name for name, _ in drift}
     assert [(r.object_name, r.field, r.n_records) for r in PG.discover_fields(spark, root).collect()] == [("Task", "Attributes", 1)]
+
+
+def test_flattened_bodies_are_whole_documents_parsed_once(spark):
+    df = spark.createDataFrame([(1, '{"a": 1} garbage'), (2, '{"a": 1}{"a": 2}'), (3, ' {"b": "x"}\n'), (4, "[1]"), (5, None), (6, '{"a":')], "n int, body string")
+    flat = flatten_json(df, "body", keep=["n"])
+    assert [r.asDict() for r in flat.collect()] == [{"n": 3, "body.b": "x"}]
+    wide = flatten_json(df, "body", keep=["n"], columns=[("a", "int"), ("b", "string"), ("c", "string")])
+    assert wide._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 1
+
+
+def test_keys_that_are_data_are_an_error(spark):
+    df = spark.range(50).selectExpr("concat('{\"k', id, '\": 1}') AS body")
+    with pytest.raises(ValueError, match="map"):
+        json_columns(df, "body", max_columns=20)
+    assert len(json_columns(df, "body", max_columns=50)) == 50
