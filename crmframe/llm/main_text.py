@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from functools import lru_cache
 from html.parser import HTMLParser
 
 import numpy as np
@@ -29,7 +30,7 @@ WINDOW = 3
 BLOCKS = frozenset("""address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure
 footer form h1 h2 h3 h4 h5 h6 header hr li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul""".split())
 # Elements whose text is never part of an article.
-FRAME = frozenset("aside button dialog footer form head iframe menu nav noscript object select svg template textarea".split())
+FRAME = frozenset("aside button dialog footer form head iframe menu nav noscript object select svg template textarea title".split())
 # Elements around the article itself; a frame that was left open ends here.
 BODIES = frozenset(["article", "main"])
 # Elements that may lack an end tag: each also ends where one of these siblings starts.
@@ -37,12 +38,27 @@ ITEMS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd")}
 CELLS = {"td": ("td", "th"), "th": ("td", "th"), "tr": ("td", "th", "tr"),
          **dict.fromkeys(["tbody", "tfoot", "thead"], ("td", "th", "tr", "tbody", "tfoot", "thead"))}
 # Elements that an item without an end tag may have left open inside it.
-LOOSE = frozenset(["a", "address", "dialog", "div", "script", "span", "style", "svg"])
+LOOSE = frozenset(["a", "address", "dialog", "div", "ins", "script", "span", "style", "svg"])
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+# Elements that can stand in a head; any other one ends it, as its end tag may be missing.
+HEAD = frozenset("base link meta noscript script style template title".split())
 # Words in a class, id or role that mark a frame.
-FRAME_NAMES = re.compile(r"""(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|consent
-|disqus|footer|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|popup|promo|related|replies|respond|share|sharing|sidebar
-|social|sponsored|sponsor|subscribe|widget)(?:$|[\s_-])""", re.IGNORECASE | re.VERBOSE)
+FRAME_NAMES = frozenset("""ad ads adsbygoogle advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary contentinfo
+cookie cookies consent disqus footer masthead menu modal nav navbar navigation newsletter popup promo replies respond sharing sidebar
+sponsored sponsor subscribe widget""".split())
+# Words that mark a frame alone or before one of these others; "related-work" is part of an article.
+MAYBE_FRAMES = frozenset("notice related share social".split())
+PARTS = frozenset("area articles bar block box buttons container content icons items links list media news posts section stories wrapper".split())
+# What follows these words stands in or beside the element and does not name it: "has-sidebar".
+HOLDERS = frozenset("has no with without".split())
+
+
+@lru_cache(maxsize=10_000)
+def names_frame(name: str) -> bool:
+    """Whether a class, id or role says that an element is not part of an article."""
+    words = re.split("[_-]+", name.lower())
+    words = words[:next((k for k, word in enumerate(words) if word in HOLDERS), len(words))]
+    return any(word in FRAME_NAMES or word in MAYBE_FRAMES and (not after or after in PARTS) for word, after in zip(words, [*words[1:], ""]))
 
 
 class _Lines(HTMLParser):
@@ -54,6 +70,7 @@ class _Lines(HTMLParser):
         self.parts: list[str] = []
         # Element, whether it or one around it is a frame, and the place of the innermost element that is not loose.
         self.open: list[tuple[str, bool, int]] = []
+        self.skipped = False  # inside a paragraph that is a frame; paragraphs are not kept open, as few are closed
         self.places: defaultdict[str, list[int]] = defaultdict(list)  # where in ``open`` each element stands
 
     @property
@@ -96,18 +113,25 @@ class _Lines(HTMLParser):
         inside = self.innermost(*BODIES) >= 0
         if tag in BODIES and not inside:
             self.end_line(WINDOW)
+            self.skipped = False
             self.leave(0)
             self.enter(tag, False)
             return
         if tag in BLOCKS or tag in FRAME:
             self.end_line()
+            self.skipped = False
         elif tag == "br":
             self.parts.append(" ")
-        if tag in VOID or tag == "p" or tag not in BLOCKS | FRAME | {"script", "style", "span", "a"}:
+        if self.places["head"] and tag not in HEAD:
+            self.leave(self.places["head"][-1])
+        if tag in VOID or tag not in BLOCKS | FRAME | {"script", "style", "span", "a", "ins"}:
+            return
+        named = tag != "body" and any(names_frame(name) for k, v in attrs if v and k in ("class", "id", "role") for name in v.split())
+        if tag == "p":
+            self.skipped = named
             return
         self.end_siblings(tag)
-        named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
-        frame = tag in FRAME or tag in ("script", "style") or tag == "header" and not inside or bool(FRAME_NAMES.search(named))
+        frame = tag in FRAME or tag in ("script", "style") or tag == "header" and not inside or named
         if frame and not self.hidden and tag in BLOCKS | FRAME and self.lines and self.lines[-1]:
             self.end_line(1)
         self.enter(tag, frame)
@@ -115,6 +139,7 @@ class _Lines(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS or tag in FRAME:
             self.end_line()
+            self.skipped = False
         body, at = self.innermost(*BODIES), self.innermost(tag)
         if at >= max(body, 0):
             self.leave(at)
@@ -122,7 +147,9 @@ class _Lines(HTMLParser):
             self.end_line(WINDOW)
 
     def handle_data(self, data: str) -> None:
-        if not self.hidden:
+        if self.open and self.open[-1][0] == "head" and not data.isspace():
+            self.leave(len(self.open) - 1)
+        if not self.hidden and not self.skipped:
             self.parts.append(data)
 
 

@@ -11,8 +11,10 @@ find always stays; the model only adds spans beside them.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterable
 from functools import lru_cache
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -85,7 +87,6 @@ _SEPARATORS = str.maketrans("", "", "-./")
 _EDGES = "\"'<>[]{}*#%&$|=,;:!?"
 
 
-@lru_cache(maxsize=100_000)
 def word_shape(word: str) -> str:
     """The word with letters and digits replaced by their kind and number.
 
@@ -93,7 +94,11 @@ def word_shape(word: str) -> str:
     three or more digits whether they start with 0, and four short numbers
     with dots or hyphens whether they can be an IP address.
     """
-    word = word.strip(_EDGES).rstrip(".")[:64]
+    return _usual_shape(word) if len(word) <= 64 else _shape(word)
+
+
+def _shape(word: str) -> str:
+    word = word.strip(_EDGES).rstrip(".")
     shape = _SHAPE.sub(lambda m: f"{len(m['digits'])}" if m["digits"] else "x", word)
     digits = word.translate(_SEPARATORS)
     if digits.isascii() and digits.isdigit() and len(digits) >= 13:
@@ -105,6 +110,9 @@ def word_shape(word: str) -> str:
     return shape
 
 
+_usual_shape = lru_cache(maxsize=100_000)(_shape)  # long words are not kept
+
+
 def runs(text: str) -> list[list[re.Match]]:
     """Runs of neighbouring words that have a digit or an at sign."""
     out: list[list[re.Match]] = []
@@ -242,6 +250,13 @@ def _added_spans(text: str, words: list[re.Match], labels: np.ndarray) -> list[S
     return [s for s in spans if s[2] > s[1]]
 
 
+def _apart(more: list[Span], base: list[Span]) -> list[Span]:
+    """The spans of ``more`` that overlap none of ``base``."""
+    places = sorted((start, end) for _, start, end in base)
+    starts, reach = [p[0] for p in places], list(accumulate((p[1] for p in places), max))
+    return [s for s in more if not (before := bisect_left(starts, s[2])) or reach[before - 1] <= s[1]]
+
+
 def find_spans(texts: list[str], field: ShapeField) -> list[list[tuple[int, int, int, bool]]]:
     """All spans of each text by kind and place; the last value tells what the model added."""
     every_run = [(k, run) for k, text in enumerate(texts) for run in runs(text)]
@@ -252,8 +267,7 @@ def find_spans(texts: list[str], field: ShapeField) -> list[list[tuple[int, int,
     out = []
     for text, more in zip(texts, added):
         base = pattern_spans(text)
-        new = [s for s in more if not any(s[1] < end and start < s[2] for _, start, end in base)] if more else []
-        out.append(sorted([(*s, False) for s in base] + [(*s, True) for s in new]))
+        out.append(sorted([(*s, False) for s in base] + [(*s, True) for s in _apart(more, base)]))
     return out
 
 

@@ -46,3 +46,23 @@ def test_open_frames_and_odd_pages(spark):
 def test_the_longest_stretch_wins():
     assert main_stretch(np.array([5, 0, 0, 0, 9, 0, 0, 9, 0, 0, 0, 3])) == (4, 8)
     assert main_stretch(np.array([0, 0])) == (0, 0)
+
+
+def test_wrappers_that_name_a_frame_keep_their_article():
+    text = "<p>the article</p><p>goes on</p>"
+    for page in (f"<body class='single has-sidebar'><div>{text}</div>", f"<body class='comments-open'><div>{text}</div>", f"<body id='nav'>{text}",
+                 f"<div class='row with-sidebar'><div>{text}</div><div class='sidebar'>More</div></div>", f"<div class='no-banner'>{text}</div>"):
+        assert extract_text(page) == "the article\n\ngoes on"
+    related = "<article><p>one</p><div class='related-work'>two</div><div class='related-posts'>More</div><div class='share'>Share</div></article>"
+    assert extract_text(related) == "one\n\ntwo"
+
+
+def test_a_head_ends_where_the_text_begins():
+    for page in ("<head><title>T</title><style>x</style><div>the article</div>", "<head><title>T</title>the article", "<title>T</title><p>the article",
+                 "<html><head><meta charset=utf-8><body><div>the article</div></body></html>"):
+        assert extract_text(page) == "the article"
+
+
+def test_adverts_in_paragraphs_and_inserts_go():
+    page = "<div><p>one</p><p class='advert'>Buy <b>now</b><p>two</p><ins class='adsbygoogle'>Buy</ins><p>three <ins>added</ins></p></div>"
+    assert extract_text(page) == "one\n\ntwo\n\nthree added"
