@@ -16,6 +16,8 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crmframe.operators.lookup import dealt_out
+
 # Legal-form and grouping words dropped when comparing company names.
 COMPANY_SUFFIXES = ["inc", "llc", "ltd", "ltda", "co", "corp", "plc", "gmbh", "ag", "ab", "sa", "s a", "kk", "k k",
                     "bv", "nv", "oy", "as", "spa", "srl", "group", "holdings", "holding", "labs"]
@@ -46,14 +48,18 @@ def email_domain(email: Column) -> Column:
 
 def match_by_evidence(probes: DataFrame, probe_id: str, candidates: DataFrame, cand_id: str,
                       evidence: Sequence[tuple[str, Column, Column, float]],
-                      probe_cols: Sequence[str] = (), cand_cols: Sequence[str] = ()) -> DataFrame:
+                      probe_cols: Sequence[str] = (), cand_cols: Sequence[str] = (),
+                      together: Sequence[tuple[str, str]] | None = None) -> DataFrame:
     """Best candidate of each probe row.
 
     ``evidence`` lists ``(name, probe key, candidate key, weight)``. A probe
     matches a candidate on a kind of evidence when their keys are equal.
     If several candidates hold the key, the one with the smallest id stands
     for them and the weight is divided by their number. Every two kinds of
-    evidence also count together, as one key with the sum of their weights.
+    evidence also count together, as one key with the sum of their weights,
+    or only those pairs of kinds that ``together`` names. A kind of weight 0
+    counts in pairs alone. A candidate may have several rows, one for each
+    of its keys.
     The best candidate has the largest total weight (ties: smaller
     candidate id). Output: ``probe_id``,
     ``probe_cols``, ``match_id``, ``cand_cols``, ``score`` and ``evidence``
@@ -64,8 +70,9 @@ def match_by_evidence(probes: DataFrame, probe_id: str, candidates: DataFrame, c
     single join.
     """
     single = [(name, probe.cast("string"), cand.cast("string"), weight) for name, probe, cand, weight in evidence]
-    evidence = single + [(f"{a[0]}+{b[0]}", F.concat(a[1], F.lit("\x1f"), b[1]), F.concat(a[2], F.lit("\x1f"), b[2]), a[3] + b[3])
-                         for a, b in combinations(single, 2)]
+    pairs = [(a, b) for a, b in combinations(single, 2) if together is None or {(a[0], b[0]), (b[0], a[0])} & set(together)]
+    evidence = [e for e in single if e[3]] + [(f"{a[0]}+{b[0]}", F.concat(a[1], F.lit("\x1f"), b[1]), F.concat(a[2], F.lit("\x1f"), b[2]), a[3] + b[3])
+                                              for a, b in pairs]
 
     def keyed(df: DataFrame, id_col: str, pick, carry: Sequence[str]) -> DataFrame:
         entries = F.array(*[F.struct(F.lit(e[0]).alias("kind"), pick(e).cast("string").alias("key"))
@@ -81,7 +88,7 @@ def match_by_evidence(probes: DataFrame, probe_id: str, candidates: DataFrame, c
     for name, _, _, w in evidence:
         weight = F.when(F.col("kind") == name, F.lit(float(w))).otherwise(weight)
     carried = list(probe_cols) + list(cand_cols)
-    hits = probe.join(cand, ["kind", "key"]).select(F.col("_id").alias("_pid"), "match_id", "kind",
+    hits = probe.join(dealt_out(cand), ["kind", "key"]).select(F.col("_id").alias("_pid"), "match_id", "kind",
                                                        (weight / F.col("_n")).alias("w"), *carried)
     per_pair = (hits.groupBy("_pid", "match_id")
                 .agg(F.sum("w").alias("score"), F.array_sort(F.array_distinct(F.flatten(F.collect_set(F.split("kind", r"\+"))))).alias("evidence"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from crmframe.functions.columns import quote
 from crmframe.operators.extract import drop_metadata
+from crmframe.operators.lookup import dealt_out
 from crmframe.operators.nested import flatten
 from crmframe.operators.state import read_current, replace_table, write_version
 from crmframe.operators.versions import change_counts, changed_between, current_version
@@ -107,7 +108,7 @@ def stale_parent_names(spark: SparkSession, root: str) -> DataFrame:
     acc = current_version(read_table(spark, root, "accounts"), ["Name"])
     deals = opp.where("has_account").select("Id", "AccountId", "embedded_name")
     names = acc.select(F.col("Id").alias("_aid"), F.col("Name").alias("current_name"))
-    joined = deals.join(names, deals["AccountId"] == names["_aid"])
+    joined = deals.join(dealt_out(names), F.col("AccountId") == F.col("_aid"))
     return (joined.where(~F.col("embedded_name").eqNullSafe(F.col("current_name")))
             .select("Id", "AccountId", "embedded_name", "current_name"))
 

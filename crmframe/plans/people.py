@@ -62,9 +62,9 @@ FROM keyed GROUP BY e, f, l, CASE WHEN e IS NULL THEN Id END
 """
 
 
-def mask(text: Column, secret: str) -> Column:
+def mask(text: Column, secret: Column) -> Column:
     """A keyed digest: equal texts agree, and nobody can compute it without the secret."""
-    keyed = lambda value: F.sha2(F.concat(F.lit(secret), value), 256)
+    keyed = lambda value: F.sha2(F.concat(secret, value), 256)
     return keyed(keyed(text))
 
 
@@ -73,7 +73,8 @@ def masked_people(spark: SparkSession, root: str, secret: str) -> DataFrame:
 
     Records with the same e-mail, outer spaces and letter case aside, keep
     the same masked e-mail, and equal names the same masked name. Nulls
-    stay null.
+    stay null. The secret is joined as a table of one row: as a literal it
+    would stand in the plan's text, which Spark's event log keeps.
     """
     person = ["FirstName", "LastName", "Email"]
     leads = current_version(read_table(spark, root, "leads"), ["OwnerId", *person])
@@ -86,6 +87,8 @@ def masked_people(spark: SparkSession, root: str, secret: str) -> DataFrame:
     columns = ["Id", "OwnerId", *person]
     people = (leads.select(F.lit("Lead").alias("object_name"), *columns)
               .union(contacts.select(F.lit("Contact").alias("object_name"), *columns)))
+    people = people.crossJoin(F.broadcast(spark.createDataFrame([(secret,)], "_secret string")))
+    secret = F.col("_secret")
     return people.select("object_name", "Id", "OwnerId",
                          F.concat(mask(comparable("Email"), secret), F.lit("@masked.invalid")).alias("email"),
                          F.concat(F.lit("First "), mask(F.col("FirstName"), secret)).alias("first_name"),

@@ -124,3 +124,10 @@ def test_masked_people_cannot_be_recognised_but_still_join(spark):
             assert other["Lead", lead.Id].email != got.email
     assert len(set(by_email.values())) == len(by_email)
     assert {kind for kind, _ in masked} == {"Lead", "Contact"}
+
+
+def test_masking_secret_is_in_no_plan(spark):
+    people = PE.masked_people(spark, data_root("odd"), "made-up-secret")
+    people.collect()
+    run = people._jdf.queryExecution()
+    assert "made-up-secret" not in run.toString() + run.executedPlan().toString() + run.logical().toString()

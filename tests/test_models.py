@@ -1,5 +1,7 @@
 """Win scoring, lead matching and labelled export."""
 
+import datetime as dt
+import math
 import random
 import shutil
 
@@ -8,7 +10,9 @@ from pyspark.sql import functions as F
 
 from crmframe.operators.matching import company_key, match_by_evidence, web_domain
 from crmframe.plans import current as CU
+from crmframe.operators.versions import current_version
 from crmframe.plans import models as M
+from crmframe.sources.objects import read_table
 from tests.compare import data_root, duckdb_rows
 
 DEAL = ("Id string, AccountId string, StageName string, Amount double, IsClosed boolean, IsWon boolean, "
@@ -123,3 +127,32 @@ def test_converted_leads_match_their_account(spark):
     assert conv
     for lead, account in conv:
         assert got[lead][0] == account and "converted_account" in got[lead][1]
+
+
+def test_win_model_ranks_held_out_deals(spark):
+    root = data_root("sf0.1")
+    deals = current_version(read_table(spark, root, "opportunities")).where("IsClosed AND NOT IsDeleted")
+    held_out = F.pmod(F.xxhash64("Id"), F.lit(4)) == 0
+    features = M.scored_deal_features(spark, root, deals)
+    model = M.win_model(features.where(~held_out), numeric=M.NUMERIC + M.CONTACT)
+    scored = model.transform(features.where(held_out).withColumn("label", F.col("IsWon").cast("double")))
+    assert BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="label").evaluate(scored) > 0.72
+
+
+def test_only_contact_before_the_close_date_counts_and_once(spark):
+    deals = spark.createDataFrame([("d", dt.date(2024, 5, 2)), ("none", dt.date(2024, 5, 2))], "Id string, CloseDate date")
+    day = lambda d: dt.datetime(2024, 5, d, 12)
+    # Made-up activities: one logged twice, one on the close date.
+    rows = [(1, "d", "Meeting ", True, 5, day(1)), (2, "d", "Meeting ", True, 5, day(1)), (3, "d", "demo", None, 5, day(1)), (4, "d", "Email", True, None, day(2)), (5, None, "Email", True, None, day(1))]
+    activities = spark.createDataFrame(rows, "activity_id long, OpportunityId string, Type string, IsInbound boolean, DurationMinutes int, ActivityDate timestamp")
+    got = {r.Id: [round(math.expm1(r[c])) for c in M.CONTACT] for r in M.contact_features(deals, activities).collect()}
+    assert got == {"d": [2, 1, 2], "none": [0, 0, 0]}
+
+
+def test_form_entries_find_the_account_that_leads_were_converted_into(spark):
+    root = data_root("sf0.1")
+    leads = current_version(read_table(spark, root, "leads"), ["ConvertedAccountId"]).where("ConvertedAccountId IS NOT NULL")
+    found = M.lead_account_matching(spark, root, conversions=False).join(leads, "Id")
+    typed = found.where("array_contains(evidence, 'form_email_domain') OR array_contains(evidence, 'form_phone')")
+    right, total = typed.agg(F.count_if(F.col("AccountId") == F.col("ConvertedAccountId")), F.count(F.lit(1))).first()
+    assert total > 1000 and right / total > 0.85
