@@ -76,3 +76,23 @@ def resolve_roots(links: DataFrame, node: str = "id", parent: str = "parent", ma
     cyclic = pending.select("node", F.lit(None).cast(start.schema["target"].dataType).alias("root"),
                             F.lit(None).cast("int").alias("depth"))
     return resolved.unionByName(cyclic)
+
+
+def with_ancestors(links: DataFrame, node: str = "id", parent: str = "parent") -> DataFrame:
+    """Every node with itself and all nodes above it, each once: ``node, ancestor``.
+
+    ``links`` has one row per node. Parents that name no node end the walk;
+    on a cycle every node is above every other. Each round joins the pairs
+    found so far with themselves, which doubles the levels they reach, so a
+    hierarchy of any depth takes few rounds.
+    """
+    ensure_checkpoint_dir(links.sparkSession)
+    nodes = links.select(F.col(node).alias("node"), F.col(parent).alias("ancestor")).where("node IS NOT NULL")
+    known = nodes.select(F.col("node").alias("ancestor"))
+    pairs = nodes.join(known, "ancestor", "left_semi").select("node", "ancestor").union(nodes.selectExpr("node", "node AS ancestor")).distinct().checkpoint()
+    found, before = pairs.count(), 0
+    while found > before:
+        above = pairs.select(F.col("node").alias("ancestor"), F.col("ancestor").alias("next"))
+        pairs = pairs.join(above, "ancestor").select("node", F.col("next").alias("ancestor")).distinct().checkpoint()
+        found, before = pairs.count(), found
+    return pairs

@@ -14,10 +14,12 @@ def record_paths(records: DataFrame, record: str) -> list[tuple[str, ...]]:
 
     Only the merged schema of the records reaches the driver.
     """
-    found = records.agg(F.expr(f"schema_of_variant_agg({record})")).collect()[0][0]
-    if not found.startswith("OBJECT<"):  # no record at all
-        return []
-    return leaf_paths(DataType.fromDDL(json_ddl(found)))
+    return schema_paths(records.agg(F.expr(f"schema_of_variant_agg({record})")).collect()[0][0])
+
+
+def schema_paths(schema: str) -> list[tuple[str, ...]]:
+    """Leaf paths, without metadata, of the merged schema of VARIANT objects; none if there was no object."""
+    return leaf_paths(DataType.fromDDL(json_ddl(schema))) if schema.startswith("OBJECT<") else []
 
 
 def _stated(record: Column, path: tuple[str, ...]) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from crmframe.functions.text import email_key
 from crmframe.operators.components import connected_components
-from crmframe.operators.hierarchy import resolve_roots
+from crmframe.operators.hierarchy import resolve_roots, with_ancestors
 from crmframe.operators.lookup import dealt_out
 from crmframe.operators.versions import current_version
 from crmframe.sources.objects import read_table
@@ -96,3 +96,38 @@ SELECT e.reached AS root_id, o.CurrencyIsoCode, count(*) AS n_won, sum(o.Amount)
 FROM opp o JOIN ends e ON e.Id = o.AccountId
 WHERE e.is_root AND o.IsWon AND NOT o.IsDeleted GROUP BY e.reached, o.CurrencyIsoCode
 """
+
+
+def forecast_by_manager(spark: SparkSession, root: str) -> DataFrame:
+    """Deals and amounts of everyone who reports to a user at any level, per quarter, currency and forecast category.
+
+    Deals are summed per owner before they meet the owner's managers, so a
+    busy owner is a few rows. Amounts are added as decimals, so the order of
+    addition never shows.
+    """
+    users = read_table(spark, root, "crm_users").select("Id", "Name", "ManagerId")
+    deals = current_version(read_table(spark, root, "opportunities"),
+                            ["OwnerId", "CloseDate", "CurrencyIsoCode", "ForecastCategoryName", "Amount", "IsDeleted"]).where("NOT IsDeleted")
+    group = ["quarter", "CurrencyIsoCode", "ForecastCategoryName"]
+    owned = (deals.withColumn("quarter", F.trunc("CloseDate", "quarter")).groupBy("OwnerId", *group)
+             .agg(F.count(F.lit(1)).alias("deals"), F.sum(F.col("Amount").cast("decimal(28,6)")).alias("amount")))
+    teams = with_ancestors(users, "Id", "ManagerId").select(F.col("node").alias("OwnerId"), F.col("ancestor").alias("user_id"))
+    own = F.when(F.col("OwnerId") == F.col("user_id"), F.col("deals")).otherwise(0)
+    summed = (owned.join(teams, "OwnerId").groupBy("user_id", *group)
+              .agg(F.sum("deals").alias("team_deals"), F.sum(own).alias("own_deals"), F.sum("amount").cast("double").alias("team_amount")))
+    return (summed.join(users.select(F.col("Id").alias("user_id"), F.col("Name").alias("user_name")), "user_id")
+            .select("user_id", "user_name", *group, "team_deals", "own_deals", "team_amount"))
+
+
+TEAM_FORECAST_SQL = """
+WITH RECURSIVE team AS (
+  SELECT Id AS user_id, Id AS member FROM crm_users
+  UNION SELECT t.user_id, u.Id FROM team t JOIN crm_users u ON u.ManagerId = t.member),
+deals AS (SELECT *, CAST(date_trunc('quarter', CloseDate) AS DATE) AS quarter
+          FROM (SELECT *, row_number() OVER (PARTITION BY Id ORDER BY SystemModstamp DESC) AS rn FROM opportunities)
+          WHERE rn = 1 AND NOT IsDeleted)
+SELECT t.user_id, u.Name AS user_name, d.quarter, d.CurrencyIsoCode, d.ForecastCategoryName, count(*) AS team_deals,
+       count(*) FILTER (d.OwnerId = t.user_id) AS own_deals, CAST(sum(CAST(d.Amount AS DECIMAL(28, 6))) AS DOUBLE) AS team_amount
+FROM deals d JOIN team t ON t.member = d.OwnerId JOIN crm_users u ON u.Id = t.user_id
+GROUP BY ALL
+"""
