@@ -24,8 +24,20 @@ _BURSTS = ", ".join(f"{f} array<bigint>" for f in BURST_FIELDS)
 _CHANGES = f"OpportunityId string, version bigint, {_BURSTS}"
 
 
-def merge_bursts(bursts: pd.DataFrame, gap: int) -> pd.DataFrame:
-    """Join the bursts of a deal that begin at most ``gap`` microseconds after all before them ended."""
+def join_bursts(bursts: list[tuple[int, int, int, int]], gap: int) -> list[list[int]]:
+    """Join the bursts of one deal that begin at most ``gap`` microseconds after all before them ended."""
+    out: list[list[int]] = []
+    for started, ended, activities, inbound in sorted(bursts):
+        if out and started - gap <= out[-1][1]:
+            last = out[-1]
+            last[1:] = max(last[1], ended), last[2] + activities, last[3] + inbound
+        else:
+            out.append([started, ended, activities, inbound])
+    return out
+
+
+def combine_bursts(bursts: pd.DataFrame, gap: int) -> pd.DataFrame:
+    """``join_bursts`` for the rows of many deals at once."""
     rows = bursts.sort_values(["OpportunityId", "started"], ignore_index=True)
     reach = rows.groupby("OpportunityId")["ended"].cummax().shift()
     begins = (rows["OpportunityId"] != rows["OpportunityId"].shift()) | (rows["started"] - gap > reach)
@@ -46,18 +58,18 @@ def start_bursts(stream: DataFrame, folder: str, gap_days: float = 14) -> Stream
 
     def combine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            yield merge_bursts(rows, gap)
+            yield combine_bursts(rows, gap)
 
     def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         version, held = 0, []
         if state.exists:
             version, *known = state.get
-            held.append(pd.DataFrame(dict(zip(BURST_FIELDS, known))))
-        held = pd.concat([*held, *batches]).assign(OpportunityId=key[0])
-        merged = merge_bursts(held, gap)
-        values = [merged[f].tolist() for f in BURST_FIELDS]
+            held.extend(zip(*known))
+        for rows in batches:
+            held.extend(zip(*(rows[f].tolist() for f in BURST_FIELDS)))
+        values = [list(column) for column in zip(*join_bursts(held, gap))]
         state.update((version + 1, *values))
-        yield pd.DataFrame([[key[0], version + 1, *values]], columns=["OpportunityId", "version", *BURST_FIELDS])
+        yield pd.DataFrame({name: [value] for name, value in zip(["OpportunityId", "version", *BURST_FIELDS], [key[0], version + 1, *values])})
 
     time = F.unix_micros("ActivityDate")
     single = (stream.where("OpportunityId IS NOT NULL").dropDuplicates(ACTIVITY)
