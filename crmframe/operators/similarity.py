@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crmframe.operators.lookup import dealt_out
+from crmframe.session import ensure_checkpoint_dir
 
 
 def spelling(text: Column) -> Column:
@@ -37,22 +38,27 @@ def similar_texts(left: DataFrame, right: DataFrame, left_col: str, right_col: s
     def spelled(df: DataFrame, column: str) -> DataFrame:
         return df.select(F.col(column).alias("stored"), spelling(F.col(column)).alias("text")).where("text != ''").distinct()
 
+    ensure_checkpoint_dir(left.sparkSession)
     names = spelled(left, left_col), spelled(right, right_col)
     parts = names[0].select("text").union(names[1].select("text")).distinct().select("text", F.explode(text_parts(F.col("text"))).alias("part"))
-    rarity = parts.groupBy("part").agg(F.count(F.lit(1)).alias("texts"))
+    # Numbers stand for the parts from here on, as they are compared faster.
+    rarity = parts.groupBy("part").agg(F.count(F.lit(1)).alias("texts")).withColumn("number", F.monotonically_increasing_id()).checkpoint()
     # A text's parts meet again in one row; it is as long as the text.
     sets = (parts.join(dealt_out(rarity), "part").groupBy("text")
-            .agg(F.transform(F.array_sort(F.collect_list(F.struct("texts", "part"))), lambda p: p["part"]).alias("parts")).checkpoint())
+            .agg(F.transform(F.array_sort(F.collect_list(F.struct("texts", "number"))), lambda p: p["number"]).alias("parts")).checkpoint())
 
     def keyed(texts: DataFrame, side: str) -> DataFrame:
         own = sets.join(texts.select("text").distinct(), "text", "left_semi")
         telling = F.size("parts") - F.ceil(F.size("parts") * F.lit(least) - 1e-9).cast("int") + 1
         own = own.withColumn("first", F.slice("parts", F.lit(1), telling))
-        return own.select(F.struct("text", "parts", "first").alias(side), F.explode("first").alias("part"))
+        return own.select(F.struct("text", "parts", "first").alias(side), F.posexplode("first").alias(f"{side}_at", "part"))
 
     common = F.size(F.array_intersect("a.parts", "b.parts"))
     sizes = F.size("a.parts"), F.size("b.parts")
+    # No part before the first common one is shared, so only it and those behind it can be.
+    at_most = F.least(sizes[0] - F.col("a_at"), sizes[1] - F.col("b_at"))
     met = (keyed(names[0], "a").join(keyed(names[1], "b"), "part")
+           .where(at_most >= (sizes[0] + sizes[1]) * F.lit(least / (1 + least)) - 1e-9)
            .where((F.least(*sizes) >= F.greatest(*sizes) * F.lit(least) - 1e-9)
                   # Texts that meet at several parts are compared at the first of them only.
                   & (F.get(F.array_intersect("a.first", "b.first"), F.lit(0)) == F.col("part"))))
