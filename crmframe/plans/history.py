@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from crmframe.functions.timefmt import iso_instant
 from crmframe.operators.asof import as_of
+from crmframe.operators.funnel import steps_in_order
 from crmframe.operators.history import field_changes
 from crmframe.operators.versions import latest_by
 from crmframe.sources import pages as P
@@ -45,3 +46,28 @@ WITH versions AS (SELECT DISTINCT Id, SystemModstamp, StageName, Amount, IsDelet
 SELECT a.activity_id, a.OpportunityId, a.ActivityDate, v.StageName, v.Amount, v.IsDeleted
 FROM opportunity_activities a ASOF LEFT JOIN versions v ON a.OpportunityId = v.Id AND a.ActivityDate >= v.SystemModstamp
 """
+
+
+def activity_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """How far each deal got from e-mail over meeting to demo, in that order within 60 days."""
+    activities = read_table(spark, root, "opportunity_activities").select("OpportunityId", "ActivityDate", F.lower(F.trim("Type")).alias("kind"))
+    return steps_in_order(activities, "OpportunityId", "ActivityDate", "kind", ["email", "meeting", "demo"], within_days=60)
+
+
+# The newest e-mail before a meeting, then the newest such meeting before a demo, give the shortest run.
+FUNNEL_STEPS_SQL = """
+WITH events AS (
+  SELECT OpportunityId AS deal, ActivityDate AS happened, lower(trim(Type)) AS kind FROM opportunity_activities WHERE OpportunityId IS NOT NULL),
+emails AS (SELECT DISTINCT deal, happened FROM events WHERE kind = 'email'),
+meetings AS (
+  SELECT DISTINCT m.deal, m.happened, e.happened AS start FROM events m ASOF JOIN emails e ON m.deal = e.deal AND m.happened > e.happened WHERE m.kind = 'meeting'),
+demos AS (
+  SELECT d.deal, d.happened, m.start FROM events d ASOF JOIN meetings m ON d.deal = m.deal AND d.happened > m.happened WHERE d.kind = 'demo'),
+passed AS (
+  SELECT deal, 1 AS step, happened FROM emails
+  UNION ALL SELECT deal, 2, happened FROM meetings WHERE happened - start <= INTERVAL 60 DAY
+  UNION ALL SELECT deal, 3, happened FROM demos WHERE happened - start <= INTERVAL 60 DAY)
+SELECT deal AS OpportunityId, max(step) AS steps, min(happened) FILTER (WHERE step = 1) AS email_at,
+       min(happened) FILTER (WHERE step = 2) AS meeting_at, min(happened) FILTER (WHERE step = 3) AS demo_at
+FROM passed GROUP BY deal
+"""

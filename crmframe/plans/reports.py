@@ -9,11 +9,13 @@ from crmframe.functions.text import email_key
 from crmframe.functions.timefmt import iso_instant
 from crmframe.operators.lookup import dealt_out
 from crmframe.operators.similarity import similar_texts
-from crmframe.operators.sketches import heavy_hitters, quantiles
+from crmframe.operators.sketches import distinct_between, heavy_hitters, monthly_sketches, quantiles
+from crmframe.operators.state import write_version
 from crmframe.operators.versions import current_version, latest_by
 from crmframe.operators.matching import COMPANY_SUFFIXES
 from crmframe.plans.current import _CURRENT_SQL
-from crmframe.sources.objects import read_table
+from crmframe.session import job_folder
+from crmframe.sources.objects import read_table, table_path
 from crmframe.sources.pages import good_records
 
 
@@ -284,3 +286,42 @@ def similar_company_names(spark: SparkSession, root: str) -> DataFrame:
     typed = read_table(spark, root, "form_submissions").select(F.col("CompanyName").alias("company_name"))
     accounts = current_version(read_table(spark, root, "accounts"), ["Name", "IsDeleted"]).where(~F.col("IsDeleted"))
     return similar_texts(typed, accounts.select(F.col("Name").alias("account_name")), "company_name", "account_name", 0.6)
+
+
+def deal_totals_all_levels(spark: SparkSession, root: str) -> DataFrame:
+    """Deals and amounts per currency by stage and owner, with all subtotals.
+
+    ``all_stages`` and ``all_owners`` mark subtotals, so that a missing
+    stage is not taken for one. Amounts of different currencies are never
+    added. Subtotals are built from the finest totals, not from the deals.
+    """
+    deals = current_version(read_table(spark, root, "opportunities"), ["CurrencyIsoCode", "StageName", "OwnerId", "Amount", "IsDeleted"])
+    levels = ["CurrencyIsoCode", "StageName", "OwnerId"]
+    finest = (deals.where("NOT IsDeleted").groupBy(*levels)
+              .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("Amount").cast("decimal(28,6)")).alias("total")))
+    currency, stage, owner = (F.col(c) for c in levels)
+    return finest.groupingSets([[currency], [currency, stage], [currency, owner], [currency, stage, owner]], currency, stage, owner).agg(
+        (F.grouping("StageName") == 1).alias("all_stages"), (F.grouping("OwnerId") == 1).alias("all_owners"),
+        F.sum("n").alias("deals"), F.sum("total").cast("double").alias("amount"))
+
+
+DEAL_TOTALS_SQL = _CURRENT_SQL + """
+SELECT CurrencyIsoCode, StageName, OwnerId, grouping(StageName) = 1 AS all_stages, grouping(OwnerId) = 1 AS all_owners,
+       count(*) AS deals, CAST(sum(CAST(Amount AS DECIMAL(28,6))) AS DOUBLE) AS amount
+FROM current_opp WHERE NOT IsDeleted
+GROUP BY GROUPING SETS ((CurrencyIsoCode), (CurrencyIsoCode, StageName), (CurrencyIsoCode, OwnerId), (CurrencyIsoCode, StageName, OwnerId))
+"""
+
+
+def monthly_reach(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct lead e-mail addresses of the last 1, 3 and 12 months, as of every month (estimates).
+
+    The leads are read once for one sketch per month, which is stored;
+    all spans are put together from these.
+    """
+    leads = read_table(spark, root, "leads")
+    table = f"{job_folder(spark, 'monthly_reach', table_path(root, 'leads'))}/sketches"
+    sketches = spark.read.parquet(write_version(monthly_sketches(leads, "CreatedDate", email_key("Email")), table))
+    spans = (sketches.select(F.col("month").alias("last_month"), F.explode(F.array(*[F.lit(n) for n in (1, 3, 12)])).alias("months"))
+             .withColumn("first_month", F.add_months("last_month", 1 - F.col("months"))))
+    return distinct_between(sketches, spans).select("last_month", "months", "estimate")
