@@ -87,8 +87,9 @@ def _cells(hashes: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
 def repeated_cells(texts: DataFrame, window: int, bits: int, slices: int) -> np.ndarray:
     """The merged sketch: for both rows, the cells that were counted more than once.
 
-    A task sends each cell it met once, with whether it met it again. The
-    result has ``2 ** bits`` bits a row, whatever the number of texts.
+    A task sends each cell it met once, with whether it met it again. They
+    are merged batch by batch into two bitmaps per slice, so a merging task
+    holds no more for more texts. The result has ``2 ** bits`` bits a row.
     """
     width = (1 << bits) // slices
 
@@ -120,15 +121,16 @@ def repeated_cells(texts: DataFrame, window: int, bits: int, slices: int) -> np.
         if held:
             yield sent()
 
-    def merge(parts: pa.Table) -> pa.Table:
+    def merge(key: tuple[pa.Scalar, ...], parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         once, twice = np.zeros(width, bool), np.zeros(width, bool)
-        for met, again in zip(parts.column("met"), parts.column("again")):
-            cells = np.frombuffer(met.as_py(), np.uint32)
-            twice[cells[once[cells]]] = True
-            once[cells] = True
-            twice[np.frombuffer(again.as_py(), np.uint32)] = True
-        return pa.table({"row": parts.column("row")[:1], "slice": parts.column("slice")[:1],
-                         "cells": pa.array([np.packbits(twice).tobytes()], pa.binary())})
+        for part in parts:
+            for met, again in zip(part.column("met"), part.column("again")):
+                cells = np.frombuffer(met.as_buffer(), np.uint32)
+                twice[cells[once[cells]]] = True
+                once[cells] = True
+                twice[np.frombuffer(again.as_buffer(), np.uint32)] = True
+        yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()], pa.int32()), pa.array([key[1].as_py()], pa.int32()),
+                                          pa.array([np.packbits(twice).tobytes()], pa.binary())], ["row", "slice", "cells"])
 
     merged = (texts.select("text").mapInArrow(count, "row int, slice int, met binary, again binary")
               .groupBy("row", "slice").applyInArrow(merge, "row int, slice int, cells binary"))
@@ -205,7 +207,7 @@ def _candidates(sketch, window: int, bits: int, id_type: pa.DataType):
     return run
 
 
-def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 35) -> DataFrame:
+def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 35, most_bits: int = 30) -> DataFrame:
     """Remove every word that a repeated window covers.
 
     A window is repeated if its words also start anywhere else, in the same
@@ -213,14 +215,15 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ``n_removed`` and ``kept_text`` (the words that stay, joined by one
     space). A null text has no words; texts shorter than a window stay
     whole; of repeated rows, all lose what they repeat. Equal windows are
-    told by 96 bits of hash.
+    told by 96 bits of hash. The sketch grows with the texts up to
+    ``2 ** most_bits`` cells a row; a smaller one costs time, not results.
     """
     spark = docs.sparkSession
     texts = (docs.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text"))
              .withColumn("text_key", F.hash("text")))  # tells apart texts that share an id or have none
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    bits = min(30, max(16, math.ceil(math.log2(max(1, size) / 16))))  # several cells for every anchor, at most 128 MB a row
-    sketch = spark.sparkContext.broadcast(repeated_cells(texts, window, bits, slices=64))
+    bits = min(most_bits, max(16, math.ceil(math.log2(max(1, size) / 16))))  # several cells for every anchor; 30 bits are 128 MB a row
+    sketch = spark.sparkContext.broadcast(repeated_cells(texts, window, bits, slices=1 << max(6, bits - 20)))
     id_type = texts.schema["id"].dataType
     schema = T.StructType([T.StructField("first", T.LongType()), T.StructField("second", T.IntegerType()), T.StructField("id", id_type),
                            T.StructField("text_key", T.IntegerType()), T.StructField("place", T.LongType())])

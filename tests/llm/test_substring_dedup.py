@@ -36,3 +36,9 @@ def test_a_passage_across_tasks_and_empty_tables(documents):
     rows = remove_repeated(documents(texts).repartition(40)).collect()
     assert {r.id: (r.n_words, r.n_removed, r.kept_text) for r in rows} == brute_force(texts, 35)
     assert remove_repeated(documents(texts).where("false")).collect() == []
+
+
+def test_a_full_sketch_loses_nothing(documents):
+    texts = texts_with_shared_passages(4)
+    rows = remove_repeated(documents(texts), most_bits=9).collect()
+    assert {r.id: (r.n_words, r.n_removed, r.kept_text) for r in rows} == brute_force(texts, 35)
