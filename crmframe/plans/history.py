@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from crmframe.functions.timefmt import iso_instant
 from crmframe.operators.asof import as_of
+from crmframe.operators.differences import differing_records
 from crmframe.operators.funnel import steps_in_order
 from crmframe.operators.history import field_changes
-from crmframe.operators.versions import latest_by
+from crmframe.operators.state import write_version
+from crmframe.operators.versions import current_version, latest_by
+from crmframe.session import job_folder
 from crmframe.sources import pages as P
-from crmframe.sources.objects import read_table
+from crmframe.sources.objects import read_table, table_path
 
 
 def landed_versions(pages: DataFrame) -> DataFrame:
@@ -71,3 +74,34 @@ SELECT deal AS OpportunityId, max(step) AS steps, min(happened) FILTER (WHERE st
        min(happened) FILTER (WHERE step = 2) AS meeting_at, min(happened) FILTER (WHERE step = 3) AS demo_at
 FROM passed GROUP BY deal
 """
+
+
+COMPARED_FIELDS = ["AccountId", "OwnerId", "StageName", "Amount", "CurrencyIsoCode", "CloseDate", "IsDeleted"]
+
+
+def extract_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Deals that differ between an extract as of the start of 2026 and one of now, and in which fields."""
+    deals = read_table(spark, root, "opportunities").select("Id", "SystemModstamp", *COMPARED_FIELDS)
+    folder = job_folder(spark, "extract_diff", table_path(root, "opportunities"))
+    stored = {name: write_version(current_version(rows, COMPARED_FIELDS).drop("SystemModstamp"), f"{folder}/{name}")
+              for name, rows in (("before", deals.where("SystemModstamp < TIMESTAMP '2026-01-01 00:00:00Z'")), ("now", deals))}
+    return differing_records(spark.read.parquet(stored["before"]), spark.read.parquet(stored["now"]), "Id")
+
+
+CHANGED_SINCE_2026_SQL = """
+WITH before AS (
+  SELECT * FROM opportunities WHERE SystemModstamp < TIMESTAMPTZ '2026-01-01 00:00:00+00'
+  QUALIFY row_number() OVER (PARTITION BY Id ORDER BY SystemModstamp DESC) = 1),
+now AS (SELECT * FROM opportunities QUALIFY row_number() OVER (PARTITION BY Id ORDER BY SystemModstamp DESC) = 1),
+compared AS (
+  SELECT n.Id, CASE WHEN b.Id IS NULL THEN 'added' ELSE 'changed' END AS change,
+         CASE WHEN b.Id IS NULL THEN CAST([] AS VARCHAR[]) ELSE list_filter([CASE WHEN b.AccountId IS DISTINCT FROM n.AccountId THEN 'AccountId' END,
+           CASE WHEN b.OwnerId IS DISTINCT FROM n.OwnerId THEN 'OwnerId' END,
+           CASE WHEN b.StageName IS DISTINCT FROM n.StageName THEN 'StageName' END,
+           CASE WHEN b.Amount IS DISTINCT FROM n.Amount THEN 'Amount' END,
+           CASE WHEN b.CurrencyIsoCode IS DISTINCT FROM n.CurrencyIsoCode THEN 'CurrencyIsoCode' END,
+           CASE WHEN b.CloseDate IS DISTINCT FROM n.CloseDate THEN 'CloseDate' END,
+           CASE WHEN b.IsDeleted IS DISTINCT FROM n.IsDeleted THEN 'IsDeleted' END], lambda f: f IS NOT NULL) END AS fields
+  FROM now n LEFT JOIN before b ON b.Id = n.Id)
+SELECT * FROM compared WHERE change = 'added' OR len(fields) > 0
+"""
