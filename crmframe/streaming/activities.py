@@ -2,107 +2,93 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from crmframe.operators.state import compact_batches, read_with_snapshot, write_batch_once
-from crmframe.operators.versions import latest_by
+from crmframe.operators.state import compact_batches, read_batches, read_with_snapshot, write_batch_once
 from crmframe.session import job_folder
 from crmframe.sources.objects import table_path
 from crmframe.streaming.common import landed_stream, run_available
 
 # Activities equal in these are one activity, however often it was logged.
 ACTIVITY = ["OpportunityId", "Type", "IsInbound", "DurationMinutes", "ActivityDate"]
+_SEEN = "OpportunityId string, Type string, IsInbound boolean, DurationMinutes int, ActivityDate timestamp"
 
-BURST_FIELDS = ["started", "ended", "activities", "inbound"]  # microseconds and counts
-_BURSTS = ", ".join(f"{f} array<bigint>" for f in BURST_FIELDS)
-_CHANGES = f"OpportunityId string, version bigint, {_BURSTS}"
+# An activity up to ``open_until`` still joins the burst.
+_BURSTS = "OpportunityId string, started_at timestamp, ended_at timestamp, open_until timestamp, activities long, inbound long"
 
+# Layout of the saved state; state of another layout is never resumed.
+_LAYOUT = "bursts by batch"
 
-def join_bursts(bursts: list[tuple[int, int, int, int]], gap: int) -> list[list[int]]:
-    """Join the bursts of one deal that begin at most ``gap`` microseconds after all before them ended."""
-    out: list[list[int]] = []
-    for started, ended, activities, inbound in sorted(bursts):
-        if out and started - gap <= out[-1][1]:
-            last = out[-1]
-            last[1:] = max(last[1], ended), last[2] + activities, last[3] + inbound
-        else:
-            out.append([started, ended, activities, inbound])
-    return out
 
+def join_bursts(bursts: DataFrame, *within: str) -> DataFrame:
+    """Join the bursts of one deal that begin while one before them is still open.
 
-def combine_bursts(bursts: pd.DataFrame, gap: int) -> pd.DataFrame:
-    """``join_bursts`` for the rows of many deals at once."""
-    rows = bursts.sort_values(["OpportunityId", "started"], ignore_index=True)
-    reach = rows.groupby("OpportunityId")["ended"].cummax().shift()
-    begins = (rows["OpportunityId"] != rows["OpportunityId"].shift()) | (rows["started"] - gap > reach)
-    return (rows.groupby(begins.cumsum(), sort=False)
-            .agg({"OpportunityId": "first", "started": "min", "ended": "max", "activities": "sum", "inbound": "sum"}).reset_index(drop=True))
+    With ``within``, only bursts that are equal in these columns too.
+    """
+    keys = ["OpportunityId", *within]
+    in_order = Window.partitionBy(*keys).orderBy("started_at")
+    reach = F.max("open_until").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.when(F.col("started_at") <= reach, 0).otherwise(1)
+    numbered = bursts.withColumn("begins", begins).withColumn("burst", F.sum("begins").over(in_order))
+    return (numbered.groupBy(*keys, "burst")
+            .agg(F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), F.max("open_until").alias("open_until"),
+                 F.sum("activities").alias("activities"), F.sum("inbound").alias("inbound"))
+            .drop("burst", *within))
+
+
+def _unseen(batch: DataFrame, seen: DataFrame) -> DataFrame:
+    """The distinct activities of ``batch`` that are not in ``seen``."""
+    first, last = batch.agg(F.min(F.unix_micros("ActivityDate")), F.max(F.unix_micros("ActivityDate"))).first()
+    # Files of other times are skipped.
+    near = seen.where(F.col("ActivityDate").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
+                      | F.col("ActivityDate").isNull())
+    same = [batch[c].eqNullSafe(near[c]) for c in ACTIVITY]
+    return batch.join(near, same, "left_anti").dropDuplicates(ACTIVITY)
 
 
 def start_bursts(stream: DataFrame, folder: str, gap_days: float = 14) -> StreamingQuery:
     """Follow each deal's bursts of activities, however late an activity arrives.
 
-    Checkpointed state holds which activities were seen and each deal's
-    bursts. An activity starts a burst, extends one or joins two. The
-    activities of a micro-batch are joined to bursts where they are before
-    they are sent to their deal, so a busy deal sends few rows. Each
-    micro-batch writes all bursts of the deals it changed once, by batch id.
+    Each micro-batch writes the activities that no batch before it had to
+    ``<folder>/seen`` and the bursts that these form to ``<folder>/changes``,
+    once by batch id. Readers join the bursts of all batches, so a late
+    activity starts a burst, extends one or joins two.
     """
     gap = int(gap_days * 86_400_000_000)
 
-    def combine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            yield combine_bursts(rows, gap)
-
-    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        version, held = 0, []
-        if state.exists:
-            version, *known = state.get
-            held.extend(zip(*known))
-        for rows in batches:
-            held.extend(zip(*(rows[f].tolist() for f in BURST_FIELDS)))
-        values = [list(column) for column in zip(*join_bursts(held, gap))]
-        state.update((version + 1, *values))
-        yield pd.DataFrame({name: [value] for name, value in zip(["OpportunityId", "version", *BURST_FIELDS], [key[0], version + 1, *values])})
-
-    time = F.unix_micros("ActivityDate")
-    single = (stream.where("OpportunityId IS NOT NULL").dropDuplicates(ACTIVITY)
-              .select("OpportunityId", time.alias("started"), time.alias("ended"), F.lit(1).cast("long").alias("activities"),
-                      F.coalesce(F.col("IsInbound").cast("long"), F.lit(0)).alias("inbound")))
-    changes = (single.mapInPandas(combine, single.schema).groupBy("OpportunityId")
-               .applyInPandasWithState(update, _CHANGES, f"version bigint, {_BURSTS}", "append", GroupStateTimeout.NoTimeout))
-    return (changes.writeStream.outputMode("append")
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        seen = read_batches(spark, f"{folder}/seen", _SEEN)
+        new = _unseen(batch, seen) if batch_id else batch.dropDuplicates(ACTIVITY)
+        write_batch_once(new, f"{folder}/seen", batch_id)
+        # Read back, so that a retry takes the same activities.
+        new = read_batches(spark, f"{folder}/seen", _SEEN, after=batch_id - 1)
+        single = new.select("OpportunityId", F.col("ActivityDate").alias("started_at"), F.col("ActivityDate").alias("ended_at"),
+                            F.timestamp_micros(F.unix_micros("ActivityDate") + gap).alias("open_until"), F.lit(1).cast("long").alias("activities"),
+                            F.coalesce(F.col("IsInbound").cast("long"), F.lit(0)).alias("inbound"), F.year("ActivityDate").alias("year"))
+        # By year first, so that a busy deal is not one task's work.
+        write_batch_once(join_bursts(single, "year"), f"{folder}/changes", batch_id)
+
+    return (stream.where("OpportunityId IS NOT NULL").select(*ACTIVITY).writeStream
             .option("checkpointLocation", f"{folder}/checkpoint")
-            .foreachBatch(lambda df, batch_id: write_batch_once(df, f"{folder}/changes", batch_id))
-            .trigger(availableNow=True).start())
-
-
-def _newest(changes: DataFrame) -> DataFrame:
-    return latest_by(changes, ["OpportunityId"], ["version"])
+            .foreachBatch(write).trigger(availableNow=True).start())
 
 
 def current_bursts(spark: SparkSession, folder: str) -> DataFrame:
     """One row per burst as of the last micro-batch."""
-    newest = _newest(read_with_snapshot(spark, folder, _CHANGES))
-    burst = newest.select("OpportunityId", F.explode(F.arrays_zip(*BURST_FIELDS)).alias("b"))
-    return burst.select("OpportunityId", F.timestamp_micros("b.started").alias("started_at"), F.timestamp_micros("b.ended").alias("ended_at"),
-                        "b.activities", "b.inbound")
+    return join_bursts(read_with_snapshot(spark, folder, _BURSTS)).drop("open_until")
 
 
 def compact_bursts(spark: SparkSession, folder: str) -> str:
     """Write the bursts so far as one snapshot, so that readers take it and later micro-batches only."""
-    return compact_batches(spark, folder, _CHANGES, _newest)
+    return compact_batches(spark, folder, _BURSTS, join_bursts)
 
 
 def stream_activity_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Bursts of contact per deal: activities at most 14 days apart, kept up to date as they arrive."""
-    folder = job_folder(spark, "stream_activity_sessions", table_path(root, "opportunity_activities"))
+    folder = job_folder(spark, "stream_activity_sessions", table_path(root, "opportunity_activities"), _LAYOUT)
     run_available(start_bursts(landed_stream(spark, root, "opportunity_activities"), folder))
     return current_bursts(spark, folder)
 

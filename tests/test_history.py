@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 import random
+import time
 
 import pytest
 
@@ -165,3 +166,14 @@ def test_late_activities_join_bursts_across_restarts(spark, tmp_path):
     got = {(r.OpportunityId, (r.started_at.astimezone(dt.timezone.utc) - BASE).days, (r.ended_at.astimezone(dt.timezone.utc) - BASE).days, r.activities, r.inbound)
            for r in activities.current_bursts(spark, folder).collect()}
     assert got == {("d", 0, 20, 3, 2), ("d", 60, 60, 1, 0), ("d", 74, 74, 1, 1), ("e", 3, 3, 1, 1)}
+
+
+def test_bursts_of_very_many_deals_take_seconds(spark, tmp_path):
+    # Made-up activities: 400,000 deals with two calls each, a day apart.
+    landed, folder = str(tmp_path / "landed"), str(tmp_path / "job")
+    (spark.range(800_000).selectExpr("id AS activity_id", "concat('d', id DIV 2) AS OpportunityId", "'Call' AS Type", "true AS IsInbound", "5 AS DurationMinutes",
+                                     "timestamp '2024-01-01 00:00:00' + make_dt_interval(int(id % 2)) AS ActivityDate").write.parquet(landed))
+    began = time.monotonic()
+    run_available(activities.start_bursts(table_stream(spark, landed, "opportunity_activities"), folder))
+    assert activities.current_bursts(spark, folder).where("activities = 2 AND inbound = 2").count() == 400_000
+    assert time.monotonic() - began < 60
