@@ -182,6 +182,21 @@ def test_key_lookup_emits_each_pair_once_across_batches_and_restarts(spark):
     shutil.rmtree(landing)
 
 
+def test_a_key_listed_very_often_is_looked_up_once_per_list(spark, tmp_path):
+    from crmframe.streaming.common import table_stream
+
+    # Made-up entries and leads: one address stands 300 times on either of two lists, and 300 leads share it.
+    landing, folder = str(tmp_path / "landing"), str(tmp_path / "job")
+    (spark.range(600).selectExpr("id AS entry_id", "concat('list', id % 2) AS list_name", "'Lead' AS target_object", "'Email' AS lookup_col",
+                                 "'Info@shared.example' AS key_value", "timestamp '2024-01-01 00:00:00' AS added_at").write.parquet(landing))
+    leads = spark.range(300).selectExpr("concat('lead', id) AS Id", "'info@shared.example' AS Email")
+    query = SK.start_key_lookup(table_stream(spark, landing, "tracked_keys"), SK.lead_email_index(leads), folder)
+    run_available(query)
+    assert spark.read.parquet(f"{folder}/pairs").distinct().count() == 600
+    repeats = [state.customMetrics["numDroppedDuplicateRows"] for step in query.recentProgress for state in step.stateOperators]
+    assert repeats and sum(repeats) < 600
+
+
 def test_upsert_ignores_older_versions_landing_later(spark):
     root = data_root("odd")
     src = pq.read_table(os.path.join(root, "opportunities.parquet"))
