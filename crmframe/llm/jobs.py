@@ -21,7 +21,7 @@ from pyspark.sql.functions import arrow_udf
 from crmframe.llm import decontamination, exact_dedup, line_quality, personal_data, simhash, substring_dedup, toxicity
 from crmframe.llm.common import read_table
 from crmframe.llm.main_text import main_text
-from crmframe.llm.sentencepiece_codec import codec, encode_documents, read_model
+from crmframe.llm.sentencepiece_codec import codec, encode, read_model
 from crmframe.llm.source_divergence import source_divergence
 from crmframe.llm.token_alignment import Alignment, token_links
 from crmframe.llm.token_counts import token_count
@@ -70,8 +70,9 @@ def sentencepiece_round_trip(spark: SparkSession, root: str) -> DataFrame:
         return pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.string(), pa.string(), pa.bool_()))]
                                           if rows else [pa.array([], t) for t in (pa.int64(), pa.string(), pa.string(), pa.bool_())], names)
 
-    found = encode_documents(read_table(spark, root, "documents"), model_file)
-    return found.select(F.col("id").alias("doc_id"), digests("pieces").alias("d")).select("doc_id", "d.*")
+    # Both functions run in one Python process, so the pieces don't leave it.
+    found = read_table(spark, root, "documents").select("doc_id", digests(encode(spark, "text", model_file)).alias("d"))
+    return found.select("doc_id", "d.*")
 
 
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:

@@ -167,6 +167,32 @@ def read_model(model_file: str) -> bytes:
 PIECES = "struct<ids: array<int>, starts: array<int>, ends: array<int>>"
 
 
+def piece_arrays(own: Codec, texts: pa.Array, mark_ends: bool = True, most: int = 500_000) -> Iterator[pa.StructArray]:
+    """The pieces of ``texts`` in order, a new array begun after every ``most`` pieces or so."""
+    edge = [own.processor.bos_id()], [own.processor.eos_id()]
+    columns: tuple[list, list, list] = ([], [], [])
+    offsets = [0]
+
+    def close() -> pa.StructArray:
+        lists = [pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(c) if c else [], pa.int32())) for c in columns]
+        return pa.StructArray.from_arrays(lists, ["ids", "starts", "ends"])
+
+    for text in texts:
+        source = text.as_py()
+        found = own.encode(source)
+        if mark_ends:
+            size = [len(source.encode("utf-8"))]
+            found = [np.concatenate(x) for x in ((edge[0], found[0], edge[1]), ([0], found[1], size), ([0], found[2], size))]
+        for column, values in zip(columns, found):
+            column.append(values.astype(np.int32))
+        offsets.append(offsets[-1] + len(found[0]))
+        if offsets[-1] >= most:
+            yield close()
+            columns, offsets = ([], [], []), [0]
+    if len(offsets) > 1 or not len(texts):
+        yield close()
+
+
 def encode(spark: SparkSession, text: str | Column, model_file: str, mark_ends: bool = True) -> Column:
     """The pieces of a text column as arrays ``ids``, ``starts`` and ``ends``.
 
@@ -178,22 +204,7 @@ def encode(spark: SparkSession, text: str | Column, model_file: str, mark_ends:
 
     @arrow_udf(PIECES)
     def pieces(texts: pa.Array) -> pa.Array:
-        own = codec(model.value)
-        edge = [own.processor.bos_id()], [own.processor.eos_id()]
-        columns: tuple[list, list, list] = ([], [], [])
-        offsets = [0]
-        for text in texts:
-            source = text.as_py()
-            found = own.encode(source)
-            if mark_ends:
-                size = [len(source.encode("utf-8"))]
-                found = [np.concatenate(x) for x in ((edge[0], found[0], edge[1]), ([0], found[1], size), ([0], found[2], size))]
-            for column, values in zip(columns, found):
-                column.append(values)
-            offsets.append(offsets[-1] + len(found[0]))
-        lists = [pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate([*c, []]).astype(np.int32)))
-                 for c in columns]
-        return pa.StructArray.from_arrays(lists, ["ids", "starts", "ends"])
+        return pa.concat_arrays(piece_arrays(codec(model.value), texts, mark_ends))
 
     return pieces(text_or_empty(text))
 
@@ -211,5 +222,19 @@ def decode(spark: SparkSession, ids: str | Column, model_file: str) -> Column:
 
 
 def encode_documents(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id, pieces`` of every document, with begin and end ids."""
-    return docs.select(F.col(id_col).alias("id"), encode(docs.sparkSession, text_col, model_file).alias("pieces"))
+    """``id, pieces`` of every document, with begin and end ids.
+
+    Pieces take several times the memory of their text, so they leave the
+    Python process a few documents at a time.
+    """
+    model = docs.sparkSession.sparkContext.broadcast(read_model(model_file))
+    texts = docs.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = 0
+            for pieces in piece_arrays(codec(model.value), batch.column("text")):
+                yield pa.RecordBatch.from_arrays([batch.column("id").slice(at, len(pieces)), pieces], ["id", "pieces"])
+                at += len(pieces)
+
+    return texts.mapInArrow(run, f"id {texts.schema['id'].dataType.simpleString()}, pieces {PIECES}")

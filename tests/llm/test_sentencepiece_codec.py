@@ -1,9 +1,10 @@
 import os
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 
-from crmframe.llm.sentencepiece_codec import CharacterMap, Codec, decode, encode_documents, read_model
+from crmframe.llm.sentencepiece_codec import CharacterMap, Codec, decode, encode_documents, piece_arrays, read_model
 from tests.llm.conftest import ODD_TEXTS
 
 
@@ -58,3 +59,13 @@ def test_longest_prefix_is_replaced_and_projected_to_the_source(model_file):
     normal, places = codec.normalise("abacé")
     assert normal == "▁yzxce"
     assert places.tolist() == [0, 0, 0, 0, 0, 2, 3, 4, 6]
+
+
+def test_pieces_come_in_small_arrays_that_add_up(model_file):
+    codec = Codec(read_model(model_file))
+    texts = pa.array(["one two three", "", "four", "five six " * 50, "seven"])
+    whole, = piece_arrays(codec, texts)
+    parts = list(piece_arrays(codec, texts, most=10))
+    assert len(parts) > 2 and pa.concat_arrays(parts).equals(whole)
+    assert all(len(p.field("ids").flatten()) < 10 + max(map(len, whole.field("ids").to_pylist())) for p in parts)
+    assert [len(p) for p in piece_arrays(codec, texts[:0])] == [0]
